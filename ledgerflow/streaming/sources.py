@@ -41,8 +41,17 @@ def landing_zone_stream(spark: SparkSession, landing_dir: str, pattern: str = "*
     later is not read again. Matching is case-sensitive; pass ``*.[cC][sS][vV]``
     for mixed-case suffixes.
     """
+    schema = T.StructType(
+        [
+            T.StructField("path", T.StringType()),
+            T.StructField("modificationTime", T.TimestampType()),
+            T.StructField("length", T.LongType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    )
     return (
         spark.readStream.format("binaryFile")
+        .schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
         .load(landing_dir)
