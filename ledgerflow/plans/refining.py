@@ -149,7 +149,6 @@ def silver_change_feed(
 ) -> DataFrame:
     """Silver rows admitted after ``since``; silver only appends, so changes are inserts.
 
-    Silver is stored by intake run, so the filter prunes whole run partitions.
     Without ``since`` the feed starts at the beginning.
     """
     silver = silver_refine(spark, tables_dir, as_of)

@@ -73,10 +73,11 @@ def ingest_files(
     layers.write_events(
         layers.spark.range(1).select(
             stamp.alias("timestamp"),
-            F.lit(BRONZE_TABLE).alias("table_name"),
             run.alias("batch_id"),
             F.to_json(F.struct(F.lit("COMPLETED").alias("status"), F.lit(count).alias("output_rows"))).alias("details"),
-        )
+        ),
+        BRONZE_TABLE,
+        _micros(when),
     )
     return rows
 

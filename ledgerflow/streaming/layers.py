@@ -2,18 +2,18 @@
 
 ::
 
-    <root>/bronze/run_id=<n>/        raw rows of intake run n (append only)
-    <root>/bronze_taken/run_id=<n>/  paths taken in run n (intake progress)
-    <root>/survivors/run_id=<n>/     keys first admitted by run n, with rule flags
-    <root>/silver/run_id=<n>/        survivors of run n that pass the drop rules
-    <root>/events/                   metrics events, one per table and batch
-    <root>/gold/                     indicators, rewritten by every refresh
-    <root>/_state/                   stream checkpoints and the bronze column list
-
-Every batch writes only its own ``run_id`` partition with dynamic partition
-overwrite, so a replayed batch replaces its output instead of doubling it.
-``run_id`` is the intake time in microseconds since the epoch, rising with
-time.
+    <root>/bronze/run_id=<n>/           raw rows of intake run n (append only)
+    <root>/bronze_taken/run_id=<n>/     paths taken in run n (intake progress)
+    <root>/survivors/update_id=<u>/     keys first admitted by silver update u, with rule flags
+    <root>/silver/update_id=<u>/        survivors of update u that pass the drop rules
+    <root>/events/table_name=<t>/update_id=<u>/   metrics events of update u
+    <root>/gold/                        indicators, rewritten by every refresh
+    <root>/_state/                      stream checkpoints and the bronze column list
+
+Every update writes only its own partition and replaces it whole, so a
+replayed update replaces its output instead of doubling it. ``run_id`` is the
+intake time in microseconds since the epoch, rising with time; an update of
+silver may cover several intake runs and keeps ``run_id`` as a column.
 """
 
 from __future__ import annotations
@@ -66,16 +66,17 @@ class Layers:
             return False
         return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self, name: str, merge_schema: bool = False) -> DataFrame | None:
         if not self._exists(name):
             return None
-        reader = self.spark.read.option("mergeSchema", "true")
-        if schema is not None:
-            reader = reader.schema(schema)
+        reader = self.spark.read
+        if merge_schema:
+            reader = reader.option("mergeSchema", "true")
         return reader.parquet(self.path(name))
 
     def bronze(self) -> DataFrame | None:
-        return self.read("bronze")
+        """Bronze with the union of all columns ever seen (files of older layouts lack some)."""
+        return self.read("bronze", merge_schema=True)
 
     def silver(self) -> DataFrame:
         df = self.read("silver")
@@ -95,22 +96,30 @@ class Layers:
     # ---- writing -------------------------------------------------------
 
     def write_runs(self, df: DataFrame, name: str) -> None:
-        """Write rows partitioned by ``run_id``, replacing only the runs present."""
+        """Write rows partitioned by ``run_id``, replacing only the runs present.
+
+        Rows are clustered by run within each task first, so a task keeps one
+        file open at a time.
+        """
         (
-            df.write.mode("overwrite")
+            df.sortWithinPartitions("run_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
             .parquet(self.path(name))
         )
 
-    def write_events(self, events: DataFrame) -> None:
-        """Metrics events; a replayed (table, batch) replaces its earlier event."""
+    def write_update(self, df: DataFrame, name: str, update_id: int) -> None:
+        """Replace the partition of one update with ``df``."""
+        df.write.mode("overwrite").parquet(self.path(f"{name}/update_id={int(update_id)}"))
+
+    def write_events(self, events: DataFrame, table: str, update_id: int) -> None:
+        """Metrics events of one update of ``table``; a replay replaces them."""
         (
-            events.select("timestamp", "table_name", "batch_id", "details")
+            events.select("timestamp", "batch_id", "details")
+            .coalesce(1)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name", "batch_id")
-            .parquet(self.path("events"))
+            .parquet(self.path(f"events/table_name={table}/update_id={int(update_id)}"))
         )
 
     def replace_gold(self, gold: DataFrame) -> DataFrame:
@@ -118,15 +127,17 @@ class Layers:
         gold.write.mode("overwrite").parquet(self.path("gold"))
         out = self.spark.read.parquet(self.path("gold"))
         now = F.current_timestamp()
+        update = self.spark.range(1).select(F.unix_micros(now)).first()[0]
         self.write_events(
             self.spark.range(1).select(
                 now.alias("timestamp"),
-                F.lit(GOLD_TABLE).alias("table_name"),
-                F.unix_micros(now).alias("batch_id"),
+                F.lit(update).alias("batch_id"),
                 F.to_json(F.struct(F.lit("COMPLETED").alias("status"), F.lit(out.count()).alias("output_rows"))).alias(
                     "details"
                 ),
-            )
+            ),
+            GOLD_TABLE,
+            update,
         )
         return out
 

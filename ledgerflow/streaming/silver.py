@@ -33,8 +33,8 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
 
-def admitted_before(layers: Layers, first_run: int, periods: DataFrame) -> DataFrame | None:
-    """Keys admitted by runs before ``first_run``, limited to the given periods.
+def admitted_before(layers: Layers, update_id: int, periods: DataFrame) -> DataFrame | None:
+    """Keys admitted by updates before ``update_id``, limited to the given periods.
 
     The period restriction is a semi-join on a tiny set (the quarters present
     in the batch), so only survivors of those quarters take part in the
@@ -43,7 +43,7 @@ def admitted_before(layers: Layers, first_run: int, periods: DataFrame) -> DataF
     seen = layers.read("survivors")
     if seen is None:
         return None
-    seen = seen.where(F.col("run_id") < first_run).select(*ledger.BUSINESS_KEY)
+    seen = seen.where(F.col("update_id") < update_id).select(*ledger.BUSINESS_KEY)
     return seen.join(F.broadcast(periods), seen["period_date"].eqNullSafe(periods["period_date"]), "left_semi")
 
 
@@ -52,7 +52,7 @@ def refine_batch(
     bronze_batch: DataFrame,
     as_of: dt.date | str | None = None,
     per_run: bool = True,
-    batch_id: int | None = None,
+    batch_id: int = 0,
     event_time: dt.datetime | None = None,
     enforce_fail_rules: bool = True,
 ) -> DataFrame:
@@ -61,7 +61,8 @@ def refine_batch(
     ``per_run`` evaluates runs (rows sharing an intake time) in order: each run
     gets its own metrics event, and a fail-rule violation stops at the first
     failing run, after the earlier runs are written. Otherwise the whole batch
-    is one unit with one event (``batch_id``), written entirely or not at all.
+    is one unit with one event, written entirely or not at all. ``batch_id``
+    numbers the update (the micro-batch); a replay of it replaces its output.
     With ``enforce_fail_rules`` off, fail rules are only counted.
     """
     spark = layers.spark
@@ -70,23 +71,23 @@ def refine_batch(
     batch = bronze_batch.withColumn("run_id", run_id("_ingested_at"))
 
     candidates = flagged_survivors(batch.drop("run_id"), as_of)
-    first_run = batch.agg(F.min("run_id")).first()[0]
-    if first_run is None:
-        return spark.createDataFrame([], "run_id bigint")
     periods = candidates.select("period_date").distinct()
-    seen = admitted_before(layers, first_run, periods)
+    seen = admitted_before(layers, batch_id, periods)
     if seen is not None:
         candidates = candidates.join(seen, _null_safe_keys(candidates, seen, ledger.BUSINESS_KEY), "left_anti")
-    staging = layers.path(f"_state/staging/{first_run}-{uuid.uuid4().hex[:8]}")
+    staging = layers.path(f"_state/staging/{int(batch_id)}-{uuid.uuid4().hex[:8]}")
     candidates.withColumn("run_id", run_id("_ingested_at")).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
 
     group = "run_id" if per_run else "_batch"
-    unit = F.col("run_id") if per_run else F.lit(batch_id if batch_id is not None else first_run)
+    unit = F.col("run_id") if per_run else F.lit(batch_id)
     units = batch.select(unit.alias(group)).distinct()
     totals = rule_totals(staged.withColumn(group, unit), rules, by=[group])
     zero = {c: F.coalesce(F.col(c), F.lit(0)).alias(c) for c in totals.columns if c != group}
     per_unit = units.join(totals, group, "left").select(group, *zero.values()).orderBy(group).collect()
+    if not per_unit:
+        return spark.createDataFrame([], "run_id bigint")
+    first_run = per_unit[0][group]
 
     failing = None
     if enforce_fail_rules:
@@ -95,21 +96,17 @@ def refine_batch(
     stamp = event_time or dt.datetime.now(dt.timezone.utc)
     events = spark.createDataFrame(reported).select(
         F.lit(stamp).cast("timestamp").alias("timestamp"),
-        F.lit(SILVER_TABLE).alias("table_name"),
         F.col(group).cast("bigint").alias("batch_id"),
         metrics_payload(rules).alias("details"),
     )
-    layers.write_events(events)
+    layers.write_events(events, SILVER_TABLE, batch_id)
 
     if failing is not None and (not per_run or failing[group] == first_run):
         name = next(n for n in fail_rules if failing[f"failed_{n}"] > 0)
         raise QualityGateError(name, failing[f"failed_{name}"], failing["input_rows"])
     admitted = staged if failing is None else staged.where(F.col("run_id") < failing[group])
-    layers.write_runs(admitted, "survivors")
-    layers.write_runs(
-        keep_valid(admitted, rules).select(*ledger.SILVER_COLUMNS, "run_id"),
-        "silver",
-    )
+    layers.write_update(admitted, "survivors", batch_id)
+    layers.write_update(keep_valid(admitted, rules).select(*ledger.SILVER_COLUMNS, "run_id"), "silver", batch_id)
     if failing is not None:
         name = next(n for n in fail_rules if failing[f"failed_{n}"] > 0)
         raise QualityGateError(name, failing[f"failed_{name}"], failing["input_rows"])
