@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import ledger
 from ledgerflow.functions import multibyte_chars, parent_folder
-from ledgerflow.sources.delimited import earliest_versions, find_layouts, header_names, parse_files, with_lines
+from ledgerflow.sources.delimited import earliest_versions, header_layouts, header_names, parse_files, with_lines
 from ledgerflow.sources.tables import read_table
 
 
@@ -28,8 +28,8 @@ def csv_dialect_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct header layouts of the files intake reads, with files, lines and time span."""
     first = earliest_versions(landed_files(spark, tables_dir).select("path", "modification_time", "content"))
+    width = header_layouts(first).width
     lined = with_lines(first)
-    width = find_layouts(lined).width
     return (
         lined.select(
             header_names(F.col("_header"), width).alias("columns"),

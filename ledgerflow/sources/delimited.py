@@ -58,30 +58,48 @@ def header_names(header: Column, width: int) -> Column:
     return F.filter(_fields(header, width), lambda name: name.isNotNull())
 
 
+# A header line is looked for in this many leading bytes of a file.
+HEADER_BYTES = 65536
+
+
+def header_line(content: str = "content", encoding: str = ENCODING) -> Column:
+    """The first line of a file, read from its leading bytes only."""
+    head = F.decode(F.substring(F.col(content), 1, HEADER_BYTES), encoding)
+    return F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", "")
+
+
 def find_layouts(lined: DataFrame, preferred: list[str] | None = None) -> Layouts:
     """Union of header names over all files, in a stable order.
 
-    Names in ``preferred`` come first in that order, the others by first
-    appearance in the sorted distinct layouts. Runs one small aggregate.
+    Only the distinct header lines (a handful of short strings) are collected;
+    they are parsed with the same CSV reader in a second, tiny job. Names in
+    ``preferred`` come first in that order, the others by first appearance in
+    the sorted distinct layouts.
     """
-    width_row = lined.agg(F.max(F.size(F.split("_header", ";"))).alias("w")).first()
-    width = max(int(width_row["w"] or 1), 1)
-    distinct = (
-        lined.select(header_names(F.col("_header"), width).alias("names"))
-        .where(F.col("names").isNotNull())
-        .distinct()
-        .collect()
-    )
+    spark = lined.sparkSession
+    lines = [r[0] for r in lined.select("_header").where(F.col("_header").isNotNull()).distinct().collect()]
+    width = max([len(line.split(";")) for line in lines] + [1])
     seen: list[str] = []
-    for row in sorted(distinct, key=lambda r: list(r["names"])):
-        for name in row["names"]:
-            if name not in seen:
-                seen.append(name)
+    if lines:
+        parsed = (
+            spark.createDataFrame([(line,) for line in lines], "_header string")
+            .select(header_names(F.col("_header"), width).alias("names"))
+            .collect()
+        )
+        for row in sorted(parsed, key=lambda r: list(r["names"])):
+            for name in row["names"]:
+                if name not in seen:
+                    seen.append(name)
     preferred = preferred or []
     ordered = [c for c in preferred if c in seen] + [c for c in seen if c not in preferred]
     return Layouts(ordered, width)
 
 
+def header_layouts(files: DataFrame, content: str = "content", preferred: list[str] | None = None) -> Layouts:
+    """Layouts of a set of files, reading only the leading bytes of each."""
+    return find_layouts(files.select(header_line(content).alias("_header")), preferred)
+
+
 def records(lined: DataFrame, layouts: Layouts, keep: list[str], line_no: str | None = None) -> DataFrame:
     """One row per non-empty data line: ``keep`` columns, then one per header name.
 
@@ -111,16 +129,24 @@ def parse_files(
     line_no: str | None = None,
 ) -> DataFrame:
     """Parse every file row into data rows aligned by header name."""
-    lined = with_lines(files, content)
-    return records(lined, find_layouts(lined, preferred), keep, line_no)
+    layouts = header_layouts(files, content, preferred)
+    return records(with_lines(files, content), layouts, keep, line_no)
 
 
 def earliest_versions(files: DataFrame, path: str = "path", written: str = "modification_time") -> DataFrame:
     """The first-written version of each path; later rewrites are ignored.
 
-    A grouped min over (time, content) keeps exactly one row per path without a
-    window, and equal rows collapse.
+    The choice is made on metadata alone: an aggregate of (path, time) finds
+    each path's first write, and a semi-join keeps those rows, so file bytes
+    are not shuffled by the choice itself (adaptive execution broadcasts the
+    small metadata side when its measured size allows). Only when some
+    (path, time) is written more than once, which is a copy, are the copies
+    collapsed, with a shuffle by path.
     """
-    others = [c for c in files.columns if c not in (path, written)]
-    first = F.min(F.struct(F.col(written).alias(written), *[F.col(c) for c in others]))
-    return files.groupBy(path).agg(first.alias("_v")).select(path, *[f"_v.{c}" for c in [written] + others])
+    per_write = files.groupBy(path, written).agg(F.count(F.lit(1)).alias("_copies"))
+    first = per_write.groupBy(path).agg(
+        F.min(F.struct(F.col(written).alias(written), F.col("_copies").alias("_copies"))).alias("_f")
+    ).select(path, F.col(f"_f.{written}").alias(written), F.col("_f._copies").alias("_copies"))
+    kept = files.join(first.select(path, written), [path, written], "left_semi")
+    has_copies = first.where(F.col("_copies") > 1).limit(1).count() > 0
+    return kept.dropDuplicates([path, written]) if has_copies else kept

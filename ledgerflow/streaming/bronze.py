@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import ledger
-from ledgerflow.sources.delimited import Layouts, earliest_versions, find_layouts, records, with_lines
+from ledgerflow.sources.delimited import Layouts, earliest_versions, header_layouts, records, with_lines
 from ledgerflow.streaming.layers import BRONZE_TABLE, Layers
 
 
@@ -57,8 +57,8 @@ def ingest_files(
     if taken is not None:
         earlier = taken.where(F.col("run_id") != run).select("path")
         first = first.join(earlier, "path", "left_anti")
+    found = header_layouts(first, preferred=ledger.BRONZE_COLUMNS)
     lined = with_lines(first)
-    found = find_layouts(lined, preferred=ledger.BRONZE_COLUMNS)
     columns = [c for c in layers.add_bronze_columns(found.columns) if c not in ledger.LINEAGE_COLUMNS]
     rows = records(lined, Layouts(columns, found.width), keep=["path"]).select(
         *columns,
