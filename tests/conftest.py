@@ -46,6 +46,8 @@ def normalize(value):
         return bytes(value)
     if isinstance(value, decimal.Decimal):
         return value
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(normalize(v) for v in value)
     return value
