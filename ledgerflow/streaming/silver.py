@@ -36,15 +36,16 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
 def admitted_before(layers: Layers, update_id: int, periods: DataFrame) -> DataFrame | None:
     """Keys admitted by updates before ``update_id``, limited to the given periods.
 
-    The period restriction is a semi-join on a tiny set (the quarters present
-    in the batch), so only survivors of those quarters take part in the
-    anti-join that follows.
+    The period restriction is a semi-join on a small set (the period dates
+    present in the batch, at most one per calendar day), which adaptive
+    execution broadcasts after measuring it; only survivors of those periods
+    take part in the anti-join that follows.
     """
     seen = layers.read("survivors")
     if seen is None:
         return None
     seen = seen.where(F.col("update_id") < update_id).select(*ledger.BUSINESS_KEY)
-    return seen.join(F.broadcast(periods), seen["period_date"].eqNullSafe(periods["period_date"]), "left_semi")
+    return seen.join(periods, seen["period_date"].eqNullSafe(periods["period_date"]), "left_semi")
 
 
 def refine_batch(
@@ -77,37 +78,47 @@ def refine_batch(
         candidates = candidates.join(seen, _null_safe_keys(candidates, seen, ledger.BUSINESS_KEY), "left_anti")
     staging = layers.path(f"_state/staging/{int(batch_id)}-{uuid.uuid4().hex[:8]}")
     candidates.withColumn("run_id", run_id("_ingested_at")).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-
-    group = "run_id" if per_run else "_batch"
-    unit = F.col("run_id") if per_run else F.lit(batch_id)
-    units = batch.select(unit.alias(group)).distinct()
-    totals = rule_totals(staged.withColumn(group, unit), rules, by=[group])
-    zero = {c: F.coalesce(F.col(c), F.lit(0)).alias(c) for c in totals.columns if c != group}
-    per_unit = units.join(totals, group, "left").select(group, *zero.values()).orderBy(group).collect()
-    if not per_unit:
-        return spark.createDataFrame([], "run_id bigint")
-    first_run = per_unit[0][group]
-
-    failing = None
-    if enforce_fail_rules:
-        failing = next((row for row in per_unit if any(row[f"failed_{n}"] > 0 for n in fail_rules)), None)
-    reported = [row for row in per_unit if failing is None or row[group] <= failing[group]]
-    stamp = event_time or dt.datetime.now(dt.timezone.utc)
-    events = spark.createDataFrame(reported).select(
-        F.lit(stamp).cast("timestamp").alias("timestamp"),
-        F.col(group).cast("bigint").alias("batch_id"),
-        metrics_payload(rules).alias("details"),
-    )
-    layers.write_events(events, SILVER_TABLE, batch_id)
-
-    if failing is not None and (not per_run or failing[group] == first_run):
-        name = next(n for n in fail_rules if failing[f"failed_{n}"] > 0)
-        raise QualityGateError(name, failing[f"failed_{name}"], failing["input_rows"])
-    admitted = staged if failing is None else staged.where(F.col("run_id") < failing[group])
-    layers.write_update(admitted, "survivors", batch_id)
-    layers.write_update(keep_valid(admitted, rules).select(*ledger.SILVER_COLUMNS, "run_id"), "silver", batch_id)
-    if failing is not None:
-        name = next(n for n in fail_rules if failing[f"failed_{n}"] > 0)
-        raise QualityGateError(name, failing[f"failed_{name}"], failing["input_rows"])
+    try:
+        staged = spark.read.parquet(staging)
+
+        group = "run_id" if per_run else "_batch"
+        unit = F.col("run_id") if per_run else F.lit(batch_id)
+        units = batch.select(unit.alias(group)).distinct()
+        totals = rule_totals(staged.withColumn(group, unit), rules, by=[group])
+        zero = {c: F.coalesce(F.col(c), F.lit(0)).alias(c) for c in totals.columns if c != group}
+        per_unit = units.join(totals, group, "left").select(group, *zero.values()).orderBy(group).collect()
+        if not per_unit:
+            return spark.createDataFrame([], "run_id bigint")
+        first_run = per_unit[0][group]
+
+        failing = None
+        if enforce_fail_rules:
+            failing = next((row for row in per_unit if any(row[f"failed_{n}"] > 0 for n in fail_rules)), None)
+        reported = [row for row in per_unit if failing is None or row[group] <= failing[group]]
+        stamp = event_time or dt.datetime.now(dt.timezone.utc)
+        events = spark.createDataFrame(reported).select(
+            F.lit(stamp).cast("timestamp").alias("timestamp"),
+            F.col(group).cast("bigint").alias("batch_id"),
+            metrics_payload(rules).alias("details"),
+        )
+        layers.write_events(events, SILVER_TABLE, batch_id)
+
+        if failing is not None and (not per_run or failing[group] == first_run):
+            name = next(n for n in fail_rules if failing[f"failed_{n}"] > 0)
+            raise QualityGateError(name, failing[f"failed_{name}"], failing["input_rows"])
+        admitted = staged if failing is None else staged.where(F.col("run_id") < failing[group])
+        layers.write_update(admitted, "survivors", batch_id)
+        layers.write_update(keep_valid(admitted, rules).select(*ledger.SILVER_COLUMNS, "run_id"), "silver", batch_id)
+        if failing is not None:
+            name = next(n for n in fail_rules if failing[f"failed_{n}"] > 0)
+            raise QualityGateError(name, failing[f"failed_{name}"], failing["input_rows"])
+    finally:
+        _remove_own(layers, staging)
     return spark.createDataFrame(per_unit)
+
+
+def _remove_own(layers: Layers, path: str) -> None:
+    """Delete the staging folder this update created, when the update ends."""
+    p, fs = layers._fs(path)
+    if fs.exists(p):
+        fs.delete(p, True)
