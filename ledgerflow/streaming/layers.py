@@ -39,6 +39,14 @@ BRONZE_TABLE = "bronze_statements"
 SILVER_TABLE = "silver_statements"
 GOLD_TABLE = "gold_indicators"
 
+# Catalog descriptions: (folder, table name, comment, layer tag).
+TABLES = [
+    ("bronze", BRONZE_TABLE, "Accounting statements as received, one row per delimited line.", "bronze"),
+    ("silver", SILVER_TABLE, "Typed, deduplicated statements; grain: operator x account x period.", "silver"),
+    ("gold", GOLD_TABLE, "Revenue, expense, result and margin per operator and period.", "gold"),
+    ("events", "quality_events", "Refresh events with per-rule quality metrics.", "monitoring"),
+]
+
 
 def run_id(ts) -> F.Column:
     return F.unix_micros(ts)
@@ -141,6 +149,40 @@ class Layers:
         )
         return out
 
+    def silver_changes(self, after_update: int) -> DataFrame:
+        """Silver rows written by updates after ``after_update``.
+
+        Silver only appends, so its changes are inserts; the filter prunes whole
+        update partitions.
+        """
+        df = self.read("silver")
+        if df is None:
+            return self.spark.createDataFrame([], silver_schema())
+        return df.where(F.col("update_id") > after_update).select(*ledger.SILVER_COLUMNS)
+
+    def register(self, database: str) -> list[str]:
+        """Register the layer tables in the session catalog with comments and layer tags.
+
+        Existing registrations are kept; partitions written since are
+        recovered, so call it after each refresh.
+        """
+        names = []
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for folder, name, comment, layer in TABLES:
+            if not self._exists(folder):
+                continue
+            qualified = f"`{database}`.`{name}`"
+            location = self.path(folder).replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}' "
+                f"COMMENT '{comment}' TBLPROPERTIES ('quality' = '{layer}')"
+            )
+            if folder != "gold":
+                self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(f"{database}.{name}")
+            names.append(f"{database}.{name}")
+        return names
+
     def stage_bronze(self, rows: DataFrame) -> None:
         """Append existing bronze rows (with ``_ingested_at``) as their intake runs."""
         self.add_bronze_columns([c for c in rows.columns if c not in ledger.LINEAGE_COLUMNS])

@@ -76,6 +76,17 @@ def test_update_sequence(spark, tmp_path):
     update(5)
     assert layers.bronze().count() == bronze_rows + 3
 
+    # the change feed after the first update holds the rows admitted since
+    changes = layers.silver_changes(0)
+    assert {r.entity_id for r in changes.collect()} == {"700"}
+
+    # tables registered with comments and layer tags
+    names = layers.register("statements_test")
+    assert "statements_test.silver_statements" in names
+    assert spark.table("statements_test.silver_statements").count() == layers.silver().count()
+    props = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED statements_test.gold_indicators").collect()}
+    assert "quality=gold" in props["Table Properties"]
+
     # events: one per silver batch, none doubled
     events = layers.events().where(F.col("table_name") == "silver_statements")
     assert events.count() == events.select("batch_id").distinct().count()
