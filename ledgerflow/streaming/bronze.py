@@ -55,7 +55,7 @@ def ingest_files(
     first = earliest_versions(files.select("path", "modification_time", "content"))
     taken = layers.read("bronze_taken")
     if taken is not None:
-        earlier = taken.where(F.col("run_id") != run).select("path")
+        earlier = taken.where(F.col("load_id") != run).select("path")
         first = first.join(earlier, "path", "left_anti")
     found = header_layouts(first, preferred=ledger.BRONZE_COLUMNS)
     lined = with_lines(first)
@@ -64,12 +64,11 @@ def ingest_files(
         *columns,
         F.col("path").alias("_source_file"),
         stamp.alias("_ingested_at"),
-        run.alias("run_id"),
     )
-    layers.write_runs(rows, "bronze")
-    layers.write_runs(first.select("path", "modification_time", run.alias("run_id")), "bronze_taken")
+    layers.write_load(rows, "bronze", _micros(when))
+    layers.write_load(first.select("path", "modification_time"), "bronze_taken", _micros(when))
     bronze = layers.read("bronze")
-    count = 0 if bronze is None else bronze.where(F.col("run_id") == _micros(when)).count()
+    count = 0 if bronze is None else bronze.where(F.col("load_id") == _micros(when)).count()
     layers.write_events(
         layers.spark.range(1).select(
             stamp.alias("timestamp"),

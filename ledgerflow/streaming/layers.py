@@ -2,8 +2,8 @@
 
 ::
 
-    <root>/bronze/run_id=<n>/           raw rows of intake run n (append only)
-    <root>/bronze_taken/run_id=<n>/     paths taken in run n (intake progress)
+    <root>/bronze/load_id=<n>/          raw rows of load n: one intake run, or a backfill (append only)
+    <root>/bronze_taken/load_id=<n>/    paths taken by intake run n (intake progress)
     <root>/survivors/update_id=<u>/     keys first admitted by silver update u, with rule flags
     <root>/silver/update_id=<u>/        survivors of update u that pass the drop rules
     <root>/events/table_name=<t>/update_id=<u>/   metrics events of update u
@@ -11,9 +11,10 @@
     <root>/_state/                      stream checkpoints and the bronze column list
 
 Every update writes only its own partition and replaces it whole, so a
-replayed update replaces its output instead of doubling it. ``run_id`` is the
-intake time in microseconds since the epoch, rising with time; an update of
-silver may cover several intake runs and keeps ``run_id`` as a column.
+replayed update replaces its output instead of doubling it. An intake run's
+``load_id`` is its intake time in microseconds since the epoch, rising with
+time. ``run_id``, the same number computed from each row's ``_ingested_at``,
+is a column of silver: an update of silver may cover several intake runs.
 """
 
 from __future__ import annotations
@@ -103,19 +104,9 @@ class Layers:
 
     # ---- writing -------------------------------------------------------
 
-    def write_runs(self, df: DataFrame, name: str) -> None:
-        """Write rows partitioned by ``run_id``, replacing only the runs present.
-
-        Rows are clustered by run within each task first, so a task keeps one
-        file open at a time.
-        """
-        (
-            df.sortWithinPartitions("run_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(self.path(name))
-        )
+    def write_load(self, df: DataFrame, name: str, load_id: int) -> None:
+        """Replace the partition of one bronze load with ``df``."""
+        df.write.mode("overwrite").parquet(self.path(f"{name}/load_id={int(load_id)}"))
 
     def write_update(self, df: DataFrame, name: str, update_id: int) -> None:
         """Replace the partition of one update with ``df``."""
@@ -184,9 +175,14 @@ class Layers:
         return names
 
     def stage_bronze(self, rows: DataFrame) -> None:
-        """Append existing bronze rows (with ``_ingested_at``) as their intake runs."""
+        """Load existing bronze rows (with their own ``_ingested_at``) as one backfill.
+
+        The load is numbered by its latest intake time, so loading the same
+        rows again replaces the load instead of doubling it.
+        """
         self.add_bronze_columns([c for c in rows.columns if c not in ledger.LINEAGE_COLUMNS])
-        self.write_runs(rows.withColumn("run_id", run_id("_ingested_at")), "bronze")
+        last = rows.agg(F.max(run_id("_ingested_at"))).first()[0]
+        self.write_load(rows, "bronze", last or 0)
 
     # ---- accumulated bronze columns -----------------------------------
 
@@ -237,12 +233,12 @@ def silver_schema() -> T.StructType:
     )
 
 
-def bronze_schema(columns: list[str], with_run_id: bool = True) -> T.StructType:
-    fields = [T.StructField(c, T.StringType()) for c in columns if c not in (*ledger.LINEAGE_COLUMNS, "run_id")]
+def bronze_schema(columns: list[str], with_load_id: bool = True) -> T.StructType:
+    fields = [T.StructField(c, T.StringType()) for c in columns if c not in (*ledger.LINEAGE_COLUMNS, "load_id")]
     fields += [
         T.StructField("_source_file", T.StringType()),
         T.StructField("_ingested_at", T.TimestampType()),
     ]
-    if with_run_id:
-        fields.append(T.StructField("run_id", T.LongType()))
+    if with_load_id:
+        fields.append(T.StructField("load_id", T.LongType()))
     return T.StructType(fields)
