@@ -33,9 +33,14 @@ def decimal_from_text(
     if thousands_separator is not None:
         raw = F.replace(raw, F.lit(thousands_separator), F.lit(""))
     dotted = F.replace(raw, F.lit(","), F.lit("."))
-    return F.when(
-        ~dotted.rlike("[^\\x00-\\x7F]"),
-        dotted.try_cast(f"decimal({precision},{scale})"),
+    # Spark counts a large exponent as integer digits even when the mantissa is
+    # zero ("0e40" would overflow); a zero is zero whatever its exponent.
+    zero = dotted.rlike("^\\s*[+-]?(0+\\.?0*|\\.0+)([eE][+-]?[0-9]+)?\\s*$")
+    target = f"decimal({precision},{scale})"
+    return (
+        F.when(dotted.rlike("[^\\x00-\\x7F]"), F.lit(None).cast(target))
+        .when(zero, F.lit(0).cast(target))
+        .otherwise(dotted.try_cast(target))
     )
 
 

@@ -40,6 +40,10 @@ AMOUNTS = [
     ("10000000000000000", None),
     ("Infinity", None),
     ("١٢", None),  # Arabic-Indic digits are not read
+    ("0E40", "0.00"),
+    ("-0,0e99", "0.00"),
+    ("1e16", None),
+    ("1e-40", "0.00"),
 ]
 
 
