@@ -33,15 +33,14 @@ def decimal_from_text(
     if thousands_separator is not None:
         raw = F.replace(raw, F.lit(thousands_separator), F.lit(""))
     dotted = F.replace(raw, F.lit(","), F.lit("."))
+    target = f"decimal({precision},{scale})"
     # Spark counts a large exponent as integer digits even when the mantissa is
-    # zero ("0e40" would overflow); a zero is zero whatever its exponent.
+    # zero ("0e40" would overflow); a zero is zero whatever its exponent. The
+    # pattern is only tried on text the cast rejected.
     zero = dotted.rlike("^\\s*[+-]?(0+\\.?0*|\\.0+)([eE][+-]?[0-9]+)?\\s*$")
-    target = f"decimal({precision},{scale})"
-    return (
-        F.when(dotted.rlike("[^\\x00-\\x7F]"), F.lit(None).cast(target))
-        .when(zero, F.lit(0).cast(target))
-        .otherwise(dotted.try_cast(target))
-    )
+    read = F.coalesce(dotted.try_cast(target), F.when(zero, F.lit(0).cast(target)))
+    # as many bytes as characters: ASCII only, so other scripts' digits are not read
+    return F.when(F.octet_length(dotted) == F.length(dotted), read)
 
 
 def date_from_text(text: Column | str) -> Column:
@@ -50,6 +49,7 @@ def date_from_text(text: Column | str) -> Column:
     Padding, one-digit months, other separators and time parts all give NULL.
     """
     raw = as_col(text)
+    # the length test also rejects a trailing line break, which "$" would allow
     shaped = (F.length(raw) == 10) & raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     return F.when(shaped, F.try_to_date(raw, "yyyy-MM-dd"))
 
