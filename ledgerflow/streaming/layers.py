@@ -5,6 +5,7 @@
     <root>/bronze/load_id=<n>/          raw rows of load n: one intake run, or a backfill (append only)
     <root>/bronze_taken/load_id=<n>/    paths taken by intake run n (intake progress)
     <root>/survivors/update_id=<u>/     keys first admitted by silver update u, with rule flags
+    <root>/keys/period_date=<d>/update_id=<u>/   the same keys only, by period (the dedup state)
     <root>/silver/update_id=<u>/        survivors of update u that pass the drop rules
     <root>/events/table_name=<t>/update_id=<u>/   metrics events of update u
     <root>/gold/                        indicators, rewritten by every refresh
@@ -112,6 +113,32 @@ class Layers:
         """Replace the partition of one update with ``df``."""
         df.write.mode("overwrite").parquet(self.path(f"{name}/update_id={int(update_id)}"))
 
+    def write_keys(self, keys: DataFrame, update_id: int) -> None:
+        """Admitted keys of one update, partitioned by period; a replay replaces them."""
+        (
+            keys.select("entity_id", "account_code", "period_date", F.lit(int(update_id)).alias("update_id"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period_date", "update_id")
+            .parquet(self.path("keys"))
+        )
+
+    def admitted_keys(self, before_update: int, periods: list | None) -> DataFrame | None:
+        """Keys admitted by earlier updates, reading only the given periods' partitions."""
+        if not self._exists("keys"):
+            return None
+        keys = self.spark.read.schema(
+            "entity_id string, account_code string, period_date date, update_id bigint"
+        ).parquet(self.path("keys"))
+        keys = keys.where(F.col("update_id") < before_update)
+        if periods is not None:
+            dated = [p for p in periods if p is not None]
+            wanted = F.col("period_date").isin(dated) if dated else F.lit(False)
+            if len(dated) < len(periods):
+                wanted = wanted | F.col("period_date").isNull()
+            keys = keys.where(wanted)
+        return keys.select("entity_id", "period_date", "account_code")
+
     def write_events(self, events: DataFrame, table: str, update_id: int) -> None:
         """Metrics events of one update of ``table``; a replay replaces them."""
         (

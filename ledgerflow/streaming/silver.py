@@ -33,19 +33,22 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
 
-def admitted_before(layers: Layers, update_id: int, periods: DataFrame) -> DataFrame | None:
-    """Keys admitted by updates before ``update_id``, limited to the given periods.
+# Above this many distinct periods in one update, the whole key index is read.
+MAX_PRUNED_PERIODS = 5000
 
-    The period restriction is a semi-join on a small set (the period dates
-    present in the batch, at most one per calendar day), which adaptive
-    execution broadcasts after measuring it; only survivors of those periods
-    take part in the anti-join that follows.
+
+def admitted_before(layers: Layers, update_id: int, candidates: DataFrame) -> DataFrame | None:
+    """Keys admitted by earlier updates, for the periods the candidates touch.
+
+    The key index is partitioned by period, and an update normally touches a
+    few quarters, so the distinct periods (a short list of dates) are
+    collected and the index is read for those partitions only: the work per
+    update follows the quarters it touches, not the length of history.
     """
-    seen = layers.read("survivors")
-    if seen is None:
-        return None
-    seen = seen.where(F.col("update_id") < update_id).select(*ledger.BUSINESS_KEY)
-    return seen.join(periods, seen["period_date"].eqNullSafe(periods["period_date"]), "left_semi")
+    periods = [r[0] for r in candidates.select("period_date").distinct().limit(MAX_PRUNED_PERIODS + 1).collect()]
+    if len(periods) > MAX_PRUNED_PERIODS:
+        periods = None
+    return layers.admitted_keys(update_id, periods)
 
 
 def refine_batch(
@@ -71,15 +74,18 @@ def refine_batch(
     fail_rules = [r.name for r in rules if r.action == "fail"]
     batch = bronze_batch.withColumn("run_id", run_id("_ingested_at"))
 
-    candidates = flagged_survivors(batch.drop("run_id"), as_of)
-    periods = candidates.select("period_date").distinct()
-    seen = admitted_before(layers, batch_id, periods)
-    if seen is not None:
-        candidates = candidates.join(seen, _null_safe_keys(candidates, seen, ledger.BUSINESS_KEY), "left_anti")
     staging = layers.path(f"_state/staging/{int(batch_id)}-{uuid.uuid4().hex[:8]}")
-    candidates.withColumn("run_id", run_id("_ingested_at")).write.mode("overwrite").parquet(staging)
     try:
-        staged = spark.read.parquet(staging)
+        # Candidates are written once: their periods pick the key-index
+        # partitions to read, and the anti-join then reads them back.
+        first = flagged_survivors(batch.drop("run_id"), as_of).withColumn("run_id", run_id("_ingested_at"))
+        first.write.mode("overwrite").parquet(staging + "/first")
+        staged = spark.read.parquet(staging + "/first")
+        seen = admitted_before(layers, batch_id, staged)
+        if seen is not None:
+            fresh = staged.join(seen, _null_safe_keys(staged, seen, ledger.BUSINESS_KEY), "left_anti")
+            fresh.write.mode("overwrite").parquet(staging + "/new")
+            staged = spark.read.parquet(staging + "/new")
 
         group = "run_id" if per_run else "_batch"
         unit = F.col("run_id") if per_run else F.lit(batch_id)
@@ -108,6 +114,7 @@ def refine_batch(
             raise QualityGateError(name, failing[f"failed_{name}"], failing["input_rows"])
         admitted = staged if failing is None else staged.where(F.col("run_id") < failing[group])
         layers.write_update(admitted, "survivors", batch_id)
+        layers.write_keys(spark.read.parquet(layers.path(f"survivors/update_id={int(batch_id)}")), batch_id)
         layers.write_update(keep_valid(admitted, rules).select(*ledger.SILVER_COLUMNS, "run_id"), "silver", batch_id)
         if failing is not None:
             name = next(n for n in fail_rules if failing[f"failed_{n}"] > 0)
