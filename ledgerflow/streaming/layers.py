@@ -114,9 +114,15 @@ class Layers:
         df.write.mode("overwrite").parquet(self.path(f"{name}/update_id={int(update_id)}"))
 
     def write_keys(self, keys: DataFrame, update_id: int) -> None:
-        """Admitted keys of one update, partitioned by period; a replay replaces them."""
+        """Admitted keys of one update, partitioned by period; a replay replaces them.
+
+        The rebalance hint groups rows by period before the partitioned write,
+        so each period gets a few files of a reasonable size instead of one
+        per task; adaptive execution still splits a period that is skewed.
+        """
         (
             keys.select("entity_id", "account_code", "period_date", F.lit(int(update_id)).alias("update_id"))
+            .hint("rebalance", "period_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("period_date", "update_id")
