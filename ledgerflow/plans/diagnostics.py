@@ -175,3 +175,30 @@ def invalid_operator_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad.join(known, "digits", "left").select(
         "code", "rows", "digits", F.coalesce("entities_with_digits", F.lit(0)).cast("int").alias("entities_with_digits")
     )
+
+
+def restatement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct balance delivered for keys delivered with more than one balance.
+
+    One row per key and balance: how often and when it arrived, and whether it
+    is the balance silver kept (the first arrival). Built from two aggregates
+    joined on the key, so a key's deliveries are never paired with each other.
+    """
+    typed = conform(bronze_rows(spark, tables_dir))
+    per_balance = typed.where(F.col("closing_balance").isNotNull()).groupBy(*KEY, "closing_balance").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("_ingested_at").alias("first_at"),
+        F.max("_ingested_at").alias("last_at"),
+    )
+    restated = per_balance.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_balances")).where(F.col("_balances") >= 2)
+    kept = first_arrivals(bronze_rows(spark, tables_dir)).select(*KEY, F.col("closing_balance").alias("_kept"))
+    joined = per_balance.join(restated, [per_balance[k].eqNullSafe(restated[k]) for k in KEY], "left_semi")
+    with_kept = joined.join(kept, [joined[k].eqNullSafe(kept[k]) for k in KEY], "left").select(
+        *[joined[k] for k in KEY],
+        joined["closing_balance"],
+        "deliveries",
+        "first_at",
+        "last_at",
+        F.coalesce(joined["closing_balance"] == F.col("_kept"), F.lit(False)).alias("kept"),
+    )
+    return with_kept
