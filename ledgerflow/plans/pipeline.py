@@ -74,27 +74,16 @@ def triggered_refresh(
     return refresh(layers, file_writes_stream(spark, _table_path(tables_dir, "landed_files")), as_of, run_at)
 
 
-def _stage_in_two(layers: Layers, bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split bronze at the midpoint of its intake times: whole runs on each side."""
-    micros = F.unix_micros("_ingested_at")
-    bounds = bronze.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if bounds["lo"] is None:
-        return bronze, bronze.where(F.lit(False))
-    cut = micros <= F.lit((bounds["lo"] + bounds["hi"]) // 2)
-    return bronze.where(cut), bronze.where(~cut)
-
-
 def stream_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming deduplication over all history: each key admitted once, at its first run.
 
-    Bronze arrives in two deliveries; the second update resumes from the
-    first's checkpoint and admits only keys never seen before.
+    The bronze ledger is read as a stream by the silver stage; keys are
+    admitted at their earliest intake run and recorded in the key index, so
+    later updates (and restarts from the checkpoint) never admit them again.
     """
     layers = deploy(spark, "first-arrival")
-    bronze = read_table(spark, tables_dir, "ledger_rows")
-    for part in _stage_in_two(layers, bronze):
-        layers.stage_bronze(part)
-        run_refinement(layers, enforce_fail_rules=False)
+    layers.stage_bronze(read_table(spark, tables_dir, "ledger_rows"))
+    run_refinement(layers, enforce_fail_rules=False)
     admitted = layers.read("survivors")
     return admitted.select(*ledger.SILVER_COLUMNS)
 
@@ -106,11 +95,9 @@ def stream_quality_metrics(spark: SparkSession, tables_dir: str, as_of: dt.date
     reported, and the stream stops there.
     """
     layers = deploy(spark, "stream-metrics")
-    bronze = read_table(spark, tables_dir, "ledger_rows")
+    layers.stage_bronze(read_table(spark, tables_dir, "ledger_rows"))
     try:
-        for part in _stage_in_two(layers, bronze):
-            layers.stage_bronze(part)
-            run_refinement(layers, as_of)
+        run_refinement(layers, as_of)
     except QualityGateError:
         pass
     events = with_quality(layers.events().where(F.col("table_name") == SILVER_TABLE))

@@ -109,3 +109,31 @@ def test_update_sequence(spark, tmp_path):
     assert layers.bronze().count() == bronze_rows + 4
     assert layers.silver().count() == silver_before
     assert gold_map(layers) == gold_before
+
+
+def test_two_deliveries_equal_one(spark, data_dir, tmp_path):
+    """Splitting bronze into two updates admits the same keys at the same runs as one update."""
+    bronze = spark.read.parquet(f"{data_dir}/sf0.001/ledger_rows.parquet")
+    micros = F.unix_micros("_ingested_at")
+    lo, hi = bronze.agg(F.min(micros), F.max(micros)).first()
+    cut = micros <= F.lit((lo + hi) // 2)
+
+    from ledgerflow.streaming.refresh import run_refinement
+
+    once = Layers(spark, str(tmp_path / "once"))
+    once.stage_bronze(bronze)
+    run_refinement(once, AS_OF, enforce_fail_rules=False)
+
+    twice = Layers(spark, str(tmp_path / "twice"))
+    twice.stage_bronze(bronze.where(cut))
+    run_refinement(twice, AS_OF, enforce_fail_rules=False)
+    twice.stage_bronze(bronze.where(~cut))
+    run_refinement(twice, AS_OF, enforce_fail_rules=False)
+
+    def admitted(layers):
+        return sorted(
+            tuple(r) for r in layers.read("survivors").select("entity_id", "period_date", "account_code", "_ingested_at").collect()
+        )
+
+    assert admitted(twice) == admitted(once)
+    assert twice.read("survivors").select("update_id").distinct().count() == 2
