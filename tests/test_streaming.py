@@ -132,7 +132,8 @@ def test_two_deliveries_equal_one(spark, data_dir, tmp_path):
 
     def admitted(layers):
         return sorted(
-            tuple(r) for r in layers.read("survivors").select("entity_id", "period_date", "account_code", "_ingested_at").collect()
+            (tuple(r) for r in layers.read("survivors").select("entity_id", "period_date", "account_code", "_ingested_at").collect()),
+            key=repr,
         )
 
     assert admitted(twice) == admitted(once)
