@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.errors import QualityGateError
 
 
 @dataclass(frozen=True)
@@ -101,10 +100,3 @@ def metrics_payload(rules: list[Rule]) -> Column:
         ).alias("rules"),
     )
     return F.to_json(F.struct(F.lit("COMPLETED").alias("status"), quality.alias("quality")))
-
-
-def check_fail_rules(totals_row, rules: list[Rule]) -> None:
-    """Raise ``QualityGateError`` for the first fail rule with violations."""
-    for r in rules:
-        if r.action == "fail" and totals_row[f"failed_{r.name}"] > 0:
-            raise QualityGateError(r.name, totals_row[f"failed_{r.name}"], totals_row["input_rows"])

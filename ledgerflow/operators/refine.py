@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame
 from ledgerflow import ledger
 from ledgerflow.operators.conform import conform
 from ledgerflow.operators.dedup import first_by_key
-from ledgerflow.operators.quality import (
-    check_fail_rules,
-    keep_valid,
-    rule_totals,
-    with_flags,
-)
+from ledgerflow.operators.quality import with_flags
 
 
 def first_arrivals(bronze: DataFrame, count_as: str | None = None, extra: dict[str, str] | None = None) -> DataFrame:
@@ -33,27 +28,3 @@ def flagged_survivors(
 ) -> DataFrame:
     """Survivors with one boolean column per rule."""
     return with_flags(first_arrivals(bronze, extra=extra), ledger.rules(as_of))
-
-
-def refine_to(
-    bronze: DataFrame,
-    silver_path: str,
-    staging_path: str,
-    as_of: dt.date | str | None = None,
-    mode: str = "errorifexists",
-):
-    """Write silver for ``bronze`` and return (silver DataFrame, rule totals row).
-
-    The flagged survivors are written once to ``staging_path``; counting the
-    rules and writing silver then read that table, so deduplication runs once
-    and a lost executor never forces it to run again. A fail-rule violation
-    raises ``QualityGateError`` before anything is written to ``silver_path``.
-    """
-    spark = bronze.sparkSession
-    rules = ledger.rules(as_of)
-    flagged_survivors(bronze, as_of).write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    totals = rule_totals(staged, rules).first()
-    check_fail_rules(totals, rules)
-    keep_valid(staged, rules).select(*ledger.SILVER_COLUMNS).write.mode(mode).parquet(silver_path)
-    return spark.read.parquet(silver_path), totals

@@ -18,7 +18,7 @@ from ledgerflow.operators.events import with_quality
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.bronze import run_intake
 from ledgerflow.streaming.layers import SILVER_TABLE, Layers
-from ledgerflow.streaming.refresh import rebuild, refresh, refresh_gold, run_refinement
+from ledgerflow.streaming.refresh import rebuild, refresh, run_refinement
 from ledgerflow.streaming.sources import file_writes_stream
 from ledgerflow.workspace import new_workspace
 
@@ -120,13 +120,3 @@ def rebuild_from_bronze(spark: SparkSession, tables_dir: str, as_of: dt.date | s
     layers = deploy(spark, "rebuild")
     return rebuild(layers, _table_path(tables_dir, "ledger_rows"), as_of)
 
-
-__all__ = [
-    "bronze_ingest",
-    "landed_indicators",
-    "triggered_refresh",
-    "stream_first_arrival",
-    "stream_quality_metrics",
-    "rebuild_from_bronze",
-    "refresh_gold",
-]
