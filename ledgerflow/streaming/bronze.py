@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import ledger
 from ledgerflow.sources.delimited import Layouts, earliest_versions, header_layouts, records, with_lines
+from ledgerflow.sources.native import read_by_layout
 from ledgerflow.streaming.layers import BRONZE_TABLE, Layers
 
 
@@ -47,20 +48,28 @@ def ingest_files(
 ) -> DataFrame:
     """Append the rows of not-yet-taken files to bronze as one intake run.
 
-    ``files`` has path, modification_time and content. Returns the run's rows.
+    ``files`` has path and modification_time, and content when the bytes
+    travel with the stream; without content the files are read from storage
+    by Spark's CSV reader, one scan per header layout. Returns the run's rows.
     """
     when = _run_time(layers, batch_id, run_at)
     stamp = F.lit(when).cast("timestamp")
     run = F.unix_micros(stamp)
-    first = earliest_versions(files.select("path", "modification_time", "content"))
+    in_rows = "content" in files.columns
+    first = earliest_versions(files.select("path", "modification_time", *(["content"] if in_rows else [])))
     taken = layers.read("bronze_taken")
     if taken is not None:
         earlier = taken.where(F.col("load_id") != run).select("path")
         first = first.join(earlier, "path", "left_anti")
-    found = header_layouts(first, preferred=ledger.BRONZE_COLUMNS)
-    lined = with_lines(first)
-    columns = [c for c in layers.add_bronze_columns(found.columns) if c not in ledger.LINEAGE_COLUMNS]
-    rows = records(lined, Layouts(columns, found.width), keep=["path"]).select(
+    if in_rows:
+        found = header_layouts(first, preferred=ledger.BRONZE_COLUMNS)
+        columns = [c for c in layers.add_bronze_columns(found.columns) if c not in ledger.LINEAGE_COLUMNS]
+        parsed = records(with_lines(first), Layouts(columns, found.width), keep=["path"])
+    else:
+        known = [c for c in layers.bronze_columns() if c not in ledger.LINEAGE_COLUMNS]
+        parsed = read_by_layout(layers.spark, first.select("path"), preferred=ledger.BRONZE_COLUMNS, known=known)
+        columns = [c for c in layers.add_bronze_columns([c for c in parsed.columns if c != "path"]) if c not in ledger.LINEAGE_COLUMNS]
+    rows = parsed.select(
         *columns,
         F.col("path").alias("_source_file"),
         stamp.alias("_ingested_at"),

@@ -34,12 +34,17 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return reader.parquet(path)
 
 
-def landing_zone_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -> DataFrame:
+def landing_zone_stream(
+    spark: SparkSession, landing_dir: str, pattern: str = "*.csv", with_content: bool = True
+) -> DataFrame:
     """New files under a landing folder (all depths) as (path, modification_time, length, content).
 
     The file source remembers the paths it has taken, so a path rewritten
     later is not read again. Matching is case-sensitive; pass ``*.[cC][sS][vV]``
-    for mixed-case suffixes.
+    for mixed-case suffixes. Without ``with_content`` only the file metadata is
+    streamed (file bytes are not read), and intake reads the files with
+    Spark's splittable CSV reader, grouped by header layout: the choice for
+    large files.
     """
     schema = T.StructType(
         [
@@ -55,7 +60,7 @@ def landing_zone_stream(spark: SparkSession, landing_dir: str, pattern: str = "*
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
         .load(landing_dir)
-        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", *(["content"] if with_content else []))
     )
 
 

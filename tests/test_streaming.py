@@ -34,12 +34,13 @@ def gold_map(layers):
     return {(r.entity_id, r.period_date): (r.revenue, r.expense, r.margin_pct) for r in layers.gold().collect()}
 
 
-def test_update_sequence(spark, tmp_path):
+@pytest.mark.parametrize("with_content", [True, False], ids=["bytes-in-stream", "csv-reader-by-layout"])
+def test_update_sequence(spark, tmp_path, with_content):
     landing = str(tmp_path / "landing")
     layers = Layers(spark, str(tmp_path / "pipeline"))
 
     def update(n):
-        return refresh(layers, landing_zone_stream(spark, landing), AS_OF, run(n))
+        return refresh(layers, landing_zone_stream(spark, landing, with_content=with_content), AS_OF, run(n))
 
     land(landing, "1T2024/golden.csv", GOLDEN)
     update(1)
@@ -81,6 +82,12 @@ def test_update_sequence(spark, tmp_path):
     assert {r.entity_id for r in changes.collect()} == {"700"}
 
     # tables registered with comments and layer tags
+    assert {r._source_file.rsplit("/", 1)[-1] for r in layers.bronze().select("_source_file").distinct().collect()} == {
+        "golden.csv",
+        "resend.csv",
+        "drift.csv",
+    }
+    assert all(r._source_file.startswith("file:/") for r in layers.bronze().select("_source_file").collect())
     names = layers.register("statements_test")
     assert "statements_test.silver_statements" in names
     assert spark.table("statements_test.silver_statements").count() == layers.silver().count()
@@ -138,3 +145,24 @@ def test_two_deliveries_equal_one(spark, data_dir, tmp_path):
 
     assert admitted(twice) == admitted(once)
     assert twice.read("survivors").select("update_id").distinct().count() == 2
+
+
+def test_intake_paths_agree(spark, tmp_path):
+    """Bytes parsed in rows and files scanned by layout give the same bronze rows."""
+    from tests.test_delimited import HAND_MADE
+
+    from ledgerflow.streaming.bronze import run_intake
+
+    landing = tmp_path / "landing"
+    for path, content in HAND_MADE:
+        target = landing / path.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+    results = []
+    for with_content in (True, False):
+        layers = Layers(spark, str(tmp_path / f"p{with_content}"))
+        run_intake(layers, landing_zone_stream(spark, str(landing), with_content=with_content), run(1))
+        bronze = layers.bronze().drop("load_id")
+        results.append(sorted((tuple(r) for r in bronze.collect()), key=repr))
+        assert bronze.count() == 5
+    assert results[0] == results[1]
