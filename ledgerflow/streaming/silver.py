@@ -2,16 +2,16 @@
 
 A key is admitted once, at its first arrival, and never again. Each batch of
 bronze rows is reduced to one candidate per key (the first by arrival order),
-then anti-joined with the keys admitted by earlier runs, which are kept in the
-``survivors`` table. Because candidates carry the intake time of their first
-row, a batch holding several intake runs gives the same result as feeding the
-runs one by one: per-run metrics and the fail rule are evaluated per run, in
-order, in a single pass.
+then anti-joined with the keys admitted by earlier updates, which are kept in
+a key index partitioned by period. Because candidates carry the intake time
+of their first row, a batch holding several intake runs gives the same result
+as feeding the runs one by one: per-run metrics and the fail rule are
+evaluated per run, in order, in a single pass.
 
 Order of side effects for a batch (so that a failure never leaves partial
 data): stage the flagged candidates, count all rules in one aggregate, write
 the metrics events, raise on a fail-rule violation, and only then write the
-survivors and silver partitions.
+survivors, key index and silver partitions of the update.
 """
 
 from __future__ import annotations
