@@ -89,7 +89,10 @@ def refine_batch(
 
         group = "run_id" if per_run else "_batch"
         unit = F.col("run_id") if per_run else F.lit(batch_id)
-        units = batch.select(unit.alias(group)).distinct()
+        if per_run:
+            units = batch.select(unit.alias(group)).distinct()
+        else:
+            units = spark.range(1).select(unit.alias(group))
         totals = rule_totals(staged.withColumn(group, unit), rules, by=[group])
         zero = {c: F.coalesce(F.col(c), F.lit(0)).alias(c) for c in totals.columns if c != group}
         per_unit = units.join(totals, group, "left").select(group, *zero.values()).orderBy(group).collect()
