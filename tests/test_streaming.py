@@ -36,6 +36,7 @@ def gold_map(layers):
 
 @pytest.mark.parametrize("with_content", [True, False], ids=["bytes-in-stream", "csv-reader-by-layout"])
 def test_update_sequence(spark, tmp_path, with_content):
+    # Every file landed below is made up for the test.
     landing = str(tmp_path / "landing")
     layers = Layers(spark, str(tmp_path / "pipeline"))
 
