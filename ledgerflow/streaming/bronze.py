@@ -113,10 +113,11 @@ def run_intake(layers: Layers, source: DataFrame, run_at: dt.datetime | None = N
         .trigger(availableNow=True)
         .start()
     )
-    _await(query, errors)
+    await_stream(query, errors)
 
 
-def _await(query, errors: list[BaseException]) -> None:
+def await_stream(query, errors: list[BaseException]) -> None:
+    """Wait for a stream; re-raise the batch function's own error, not its JVM wrapper."""
     try:
         query.awaitTermination()
     except Exception:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from ledgerflow.operators.indicators import gold_indicators
-from ledgerflow.streaming.bronze import _await, run_intake
+from ledgerflow.streaming.bronze import await_stream, run_intake
 from ledgerflow.streaming.layers import Layers, bronze_schema
 from ledgerflow.streaming.silver import refine_batch
 from ledgerflow.streaming.sources import parquet_stream
@@ -61,7 +61,7 @@ def run_refinement(
         .trigger(availableNow=True)
         .start()
     )
-    _await(query, errors)
+    await_stream(query, errors)
 
 
 def refresh_gold(layers: Layers) -> DataFrame:
