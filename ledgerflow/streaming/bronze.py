@@ -23,7 +23,7 @@ from ledgerflow.streaming.layers import BRONZE_TABLE, Layers
 
 def _run_time(layers: Layers, batch_id: int, run_at: dt.datetime | None) -> dt.datetime:
     """The intake time of a micro-batch, fixed at its first attempt."""
-    p, fs = layers._fs(layers.path(f"_state/bronze_runs/{batch_id}"))
+    p, fs = layers.filesystem(layers.path(f"_state/bronze_runs/{batch_id}"))
     if fs.exists(p):
         stream = fs.open(p)
         try:

@@ -219,14 +219,15 @@ class Layers:
 
     # ---- accumulated bronze columns -----------------------------------
 
-    def _fs(self, path: str):
+    def filesystem(self, path: str):
+        """The Hadoop path and file system for ``path`` (local, HDFS, object stores)."""
         jvm = self.spark._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def bronze_columns(self) -> list[str]:
         """Columns ever seen in bronze; the list only grows."""
-        p, fs = self._fs(self.path("_state/bronze_columns.json"))
+        p, fs = self.filesystem(self.path("_state/bronze_columns.json"))
         if not fs.exists(p):
             return []
         stream = fs.open(p)
@@ -241,8 +242,8 @@ class Layers:
         known = self.bronze_columns()
         merged = known + [c for c in columns if c not in known]
         if merged != known:
-            final, fs = self._fs(self.path("_state/bronze_columns.json"))
-            tmp, _ = self._fs(self.path("_state/bronze_columns.json.tmp"))
+            final, fs = self.filesystem(self.path("_state/bronze_columns.json"))
+            tmp, _ = self.filesystem(self.path("_state/bronze_columns.json.tmp"))
             out = fs.create(tmp, True)
             out.write(bytearray(json.dumps(merged).encode("utf-8")))
             out.close()

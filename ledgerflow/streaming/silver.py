@@ -129,6 +129,6 @@ def refine_batch(
 
 def _remove_own(layers: Layers, path: str) -> None:
     """Delete the staging folder this update created, when the update ends."""
-    p, fs = layers._fs(path)
+    p, fs = layers.filesystem(path)
     if fs.exists(p):
         fs.delete(p, True)
