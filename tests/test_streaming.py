@@ -167,3 +167,21 @@ def test_intake_paths_agree(spark, tmp_path):
         results.append(sorted((tuple(r) for r in bronze.collect()), key=repr))
         assert bronze.count() == 5
     assert results[0] == results[1]
+
+
+def test_replays_do_not_double(spark, data_dir, tmp_path):
+    """Loading the same bronze rows again, or replaying an intake run, replaces instead of adding."""
+    from ledgerflow.streaming.bronze import ingest_files
+
+    layers = Layers(spark, str(tmp_path / "p"))
+    bronze = spark.read.parquet(f"{data_dir}/sf0.001/ledger_rows.parquet")
+    layers.stage_bronze(bronze)
+    layers.stage_bronze(bronze)
+    assert layers.bronze().count() == bronze.count()
+
+    files = spark.read.parquet(f"{data_dir}/sf0.001/landed_files.parquet")
+    first = ingest_files(layers, files, batch_id=0, run_at=run(1)).count()
+    ingest_files(layers, files, batch_id=0)  # a replay of the same run reuses its recorded time
+    assert layers.bronze().count() == bronze.count() + first
+    events = layers.events().where(F.col("table_name") == "bronze_statements")
+    assert events.count() == 1
