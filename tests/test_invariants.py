@@ -60,3 +60,16 @@ def test_drop_rules_never_null(spark, data_dir):
     flags = refining.quality_rule_flags(spark, f"{data_dir}/odd")
     nulls = flags.select(*[F.count_if(F.col(r.name).isNull()).alias(r.name) for r in ledger.rules()]).first()
     assert all(v == 0 for v in nulls)
+
+
+def test_change_feed_after_a_time(spark, data_dir):
+    """Rows admitted after `since` are exactly the silver rows whose first arrival is later."""
+    import datetime as dt
+
+    folder = f"{data_dir}/sf0.001"
+    since = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    feed = rows_of(refining.silver_change_feed(spark, folder, since=since))
+    silver = refining.silver_refine(spark, folder)
+    expected = rows_of(silver.where(F.col("_ingested_at") > F.lit(since)))
+    assert feed == expected
+    assert 0 < len(feed) < silver.count()
