@@ -26,7 +26,7 @@ from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import blocks
 
 DEPTH = 5
-SHARE = 2**13
+SHARE = 2**15
 #: Never a byte of UTF-8: stands before a text and ends it.
 EDGE = 255
 
