@@ -28,19 +28,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         of_a = labels.select(F.col("node").alias("a"), F.col("label").alias("label_a"))
         of_b = labels.select(F.col("node").alias("b"), F.col("label").alias("label_b"))
         ends = links.join(of_a, "a").join(of_b, "b").filter("label_a <> label_b")
-        if ends.isEmpty():
-            # Linked nodes agree; a node may still point to one that points further.
-            hooked = labels
-        else:
-            least = F.least("label_a", "label_b")
-            offers = ends.select(F.explode(F.array("a", "b", "label_a", "label_b")).alias("node"), least.alias("label"))
-            hooked = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-            hooked = stored(hooked, "components")
-        target = hooked.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        jumped = stored(
-            hooked.join(target, "label").select("node", F.col("further").alias("label")), "components"
+        offers = ends.select(
+            F.explode(F.array("a", "b", "label_a", "label_b")).alias("node"), F.least("label_a", "label_b").alias("label")
         )
-        moved = hooked.join(jumped.withColumnRenamed("label", "now"), "node").filter("label <> now")
-        labels = jumped
-        if ends.isEmpty() and moved.isEmpty():
+        old = labels.select("node", "label", F.col("label").alias("old"))
+        hooked = (
+            old.unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.min("old").alias("old"))
+        )
+        target = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        moved = hooked.join(target, "label").select("node", F.least("label", "further").alias("label"), "old")
+        moved = stored(moved, "components")
+        labels = moved.select("node", "label")
+        if moved.filter("label <> old").isEmpty():
             return labels.select(F.col("node").alias("doc_id"), F.col("label").alias("class_id"))

@@ -8,11 +8,13 @@ register with the probability Jaccard similarity of their weighted shingles. A
 process ends as soon as its next arrival is later than every register's.
 
 Documents that agree on all registers of a band are candidates. A bucket of a
-band never forms all its pairs: its members are compared with one leader, and
-those that don't match it elect more leaders among themselves, until every member
-has been a leader or matched one. A pair is linked if its plain Jaccard
-similarity, computed from the whole shingle sets, reaches the threshold. The
-classes are the connected components of the links.
+band doesn't form all its pairs: its members are first compared with one leader,
+the document that shares the most buckets. Where some are not in its class by
+then, buckets of their rarest shingles replace the bands: similar documents share
+one for certain. In these, a document is compared with more and more of the
+others, until all are in one class or nobody is left. A pair is linked if its plain Jaccard similarity, computed from the whole
+shingle sets, reaches the threshold. The classes are the connected components of
+the links; documents already in one class are never compared.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ from ledgerflow.llm.words import Words, blocks, mix
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: A pair of similarity 0.8 shares at least one of 20 bands of 4 registers with probability 0.99998.
-BANDS, BAND_REGISTERS = 20, 4
+#: A pair of similarity 0.8 shares at least one of 28 bands of 6 registers with probability 0.9998, a pair of
+#: similarity 0.4 one with probability 0.11: documents that merely share a passage rarely meet.
+BANDS, BAND_REGISTERS = 28, 6
 #: Each round has this many times the leaders of the last, so that few rounds settle a bucket.
-MORE_LEADERS = 8
+MORE_LEADERS = 64
 
 # A row of a block (13 bits at most) and 50 bits of a shingle's hash fit one sortable number.
 _HASH_BITS = np.uint64(50)
@@ -104,57 +107,99 @@ def shingle_sets(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def _judge(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``pairs`` (doc_id, leader) with whether the Jaccard similarity of their ``sets`` reaches the threshold."""
-    theirs = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("leader_shingles"))
-    both = F.size(F.array_intersect("shingles", "leader_shingles"))
-    union = F.size("shingles") + F.size("leader_shingles") - F.col("both")
-    return (
-        pairs.join(sets, "doc_id")
-        .join(theirs, "leader")
-        .withColumn("both", both)
-        .select("doc_id", "leader", (F.col("both") >= similarity * union).alias("similar"))
-    )
+    """``pairs`` (a, b) with whether the Jaccard similarity of their ``sets`` reaches the threshold."""
+    of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a"))
+    of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b"))
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    union = F.size("shingles_a") + F.size("shingles_b") - F.col("both")
+    judged = pairs.join(of_a, "a").join(of_b, "b").withColumn("both", both)
+    return judged.select("a", "b", (F.col("both") >= similarity * union).alias("similar"))
+
+
+def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """(bucket, doc_id, n, place, size): the rarest shingles of each document that others have too.
+
+    Of s shingles, two similar documents share at least ``similarity * s``. So each
+    pair shares one of the s - ceil(similarity * s) + 1 that are rarest among ``sets``.
+    """
+    size = F.size("shingles")
+    needed = (size - F.ceil(size * similarity - 1e-9) + 1).alias("needed")
+    each = sets.select("doc_id", needed, size.alias("size"), F.explode("shingles").alias("bucket"))
+    n = each.groupBy("bucket").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "bucket"))
+    rare = each.join(n, "bucket").withColumn("place", place).filter("place <= needed and n > 1")
+    return rare.select("bucket", "doc_id", "n", "place", "size")
 
 
-def similar_links(
+def similar_classes(
     documents: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = BAND_REGISTERS
-) -> DataFrame:
-    """Verified links (doc_id, leader), with leader < doc_id."""
+) -> tuple[DataFrame, DataFrame]:
+    """Verified links (a, b), and the classes (doc_id, class_id) of the documents that have any."""
     keys = stored(band_keys(documents, bands, rows).filter("doc_id is not null"), "near-keys")
-    shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = stored(keys.join(stored(shared, "near-buckets"), "bucket"), "near-members")
-    sets = shingle_sets(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    sets = stored(sets, "near-shingles")
-
-    compared = stored(_judge(members.select("doc_id", F.col("doc_id").alias("leader")).limit(0), sets, similarity), "near-judged")
-    number = 1
-    while not members.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
-        leaders = members.withColumn("rank", rank).filter(F.col("rank") <= number)
-        leaders = stored(leaders.select("bucket", F.col("doc_id").alias("leader")), "near-leaders")
-        pairs = members.join(leaders, "bucket").filter("leader < doc_id")
-        new = pairs.select("doc_id", "leader").distinct().join(compared, ["doc_id", "leader"], "left_anti")
-        compared = compared.unionByName(stored(_judge(new, sets, similarity), "near-judged"))
-        # Leaders, and members that matched one in this bucket, are done with the bucket.
-        matched = pairs.join(compared.filter("similar"), ["doc_id", "leader"], "left_semi").select("bucket", "doc_id")
-        done = matched.unionByName(leaders.withColumnRenamed("leader", "doc_id")).distinct()
-        members = stored(members.join(done, ["bucket", "doc_id"], "left_anti"), "near-members")
+    shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(keys.join(shared, "bucket"), "near-members")
+    # The document that shares the most buckets is likely the one that the others were copied from.
+    central = stored(members.groupBy("doc_id").agg(F.sum("n").alias("central")), "near-central")
+    whole = (F.lit(0).alias("place"), F.lit(0).alias("size"))
+    everyone = stored(members.join(central, "doc_id").select("*", *whole), "near-members")
+    sets = stored(shingle_sets(documents.join(central.select("doc_id"), "doc_id", "left_semi")), "near-shingles")
+
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("central"), "doc_id"))
+    own = F.col("doc_id").alias("class_id")
+    # If the rarest shingle that two documents share comes late in one, what follows is too little.
+    follow = F.least(F.col("size") - F.col("place"), F.col("leader_size") - F.col("leader_place")) + 1
+    enough = follow >= (F.col("size") + F.col("leader_size")) * (similarity / (1 + similarity)) - 1e-9
+    columns = ("bucket", "doc_id", "n", "place", "size")
+    asking, number, compared, classes = everyone.select(*columns, own), 1, None, None
+    while compared is None or not asking.isEmpty():
+        led = everyone if compared is None else everyone.join(asking.select("bucket").distinct(), "bucket", "left_semi")
+        leaders = led.withColumn("rank", rank).filter(F.col("rank") <= number)
+        names = {"doc_id": "leader", "place": "leader_place", "size": "leader_size"}
+        leaders = stored(leaders.select("bucket", "rank", *names).withColumnsRenamed(names), "near-leaders")
+        theirs = _with_class(leaders, classes, "leader", "leader_class")
+        pairs = asking.join(theirs, "bucket").filter((F.col("class_id") != F.col("leader_class")) & enough)
+        new = pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+        if compared is not None:
+            new = new.join(compared, ["a", "b"], "left_anti")
+        judged = stored(_judge(new, sets, similarity), "near-judged")
+        compared = judged if compared is None else compared.unionByName(judged)
+        classes = connected_components(compared.filter("similar").select("a", "b"))
+        # Who is in the class of the bucket's first leader, or was compared with all members, has asked enough.
+        heads = _with_class(leaders.filter("rank = 1"), classes, "leader", "head_class").select("bucket", "head_class")
+        asking = _with_class(asking.filter(F.col("n") > number).drop("class_id"), classes, "doc_id", "class_id")
+        asking = stored(asking.join(heads, "bucket").filter("class_id <> head_class").drop("head_class"), "near-asking")
+        if number == 1 and not asking.isEmpty():
+            # Documents that share a passage fill whole bands, but not each other's rarest shingles.
+            left = everyone.join(asking.select("bucket").distinct(), "bucket", "left_semi").select("doc_id").distinct()
+            rare = rare_shingles(sets.join(left, "doc_id", "left_semi"), similarity)
+            everyone = stored(rare.join(central, "doc_id"), "near-members")
+            asking = stored(
+                _with_class(everyone.select(*columns), classes, "doc_id", "class_id"), "near-asking"
+            )
         number *= MORE_LEADERS
-    return compared.filter("similar").select("doc_id", "leader")
+    return compared.filter("similar").select("a", "b"), classes
+
+
+def _with_class(rows: DataFrame, classes: DataFrame | None, doc_id: str, into: str) -> DataFrame:
+    """``rows`` with the class of each ``doc_id``, which is its own id as long as it has no links."""
+    if classes is None:
+        return rows.withColumn(into, F.col(doc_id))
+    named = classes.select(F.col("doc_id").alias(doc_id), F.col("class_id").alias(into))
+    return rows.join(named, doc_id, "left").withColumn(into, F.coalesce(into, doc_id))
 
 
 def near_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id, n_links) for every row of ``documents`` (doc_id, text).
 
-    ``class_id`` is the smallest id of the class. Documents without words are
+    ``class_id`` is the smallest id of the class, ``n_links`` the number of links
+    that were verified to find it. Documents without words are
     classes of their own. Rows that share an id share the class, whichever of
     their texts is similar to others; rows without an id have a null class.
     """
-    links = stored(similar_links(documents, similarity), "near-links")
-    classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
-    ends = links.select("doc_id").unionByName(links.select(F.col("leader").alias("doc_id")))
+    links, classes = similar_classes(documents, similarity)
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id"))
     degree = ends.groupBy("doc_id").agg(F.count("*").alias("n_links"))
-    found = classes.join(degree, "doc_id")
+    found = stored(classes.join(degree, "doc_id"), "near-classes")
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
