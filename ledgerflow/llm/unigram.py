@@ -108,7 +108,7 @@ def word_frequency_scores(documents: DataFrame) -> DataFrame:
                 "carried": row["carried"],
                 "n_tokens": pa.array(n_words),
                 "n_known": pa.array(np.bincount(doc, mine > 0, len(n_words)).astype(np.int64)),
-                "log10_counts": pa.array(np.bincount(doc, np.log10(mine + 1.0), len(n_words))),
+                "log10_counts": pa.array(np.bincount(doc, np.log10(mine + 1.0), len(n_words)).astype(float)),
             }
         )
 
