@@ -97,7 +97,7 @@ def stream_quality_metrics(spark: SparkSession, tables_dir: str, as_of: dt.date
     layers = deploy(spark, "stream-metrics")
     layers.stage_bronze(read_table(spark, tables_dir, "ledger_rows"))
     try:
-        run_refinement(layers, as_of)
+        run_refinement(layers, as_of, report_failures=True)
     except QualityGateError:
         pass
     events = with_quality(layers.events().where(F.col("table_name") == SILVER_TABLE))

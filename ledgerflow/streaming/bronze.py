@@ -54,12 +54,11 @@ def ingest_files(
     """
     when = _run_time(layers, batch_id, run_at)
     stamp = F.lit(when).cast("timestamp")
-    run = F.unix_micros(stamp)
     in_rows = "content" in files.columns
     first = earliest_versions(files.select("path", "modification_time", *(["content"] if in_rows else [])))
     taken = layers.read("bronze_taken")
     if taken is not None:
-        earlier = taken.where(F.col("load_id") != run).select("path")
+        earlier = taken.where(F.col("load_id") != batch_id).select("path")
         first = first.join(earlier, "path", "left_anti")
     if in_rows:
         found = header_layouts(first, preferred=ledger.BRONZE_COLUMNS)
@@ -74,28 +73,22 @@ def ingest_files(
         F.col("path").alias("_source_file"),
         stamp.alias("_ingested_at"),
     )
-    layers.write_load(rows, "bronze", _micros(when))
-    layers.write_load(first.select("path", "modification_time"), "bronze_taken", _micros(when))
+    layers.write_load(rows, "bronze", batch_id)
+    layers.write_load(first.select("path", "modification_time"), "bronze_taken", batch_id)
     bronze = layers.read("bronze")
-    count = 0 if bronze is None else bronze.where(F.col("load_id") == _micros(when)).count()
+    count = 0 if bronze is None else bronze.where(F.col("load_id") == batch_id).count()
     layers.write_events(
         layers.spark.range(1).select(
             stamp.alias("timestamp"),
-            run.alias("batch_id"),
+            F.unix_micros(stamp).alias("batch_id"),
             F.to_json(F.struct(F.lit("COMPLETED").alias("status"), F.lit(count).alias("output_rows"))).alias("details"),
         ),
         BRONZE_TABLE,
-        _micros(when),
+        batch_id,
     )
     return rows
 
 
-def _micros(when: dt.datetime) -> int:
-    if when.tzinfo is None:
-        when = when.replace(tzinfo=dt.timezone.utc)
-    return int(when.timestamp()) * 1_000_000 + when.microsecond
-
-
 def run_intake(layers: Layers, source: DataFrame, run_at: dt.datetime | None = None) -> None:
     """Take everything the streaming ``source`` has now, as intake runs, then stop."""
     errors: list[BaseException] = []

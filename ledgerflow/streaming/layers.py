@@ -210,12 +210,14 @@ class Layers:
     def stage_bronze(self, rows: DataFrame) -> None:
         """Load existing bronze rows (with their own ``_ingested_at``) as one backfill.
 
-        The load is numbered by its latest intake time, so loading the same
-        rows again replaces the load instead of doubling it.
+        The load is numbered by its content, so loading the same rows again
+        replaces the load instead of doubling it, and other rows never replace it.
+        Intake runs have the small numbers of their micro-batches.
         """
         self.add_bronze_columns([c for c in rows.columns if c not in ledger.LINEAGE_COLUMNS])
-        last = rows.agg(F.max(run_id("_ingested_at"))).first()[0]
-        self.write_load(rows, "bronze", last or 0)
+        content = F.xxhash64(F.bit_xor(F.xxhash64(*sorted(rows.columns))), F.count("*"), F.max("_ingested_at"))
+        load_id = rows.agg(content.bitwiseAND(2**62 - 1).bitwiseOR(2**61)).first()[0]
+        self.write_load(rows, "bronze", load_id)
 
     # ---- accumulated bronze columns -----------------------------------
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.indicators import gold_indicators
 from ledgerflow.streaming.bronze import await_stream, run_intake
-from ledgerflow.streaming.layers import Layers, bronze_schema
+from ledgerflow.streaming.layers import GOLD_TABLE, SILVER_TABLE, Layers, bronze_schema
 from ledgerflow.streaming.silver import refine_batch
 from ledgerflow.streaming.sources import parquet_stream
 
@@ -26,6 +27,7 @@ def run_refinement(
     per_run: bool = True,
     enforce_fail_rules: bool = True,
     bronze_path: str | None = None,
+    report_failures: bool = False,
 ) -> None:
     """Refine all bronze rows not yet seen by the silver stream, then stop.
 
@@ -37,7 +39,7 @@ def run_refinement(
         columns = layers.bronze_columns()
         source = parquet_stream(spark, layers.path("bronze"), bronze_schema(columns))
     else:
-        schema = spark.read.parquet(bronze_path).schema
+        schema = spark.read.option("mergeSchema", "true").parquet(bronze_path).schema
         source = parquet_stream(spark, bronze_path, schema)
     errors: list[BaseException] = []
 
@@ -50,6 +52,7 @@ def run_refinement(
                 per_run=per_run,
                 batch_id=batch_id,
                 enforce_fail_rules=enforce_fail_rules,
+                report_failures=report_failures,
             )
         except BaseException as exc:
             errors.append(exc)
@@ -78,7 +81,16 @@ def refresh(
     """One triggered update: landed files to bronze, new bronze to silver, gold recomputed."""
     run_intake(layers, landed, run_at)
     run_refinement(layers, as_of)
-    return refresh_gold(layers)
+    return layers.gold() if gold_is_current(layers) else refresh_gold(layers)
+
+
+def gold_is_current(layers: Layers) -> bool:
+    """Whether gold was written after the last update of silver."""
+    last = {
+        row.table_name: row["last"]
+        for row in layers.events().groupBy("table_name").agg(F.max("timestamp").alias("last")).collect()
+    }
+    return GOLD_TABLE in last and SILVER_TABLE in last and last[GOLD_TABLE] >= last[SILVER_TABLE]
 
 
 def rebuild(layers: Layers, bronze_path: str, as_of: dt.date | str | None = None) -> DataFrame:

@@ -9,9 +9,9 @@ as feeding the runs one by one: per-run metrics and the fail rule are
 evaluated per run, in order, in a single pass.
 
 Order of side effects for a batch (so that a failure never leaves partial
-data): stage the flagged candidates, count all rules in one aggregate, write
-the metrics events, raise on a fail-rule violation, and only then write the
-survivors, key index and silver partitions of the update.
+data): stage the flagged candidates, count all rules in one aggregate, raise on
+a fail-rule violation, and only then write the metrics events, survivors, key
+index and silver partitions of the update.
 """
 
 from __future__ import annotations
@@ -59,13 +59,15 @@ def refine_batch(
     batch_id: int = 0,
     event_time: dt.datetime | None = None,
     enforce_fail_rules: bool = True,
+    report_failures: bool = False,
 ) -> DataFrame:
     """Refine one batch of bronze rows into silver; return the per-batch rule totals.
 
     ``per_run`` evaluates runs (rows sharing an intake time) in order: each run
-    gets its own metrics event, and a fail-rule violation stops at the first
-    failing run, after the earlier runs are written. Otherwise the whole batch
-    is one unit with one event, written entirely or not at all. ``batch_id``
+    gets its own metrics event. Otherwise the whole batch is one unit with one
+    event. A fail-rule violation in any run stops the update before anything is
+    written; with ``report_failures``, the metrics of the runs up to the failing
+    one are still written. ``batch_id``
     numbers the update (the micro-batch); a replay of it replaces its output.
     With ``enforce_fail_rules`` off, fail rules are only counted.
     """
@@ -98,7 +100,6 @@ def refine_batch(
         per_unit = units.join(totals, group, "left").select(group, *zero.values()).orderBy(group).collect()
         if not per_unit:
             return spark.createDataFrame([], "run_id bigint")
-        first_run = per_unit[0][group]
 
         failing = None
         if enforce_fail_rules:
@@ -110,18 +111,14 @@ def refine_batch(
             F.col(group).cast("bigint").alias("batch_id"),
             metrics_payload(rules).alias("details"),
         )
-        layers.write_events(events, SILVER_TABLE, batch_id)
-
-        if failing is not None and (not per_run or failing[group] == first_run):
-            name = next(n for n in fail_rules if failing[f"failed_{n}"] > 0)
-            raise QualityGateError(name, failing[f"failed_{name}"], failing["input_rows"])
-        admitted = staged if failing is None else staged.where(F.col("run_id") < failing[group])
-        layers.write_update(admitted, "survivors", batch_id)
-        layers.write_keys(spark.read.parquet(layers.path(f"survivors/update_id={int(batch_id)}")), batch_id)
-        layers.write_update(keep_valid(admitted, rules).select(*ledger.SILVER_COLUMNS, "run_id"), "silver", batch_id)
+        if failing is None or report_failures:
+            layers.write_events(events, SILVER_TABLE, batch_id)
         if failing is not None:
             name = next(n for n in fail_rules if failing[f"failed_{n}"] > 0)
             raise QualityGateError(name, failing[f"failed_{name}"], failing["input_rows"])
+        layers.write_update(staged, "survivors", batch_id)
+        layers.write_keys(spark.read.parquet(layers.path(f"survivors/update_id={int(batch_id)}")), batch_id)
+        layers.write_update(keep_valid(staged, rules).select(*ledger.SILVER_COLUMNS, "run_id"), "silver", batch_id)
     finally:
         _remove_own(layers, staging)
     return spark.createDataFrame(per_unit)

@@ -109,6 +109,9 @@ def test_update_sequence(spark, tmp_path, with_content):
     assert layers.bronze().count() == bronze_rows + 3
 
     # an implausible period aborts: bronze keeps the row, silver and gold stay
+    events_before = layers.events().where("table_name <> 'bronze_statements'").count()
+    update(5)  # nothing new: no table changes
+    assert layers.events().where("table_name <> 'bronze_statements'").count() == events_before
     silver_before = layers.silver().count()
     gold_before = gold_map(layers)
     land(landing, "4T2009/old.csv", "REG_ANS;DATA;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_FINAL\n800;2009-12-31;31;Receita;1,00\n")
@@ -117,6 +120,7 @@ def test_update_sequence(spark, tmp_path, with_content):
     assert layers.bronze().count() == bronze_rows + 4
     assert layers.silver().count() == silver_before
     assert gold_map(layers) == gold_before
+    assert layers.events().where("table_name <> 'bronze_statements'").count() == events_before
 
 
 def test_two_deliveries_equal_one(spark, data_dir, tmp_path):
@@ -185,3 +189,17 @@ def test_replays_do_not_double(spark, data_dir, tmp_path):
     assert layers.bronze().count() == bronze.count() + first
     events = layers.events().where(F.col("table_name") == "bronze_statements")
     assert events.count() == 1
+
+
+def test_loads_never_replace_each_other(spark, tmp_path):
+    """Intakes at the same time and backfills that end at the same time all stay; upper-case suffixes are taken."""
+    layers, landing = Layers(spark, str(tmp_path / "tables")), tmp_path / "landing"
+    landing.mkdir()
+    for k, name in enumerate(("a.csv", "b.CSV")):
+        (landing / name).write_text(f"REG_ANS;DATA;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_FINAL\n{k};2020-03-31;31;x;1,00\n")
+        refresh(layers, landing_zone_stream(spark, str(landing)), AS_OF, run(1))
+    assert layers.bronze().count() == 2
+    rows = layers.bronze().drop("load_id")
+    for k in (0, 1, 1):
+        layers.stage_bronze(rows.where(F.col("REG_ANS") == str(k)))
+    assert layers.bronze().count() == 4
