@@ -110,50 +110,57 @@ class ContextTree:
         rest_of = np.flatnonzero(inner)
         rest = counts.copy()
         np.subtract.at(rest, parent[level > 0], counts[level > 0])
-        counts = np.concatenate([counts, rest[rest_of]]).astype(np.float64)
+        counts = np.concatenate([counts, rest[rest_of]])
+        del rest
         parent = np.concatenate([parent, rest_of])
         level = np.concatenate([level, level[rest_of] + 1])
         total = len(parent)
 
         # Binary decisions: entry 1 is the first, 2k and 2k+1 follow decision k.
-        heap = np.zeros((total, 512))
+        heap = np.zeros((total, 512), np.float32)
         heap[:, 256:] = counts
+        del counts
         for k in range(255, 0, -1):
             heap[:, k] = heap[:, 2 * k] + heap[:, 2 * k + 1]
-        zeros, ones = heap[:, 2::2], heap[:, 3::2]
+        levels = [np.flatnonzero(level == d) for d in range(level.max() + 1)]
+        has_children = np.zeros(total, bool)
+        has_children[rest_of] = True
+        sure = np.empty((total, 256))
+        for k in range(1, 256, 15):  # decisions don't depend on each other; few at a time need little memory
+            zeros, ones = (heap[:, 2 * k + bit : 2 * k + 30 : 2].astype(np.float64) for bit in (0, 1))
+            sure[:, k : k + 15] = self._mixed(zeros, ones, levels, parent, has_children)
+
+        log = np.zeros((total, 512), np.float32)
+        for k in range(1, 256):
+            log[:, 2 * k] = log[:, k] + np.log10(1 - sure[:, k])
+            log[:, 2 * k + 1] = log[:, k] + np.log10(sure[:, k])
+        self.log10 = np.ascontiguousarray(log[:, 256:])
+        self.step = np.repeat(np.arange(total, dtype=np.int32)[:, None], 256, axis=1)
+        self.step[rest_of] = np.arange(n, total, dtype=np.int32)[:, None]
+        own = np.flatnonzero(level[:n] > 0)
+        self.step[parent[own], contexts[own] & 255] = own
+        self.root = int(np.flatnonzero(level == 0)[0])
+
+    @staticmethod
+    def _mixed(zeros, ones, levels, parent, has_children) -> np.ndarray:
+        """The probability of a one at each node, mixed over its context and all shorter ones."""
         alone = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
         one = (ones + 0.5) / (zeros + ones + 1)
-
         weighted, below = alone.copy(), np.zeros_like(alone)
-        has_children = np.zeros(total, bool)
-        has_children[rest_of] = True
-        for d in range(level.max(), -1, -1):
-            here = np.flatnonzero(level == d)
+        for here in reversed(levels):
             mixed = here[has_children[here]]
             weighted[mixed] = np.logaddexp(alone[mixed], below[mixed]) - np.log(2)
-            if d:
+            if here is not levels[0]:
                 np.add.at(below, parent[here], weighted[here])
         # Going down, each context claims its share of what the shorter ones left.
         sure, left = np.zeros_like(alone), np.ones_like(alone)
-        for d in range(level.max() + 1):
-            here = np.flatnonzero(level == d)
-            if d:
+        for here in levels:
+            if here is not levels[0]:
                 sure[here], left[here] = sure[parent[here]], left[parent[here]]
             share = np.where(has_children[here, None], np.exp(alone[here] - weighted[here] - np.log(2)), 1.0)
             sure[here] += left[here] * share * one[here]
             left[here] *= 1 - share
-        sure += left * one  # nodes with children are never asked, but need a valid entry
-
-        log = np.zeros((total, 512), np.float32)
-        for k in range(1, 256):
-            log[:, 2 * k] = log[:, k] + np.log10(1 - sure[:, k - 1])
-            log[:, 2 * k + 1] = log[:, k] + np.log10(sure[:, k - 1])
-        self.log10 = np.ascontiguousarray(log[:, 256:])
-        self.step = np.repeat(np.arange(total, dtype=np.int32)[:, None], 256, axis=1)
-        self.step[rest_of] = np.arange(n, total, dtype=np.int32)[:, None]
-        own = np.flatnonzero(level[:n] > 0)
-        self.step[parent[own], contexts[own] & 255] = own
-        self.root = int(np.flatnonzero(level == 0)[0])
+        return sure + left * one  # nodes with children are never asked, but need a valid entry
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """log10 of the probability of each text and its end."""
