@@ -43,9 +43,9 @@ GOLD_TABLE = "gold_indicators"
 
 # Catalog descriptions: (folder, table name, comment, layer tag).
 TABLES = [
-    ("bronze", BRONZE_TABLE, "Accounting statements as received, one row per delimited line.", "bronze"),
-    ("silver", SILVER_TABLE, "Typed, deduplicated statements; grain: operator x account x period.", "silver"),
-    ("gold", GOLD_TABLE, "Revenue, expense, result and margin per operator and period.", "gold"),
+    ("bronze", BRONZE_TABLE, "Every line taken in from landed files, as text, with its file and intake time.", "bronze"),
+    ("silver", SILVER_TABLE, "First delivered balance of each operator, account and quarter that passes the drop rules.", "silver"),
+    ("gold", GOLD_TABLE, "What each operator earned and spent in each quarter, summed from silver.", "gold"),
     ("events", "quality_events", "Refresh events with per-rule quality metrics.", "monitoring"),
 ]
 
