@@ -208,28 +208,32 @@ def late_restatements(spark: SparkSession, tables_dir: str, days: int = 365) ->
     """Per operator, re-deliveries of already-filed keys arriving more than ``days`` after their period.
 
     A row counts when its key had a row in an earlier intake run and its own
-    intake is more than ``days`` days (UTC calendar) after its period. Each
-    row is compared with its key's first intake and kept balance through a
-    window over the key, so keys are never paired with each other.
+    intake is more than ``days`` days (UTC calendar) after its period. Equal
+    deliveries are counted before the shuffle; each is then compared with its
+    key's first intake and kept balance through a window over the key.
     """
     typed = conform(bronze_rows(spark, tables_dir)).where(F.col("period_date").isNotNull())
     by_key = Window.partitionBy(*KEY)
     nulls_last = [x for c in ledger.ARRIVAL_ORDER for x in (F.col(c).isNull(), F.col(c))]
-    first = F.min(F.struct(*nulls_last, F.col("closing_balance").alias("bal"))).over(by_key)
-    rows = typed.select(
-        *KEY,
-        "closing_balance",
-        "_ingested_at",
-        F.min("_ingested_at").over(by_key).alias("_first_at"),
-        first.getField("bal").alias("_kept"),
+    deliveries = typed.groupBy(*KEY, "_ingested_at", "closing_balance").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(F.struct(*nulls_last, F.col("closing_balance").alias("bal"))).alias("_arrival"),
+    )
+    rows = deliveries.withColumns(
+        {
+            "_first_at": F.min("_ingested_at").over(by_key),
+            "_kept": F.min("_arrival").over(by_key).getField("bal"),
+        }
     )
     late = rows.where(
         (F.col("_ingested_at") > F.col("_first_at"))
         & (F.datediff(utc_date("_ingested_at"), F.col("period_date")) > days)
     )
     return late.groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias("late_rows"),
+        F.sum("_rows").alias("late_rows"),
         F.count_distinct(F.struct("period_date", "account_code")).alias("keys"),
-        F.count_if(~F.col("closing_balance").eqNullSafe(F.col("_kept"))).alias("changed_rows"),
+        F.sum(F.when(F.col("closing_balance").eqNullSafe(F.col("_kept")), 0).otherwise(F.col("_rows"))).alias(
+            "changed_rows"
+        ),
         F.max("_ingested_at").alias("last_at"),
     )

@@ -82,8 +82,7 @@ def stream_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     later updates (and restarts from the checkpoint) never admit them again.
     """
     layers = deploy(spark, "first-arrival")
-    layers.stage_bronze(read_table(spark, tables_dir, "ledger_rows"))
-    run_refinement(layers, enforce_fail_rules=False)
+    run_refinement(layers, enforce_fail_rules=False, bronze_path=_table_path(tables_dir, "ledger_rows"))
     admitted = layers.read("survivors")
     return admitted.select(*ledger.SILVER_COLUMNS)
 
@@ -95,9 +94,8 @@ def stream_quality_metrics(spark: SparkSession, tables_dir: str, as_of: dt.date
     reported, and the stream stops there.
     """
     layers = deploy(spark, "stream-metrics")
-    layers.stage_bronze(read_table(spark, tables_dir, "ledger_rows"))
     try:
-        run_refinement(layers, as_of, report_failures=True)
+        run_refinement(layers, as_of, report_failures=True, bronze_path=_table_path(tables_dir, "ledger_rows"))
     except QualityGateError:
         pass
     events = with_quality(layers.events().where(F.col("table_name") == SILVER_TABLE))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import ledger
+from ledgerflow.errors import QualityGateError
 from ledgerflow.functions import date_from_text, decimal_from_text
 from ledgerflow.operators.conform import conform
 from ledgerflow.operators.indicators import gold_indicators
@@ -93,6 +94,31 @@ def quality_rule_metrics(spark: SparkSession, tables_dir: str, as_of: dt.date |
     return totals_by_rule(totals, rules)
 
 
+def checked_silver(bronze: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """The rows that silver has for ``bronze``, for readers: nothing is written.
+
+    Raises ``QualityGateError`` when a survivor fails the fail rule, as the
+    refinement does.
+    """
+    rules = ledger.rules(as_of)
+    flagged = flagged_survivors(bronze, as_of)
+    totals = rule_totals(flagged, rules).first()
+    for rule in rules:
+        if rule.action == "fail" and totals[f"failed_{rule.name}"]:
+            raise QualityGateError(rule.name, totals[f"failed_{rule.name}"], totals["input_rows"])
+    return keep_valid(flagged, rules).select(*ledger.SILVER_COLUMNS)
+
+
+def silver_rows(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Silver's rows for the whole bronze ledger, computed without writing tables."""
+    return checked_silver(bronze_rows(spark, tables_dir), as_of)
+
+
+def gold_rows(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Gold's rows for the whole bronze ledger, computed without writing tables."""
+    return gold_indicators(silver_rows(spark, tables_dir, as_of))
+
+
 def refine_into(layers: Layers, bronze: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Refine a whole bronze table as one batch into ``layers``; return silver.
 
@@ -138,7 +164,7 @@ def gold_as_of(
     bronze = bronze_rows(spark, tables_dir)
     if at is not None:
         bronze = bronze.where(F.col("_ingested_at") <= F.lit(at).cast("timestamp"))
-    return indicators_from(spark, bronze, as_of)
+    return gold_indicators(checked_silver(bronze, as_of))
 
 
 def silver_change_feed(
@@ -151,7 +177,7 @@ def silver_change_feed(
 
     Without ``since`` the feed starts at the beginning.
     """
-    silver = silver_refine(spark, tables_dir, as_of)
+    silver = silver_rows(spark, tables_dir, as_of)
     if since is None:
         return silver
     return silver.where(F.col("_ingested_at") > F.lit(since).cast("timestamp"))
