@@ -17,7 +17,7 @@ from ledgerflow.functions import (
     utc_date,
 )
 from ledgerflow.operators.conform import conform
-from ledgerflow.operators.quality import failed_drop_rules, passes_drop_rules, with_flags
+from ledgerflow.operators.quality import failed_drop_rules, keep_valid, passes_drop_rules, with_flags
 from ledgerflow.operators.refine import first_arrivals, flagged_survivors
 from ledgerflow.plans.refining import bronze_rows
 
@@ -181,7 +181,7 @@ def restatement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct balance delivered for keys delivered with more than one balance.
 
     One row per key and balance: how often and when it arrived, and whether it
-    is the balance silver kept (the first arrival). Built from two aggregates
+    is the balance silver kept (the first arrival, if it passes the drop rules). Built from two aggregates
     joined on the key, so a key's deliveries are never paired with each other.
     """
     typed = conform(bronze_rows(spark, tables_dir))
@@ -191,7 +191,8 @@ def restatement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("_ingested_at").alias("last_at"),
     )
     restated = per_balance.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_balances")).where(F.col("_balances") >= 2)
-    kept = first_arrivals(bronze_rows(spark, tables_dir)).select(*KEY, F.col("closing_balance").alias("_kept"))
+    silver = keep_valid(flagged_survivors(bronze_rows(spark, tables_dir)), ledger.rules())
+    kept = silver.select(*KEY, F.col("closing_balance").alias("_kept"))
     joined = per_balance.join(restated, [per_balance[k].eqNullSafe(restated[k]) for k in KEY], "left_semi")
     with_kept = joined.join(kept, [joined[k].eqNullSafe(kept[k]) for k in KEY], "left").select(
         *[joined[k] for k in KEY],

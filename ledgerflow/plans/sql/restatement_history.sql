@@ -38,7 +38,7 @@ restated AS (
     SELECT entity_id, period_date, account_code FROM per_balance GROUP BY ALL HAVING count(*) >= 2
 )
 SELECT p.entity_id, p.period_date, p.account_code, p.closing_balance, CAST(p.deliveries AS BIGINT) AS deliveries,
-       p.first_at, p.last_at, coalesce(p.closing_balance = f.closing_balance, false) AS kept
+       p.first_at, p.last_at, coalesce(p.closing_balance = f.closing_balance AND f.entity_id_valid AND f.account_present, false) AS kept
 FROM per_balance p
 JOIN restated r ON r.entity_id IS NOT DISTINCT FROM p.entity_id AND r.period_date IS NOT DISTINCT FROM p.period_date
                AND r.account_code IS NOT DISTINCT FROM p.account_code

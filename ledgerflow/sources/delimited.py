@@ -5,7 +5,9 @@ of a landing zone, a table of file writes, or archive members. Each file is
 decoded as ISO-8859-1, split into lines, and every line is parsed with
 ``from_csv`` (semicolons, double-quote enclosing, doubled quotes inside).
 Values are then taken by header name, never by position, so layouts that
-reorder, add or drop columns line up. All of it is JVM-side; only the distinct
+reorder, add or drop columns line up. As everywhere in Spark, names that differ
+only in case mean the same column, spelled as it was first seen; of two such
+names in one file, the first counts. All of it is JVM-side; only the distinct
 header layouts (a handful of short strings) reach the driver, to fix the
 output schema.
 """
@@ -54,18 +56,30 @@ def _fields(line: Column, width: int) -> Column:
 
 
 def header_names(header: Column, width: int) -> Column:
-    """Header names in file order, enclosing quotes removed, trailing gaps dropped."""
-    return F.filter(_fields(header, width), lambda name: name.isNotNull())
+    """Header names in file order, enclosing quotes removed.
+
+    A column without a name keeps its place as an empty name; after the last
+    name, such places are dropped.
+    """
+    names = _fields(header, width)
+    last = F.array_max(F.transform(names, lambda name, i: F.when(name.isNotNull(), i + 1)))
+    return F.slice(F.transform(names, lambda name: F.coalesce(name, F.lit(""))), 1, F.coalesce(last, F.lit(0)))
 
 
-# A header line is looked for in this many leading bytes of a file.
-HEADER_BYTES = 65536
+def add_names(known: list[str], names: list[str]) -> list[str]:
+    """``known`` and, after them, those of ``names`` that are new in any case of letters."""
+    merged = {name.lower(): name for name in reversed(known)}
+    new = {}
+    for name in names:
+        if name and name.lower() not in merged:
+            new.setdefault(name.lower(), name)
+    return known + list(new.values())
 
 
 def header_line(content: str = "content", encoding: str = ENCODING) -> Column:
-    """The first line of a file, read from its leading bytes only."""
-    head = F.decode(F.substring(F.col(content), 1, HEADER_BYTES), encoding)
-    return F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", "")
+    """The first line of a file; only its bytes are decoded."""
+    head = F.substring_index(F.col(content).cast("string"), "\n", 1).cast("binary")
+    return F.regexp_replace(F.decode(head, encoding), "\r$", "")
 
 
 def find_layouts(lined: DataFrame, preferred: list[str] | None = None) -> Layouts:
@@ -87,16 +101,18 @@ def find_layouts(lined: DataFrame, preferred: list[str] | None = None) -> Layout
             .collect()
         )
         for row in sorted(parsed, key=lambda r: list(r["names"])):
-            for name in row["names"]:
-                if name not in seen:
-                    seen.append(name)
-    preferred = preferred or []
-    ordered = [c for c in preferred if c in seen] + [c for c in seen if c not in preferred]
-    return Layouts(ordered, width)
+            seen = add_names(seen, row["names"])
+    return Layouts(preferred_first(seen, preferred or []), width)
+
+
+def preferred_first(names: list[str], preferred: list[str]) -> list[str]:
+    """``names`` with the ``preferred`` ones in front, in their order and spelling."""
+    present = {name.lower() for name in names}
+    return add_names([c for c in preferred if c.lower() in present], names)
 
 
 def header_layouts(files: DataFrame, content: str = "content", preferred: list[str] | None = None) -> Layouts:
-    """Layouts of a set of files, reading only the leading bytes of each."""
+    """Layouts of a set of files, decoding only the first line of each."""
     return find_layouts(files.select(header_line(content).alias("_header")), preferred)
 
 
@@ -109,14 +125,14 @@ def records(lined: DataFrame, layouts: Layouts, keep: list[str], line_no: str |
     w = layouts.width
     exploded = lined.select(
         *keep,
-        header_names(F.col("_header"), w).alias("_names"),
+        F.transform(header_names(F.col("_header"), w), F.lower).alias("_names"),
         F.posexplode("_records").alias("_pos", "_line"),
     ).select(*keep, "_names", "_pos", _fields(F.col("_line"), w).alias("_values"))
     out = [F.col(c) for c in keep]
     if line_no:
         out.append((F.col("_pos") + 1).cast("bigint").alias(line_no))
     for name in layouts.columns:
-        pos = F.array_position("_names", F.lit(name))
+        pos = F.array_position("_names", F.lit(name.lower()))
         out.append(F.when(pos > 0, F.try_element_at("_values", pos.cast("int"))).alias(name))
     return exploded.select(*out)
 

@@ -1,7 +1,7 @@
 """Reading landed delimited files with Spark's own CSV reader, grouped by layout.
 
 For a landing zone of real files this path never holds a whole file in one
-row: the first bytes of each file are read on the executors to learn its
+row: the first line of each file is read on the executors to learn its
 header, files are grouped by header layout, and each group is scanned by the
 splittable CSV reader (a large file is split across tasks). The groups are
 then unioned by column name, so layouts that reorder, add or drop columns
@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.delimited import CSV_OPTIONS, ENCODING, HEADER_BYTES, header_names
+from ledgerflow.sources.delimited import CSV_OPTIONS, ENCODING, add_names, header_names, preferred_first
 
 # Executors run this module's functions; ship them by value so workers need
 # not have the package installed.
@@ -35,23 +35,31 @@ def _open_path(path: str):
     return pafs.FileSystem.from_uri(path)
 
 
-def _first_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_line(stream) -> bytes:
+    parts = []
+    while chunk := stream.read(65536):
+        parts.append(chunk.partition(b"\n")[0])
+        if len(parts[-1]) < len(chunk):
+            break
+    return b"".join(parts)
+
+
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         heads = []
         for path in batch.column("path").to_pylist():
             filesystem, local = _open_path(path)
             with filesystem.open_input_stream(local) as stream:
-                heads.append(stream.read(HEADER_BYTES))
+                heads.append(_first_line(stream))
         yield pa.RecordBatch.from_pydict(
             {"path": batch.column("path"), "head": pa.array(heads, pa.binary())},
         )
 
 
 def file_heads(paths: DataFrame) -> DataFrame:
-    """path and the header line of each file, reading only its first bytes."""
-    heads = paths.select(F.col("path")).mapInArrow(_first_bytes, "path string, head binary")
-    line = F.substring_index(F.decode("head", ENCODING), "\n", 1)
-    return heads.select("path", F.regexp_replace(line, "\r$", "").alias("_header"))
+    """path and the header line of each file, reading no further."""
+    heads = paths.select(F.col("path")).mapInArrow(_first_lines, "path string, head binary")
+    return heads.select("path", F.regexp_replace(F.decode("head", ENCODING), "\r$", "").alias("_header"))
 
 
 def read_by_layout(
@@ -78,11 +86,8 @@ def read_by_layout(
     }
     columns: list[str] = list(known or [])
     for header in sorted(by_header, key=lambda h: parsed[h]):
-        for name in parsed[header]:
-            if name not in columns:
-                columns.append(name)
-    preferred = preferred or []
-    columns = [c for c in preferred if c in columns] + [c for c in columns if c not in preferred]
+        columns = add_names(columns, parsed[header])
+    columns = preferred_first(columns, preferred or [])
     parts = []
     for header, files in by_header.items():
         names = parsed[header]
@@ -94,11 +99,11 @@ def read_by_layout(
             .schema(schema)
             .csv(files)
         )
-        first_position = {name: i for i, name in reversed(list(enumerate(names)))}
+        first_position = {name.lower(): i for i, name in reversed(list(enumerate(names)))}
         parts.append(
             scan.select(
                 *[
-                    (F.col(f"c{first_position[c]}") if c in first_position else F.lit(None).cast("string")).alias(c)
+                    (F.col(f"c{first_position[c.lower()]}") if c.lower() in first_position else F.lit(None).cast("string")).alias(c)
                     for c in columns
                 ],
                 F.col("_metadata.file_path").alias("path"),

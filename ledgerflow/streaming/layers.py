@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import ledger
+from ledgerflow.sources.delimited import add_names
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -76,17 +77,15 @@ class Layers:
             return False
         return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
-    def read(self, name: str, merge_schema: bool = False) -> DataFrame | None:
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         if not self._exists(name):
             return None
-        reader = self.spark.read
-        if merge_schema:
-            reader = reader.option("mergeSchema", "true")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
     def bronze(self) -> DataFrame | None:
         """Bronze with the union of all columns ever seen (files of older layouts lack some)."""
-        return self.read("bronze", merge_schema=True)
+        return self.read("bronze", bronze_schema(self.bronze_columns()))
 
     def silver(self) -> DataFrame:
         df = self.read("silver")
@@ -229,28 +228,36 @@ class Layers:
 
     def bronze_columns(self) -> list[str]:
         """Columns ever seen in bronze; the list only grows."""
-        p, fs = self.filesystem(self.path("_state/bronze_columns.json"))
-        if not fs.exists(p):
+        folder, fs = self.filesystem(self.path("_state/bronze_columns"))
+        if not fs.exists(folder):
             return []
-        stream = fs.open(p)
-        try:
-            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return json.loads(text)
+        columns: list[str] = []
+        for name in sorted(s.getPath().getName() for s in fs.listStatus(folder)):
+            if name.startswith("."):
+                continue
+            stream = fs.open(self.spark._jvm.org.apache.hadoop.fs.Path(folder, name))
+            try:
+                text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            columns = add_names(columns, json.loads(text))
+        return columns
 
     def add_bronze_columns(self, columns: list[str]) -> list[str]:
-        """Add new names to the stored column list (written whole, then renamed)."""
+        """Add new names to the stored column list.
+
+        Each addition is a file of its own, numbered by the names before it and
+        renamed once it is whole; earlier files are never touched, so a stop
+        at any point loses no name.
+        """
         known = self.bronze_columns()
-        merged = known + [c for c in columns if c not in known]
+        merged = add_names(known, columns)
         if merged != known:
-            final, fs = self.filesystem(self.path("_state/bronze_columns.json"))
-            tmp, _ = self.filesystem(self.path("_state/bronze_columns.json.tmp"))
+            final, fs = self.filesystem(self.path(f"_state/bronze_columns/{len(known):08d}.json"))
+            tmp, _ = self.filesystem(self.path(f"_state/bronze_columns/.{len(known):08d}.tmp"))
             out = fs.create(tmp, True)
-            out.write(bytearray(json.dumps(merged).encode("utf-8")))
+            out.write(bytearray(json.dumps(merged[len(known):]).encode("utf-8")))
             out.close()
-            if fs.exists(final):
-                fs.delete(final, False)
             fs.rename(tmp, final)
         return merged
 
