@@ -19,8 +19,10 @@ class QualityGateError(RuntimeError):
 class AcquisitionError(RuntimeError):
     """Requested quarters could not be acquired (bad period, missing or empty archive)."""
 
-    def __init__(self, problems: list[tuple[str, str]]):
+    def __init__(self, problems: list[tuple[str, str]], total: int | None = None):
+        total = len(problems) if total is None else total
         text = "; ".join(f"{what}: {why}" for what, why in problems[:20])
-        more = "" if len(problems) <= 20 else f" (+{len(problems) - 20} more)"
-        super().__init__(f"{len(problems)} acquisition problem(s): {text}{more}")
+        more = "" if total <= 20 else f" (+{total - 20} more)"
+        super().__init__(f"{total} acquisition problem(s): {text}{more}")
         self.problems = problems
+        self.total = total

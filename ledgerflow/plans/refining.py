@@ -12,10 +12,10 @@ from ledgerflow.errors import QualityGateError
 from ledgerflow.functions import date_from_text, decimal_from_text
 from ledgerflow.operators.conform import conform
 from ledgerflow.operators.indicators import gold_indicators
-from ledgerflow.operators.quality import keep_valid, rule_totals, totals_by_rule
+from ledgerflow.operators.quality import keep_valid, metrics_payload, rule_totals, totals_by_rule
 from ledgerflow.operators.refine import first_arrivals, flagged_survivors
 from ledgerflow.sources.tables import read_table
-from ledgerflow.streaming.layers import Layers
+from ledgerflow.streaming.layers import SILVER_TABLE, Layers
 from ledgerflow.streaming.silver import refine_batch
 from ledgerflow.workspace import new_workspace
 
@@ -87,10 +87,25 @@ def quality_fail_gate(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     return fail_gate_summary(flagged_survivors(bronze_rows(spark, tables_dir), as_of))
 
 
-def quality_rule_metrics(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Passed and failed counts per rule over the survivors, from one aggregate."""
+def quality_rule_metrics(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
+    """Passed and failed counts per rule over the survivors, from one aggregate.
+
+    The counts are also appended as one event to the log of the deployment in
+    ``root``, or of a new one.
+    """
     rules = ledger.rules(as_of)
-    totals = rule_totals(flagged_survivors(bronze_rows(spark, tables_dir), as_of), rules)
+    counted = rule_totals(flagged_survivors(bronze_rows(spark, tables_dir), as_of), rules)
+    totals = spark.createDataFrame([counted.first()], counted.schema)
+    now = dt.datetime.now(dt.timezone.utc)
+    batch_id = int(now.timestamp() * 1_000_000)
+    event = totals.select(
+        F.lit(now).cast("timestamp").alias("timestamp"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        metrics_payload(rules).alias("details"),
+    )
+    Layers(spark, root or new_workspace(spark, "metrics")).write_events(event, SILVER_TABLE, batch_id)
     return totals_by_rule(totals, rules)
 
 

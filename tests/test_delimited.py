@@ -10,6 +10,8 @@ import pytest
 from ledgerflow import ledger
 from ledgerflow.plans import landing
 from ledgerflow.sources.delimited import parse_files
+from ledgerflow.sources.native import read_by_layout
+from ledgerflow.streaming.layers import Layers
 
 
 def brute_force(files: list[tuple[str, bytes]]) -> list[tuple]:
@@ -76,3 +78,35 @@ def test_landed_files_match_brute_force(spark, data_dir, scale):
     names = sorted(c for c in got_df.columns if c not in ("path", "modification_time", "line_no"))
     got = sorted((f"{r.path}@{r.modification_time.isoformat()}", r.line_no, tuple(r[n] for n in names)) for r in got_df.collect())
     assert got == sorted(expected)
+
+
+# Made up for the test: a header longer than 64 KiB, a column without a name, and a name in other letters.
+ODD_HEADERS = {
+    "long.csv": f"REG_ANS;{'x' * 70000};DATA\n1;2;3\n",
+    "unnamed.csv": "REG_ANS;;DATA\n4;5;6\n",
+    "case.csv": "Data;REG_ANS\n9;8\n",
+}
+ODD_VALUES = [("1", "3"), ("4", "6"), ("8", "9")]
+
+
+def test_odd_headers_keep_values_in_their_columns(spark):
+    files = spark.createDataFrame([(k, bytearray(v.encode())) for k, v in ODD_HEADERS.items()], "path string, content binary")
+    out = parse_files(files, keep=["path"], preferred=ledger.BRONZE_COLUMNS)
+    assert sorted((r.REG_ANS, r.DATA) for r in out.collect()) == ODD_VALUES
+
+
+def test_odd_headers_of_files_in_storage(spark, tmp_path):
+    for name, text in ODD_HEADERS.items():
+        (tmp_path / name).write_text(text)
+    paths = spark.createDataFrame([(f"file:{tmp_path}/{name}",) for name in ODD_HEADERS], "path string")
+    out = read_by_layout(spark, paths, preferred=ledger.BRONZE_COLUMNS)
+    assert sorted((r.REG_ANS, r.DATA) for r in out.collect()) == ODD_VALUES
+
+
+def test_column_list_survives_a_stop_while_it_grows(spark, tmp_path):
+    layers = Layers(spark, str(tmp_path))
+    assert layers.add_bronze_columns(["B", "A"]) == ["B", "A"]
+    # what a stop in the middle of the next addition leaves
+    (tmp_path / "_state/bronze_columns/.00000002.tmp").write_text('["C')
+    assert layers.bronze_columns() == ["B", "A"]
+    assert layers.add_bronze_columns(["a", "C"]) == layers.bronze_columns() == ["B", "A", "C"]
