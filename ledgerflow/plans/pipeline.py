@@ -19,6 +19,7 @@ from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.bronze import run_intake
 from ledgerflow.streaming.layers import SILVER_TABLE, Layers
 from ledgerflow.streaming.refresh import rebuild, refresh, run_refinement
+from ledgerflow.streaming.silver import refine_batch
 from ledgerflow.streaming.sources import file_writes_stream
 from ledgerflow.workspace import new_workspace
 
@@ -61,8 +62,8 @@ def triggered_refresh(
     """
     layers = deploy(spark, "refresh")
     bronze = read_table(spark, tables_dir, "ledger_rows")
-    layers.stage_bronze(bronze)
-    run_refinement(layers, as_of)
+    # Before the first update of the stream, which has number 0; the ledger is read where it is.
+    refine_batch(layers, bronze, as_of, batch_id=-1)
     if run_at is None:
         last = bronze.agg(F.max(F.unix_micros("_ingested_at"))).first()[0]
         now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
