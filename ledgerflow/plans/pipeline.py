@@ -1,8 +1,9 @@
 """The incremental pipeline run end to end over given tables.
 
-Each job deploys a fresh pipeline in a new workspace under the shared
-checkpoint folder, feeds it through the same streaming stages a production
-deployment uses, and returns the resulting table.
+Each job feeds a pipeline through the same streaming stages a production
+deployment uses, and returns the resulting table. Jobs that take a ``root``
+keep their tables and progress there, and a later call goes on from them;
+without one, the pipeline is a fresh one under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -28,13 +29,15 @@ def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def deploy(spark: SparkSession, purpose: str) -> Layers:
-    return Layers(spark, new_workspace(spark, purpose))
+def deploy(spark: SparkSession, purpose: str, root: str | None = None) -> Layers:
+    return Layers(spark, root or new_workspace(spark, purpose))
 
 
-def bronze_ingest(spark: SparkSession, tables_dir: str, run_at: dt.datetime | None = None) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession, tables_dir: str, run_at: dt.datetime | None = None, root: str | None = None
+) -> DataFrame:
     """Landed files taken into bronze by one intake run, aligned by header name."""
-    layers = deploy(spark, "bronze")
+    layers = deploy(spark, "bronze", root)
     run_intake(layers, file_writes_stream(spark, _table_path(tables_dir, "landed_files")), run_at)
     columns = [c for c in layers.bronze_columns() if c not in ledger.LINEAGE_COLUMNS]
     bronze = layers.bronze()
@@ -44,15 +47,23 @@ def bronze_ingest(spark: SparkSession, tables_dir: str, run_at: dt.datetime | No
 
 
 def landed_indicators(
-    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, run_at: dt.datetime | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    run_at: dt.datetime | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Gold published by a fresh deployment's first update over the landing zone alone."""
-    layers = deploy(spark, "landed")
+    layers = deploy(spark, "landed", root)
     return refresh(layers, file_writes_stream(spark, _table_path(tables_dir, "landed_files")), as_of, run_at)
 
 
 def triggered_refresh(
-    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, run_at: dt.datetime | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    run_at: dt.datetime | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """One update over everything arrived, on top of the existing bronze ledger.
 
@@ -60,10 +71,11 @@ def triggered_refresh(
     landed files are taken in as a new run later than every bronze row, the
     new bronze rows are refined, and gold is recomputed.
     """
-    layers = deploy(spark, "refresh")
+    layers = deploy(spark, "refresh", root)
     bronze = read_table(spark, tables_dir, "ledger_rows")
     # Before the first update of the stream, which has number 0; the ledger is read where it is.
-    refine_batch(layers, bronze, as_of, batch_id=-1)
+    if not layers.has_update("silver", -1):
+        refine_batch(layers, bronze, as_of, batch_id=-1)
     if run_at is None:
         last = bronze.agg(F.max(F.unix_micros("_ingested_at"))).first()[0]
         now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

@@ -49,7 +49,8 @@ def with_lines(files: DataFrame, content: str = "content", encoding: str = ENCOD
     )
 
 
-def _fields(line: Column, width: int) -> Column:
+def line_fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a line; NULL where empty or missing."""
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = F.from_csv(line, schema, CSV_OPTIONS)
     return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
@@ -61,7 +62,7 @@ def header_names(header: Column, width: int) -> Column:
     A column without a name keeps its place as an empty name; after the last
     name, such places are dropped.
     """
-    names = _fields(header, width)
+    names = line_fields(header, width)
     last = F.array_max(F.transform(names, lambda name, i: F.when(name.isNotNull(), i + 1)))
     return F.slice(F.transform(names, lambda name: F.coalesce(name, F.lit(""))), 1, F.coalesce(last, F.lit(0)))
 
@@ -127,7 +128,7 @@ def records(lined: DataFrame, layouts: Layouts, keep: list[str], line_no: str |
         *keep,
         F.transform(header_names(F.col("_header"), w), F.lower).alias("_names"),
         F.posexplode("_records").alias("_pos", "_line"),
-    ).select(*keep, "_names", "_pos", _fields(F.col("_line"), w).alias("_values"))
+    ).select(*keep, "_names", "_pos", line_fields(F.col("_line"), w).alias("_values"))
     out = [F.col(c) for c in keep]
     if line_no:
         out.append((F.col("_pos") + 1).cast("bigint").alias(line_no))

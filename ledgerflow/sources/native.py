@@ -1,9 +1,11 @@
-"""Reading landed delimited files with Spark's own CSV reader, grouped by layout.
+"""Reading landed delimited files from storage, grouped by layout.
 
 For a landing zone of real files this path never holds a whole file in one
 row: the first line of each file is read on the executors to learn its
-header, files are grouped by header layout, and each group is scanned by the
-splittable CSV reader (a large file is split across tasks). The groups are
+header, files are grouped by header layout, and the lines of each group come
+from Spark's splittable text reader (a large file is split across tasks) and are
+parsed like lines of files whose bytes travel in rows. Spark's CSV reader would
+also end lines at lone carriage returns and skip lines of blanks. The groups are
 then unioned by column name, so layouts that reorder, add or drop columns
 line up, exactly as the in-memory parser aligns them.
 """
@@ -14,11 +16,12 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.delimited import CSV_OPTIONS, ENCODING, add_names, header_names, preferred_first
+from ledgerflow.sources.delimited import ENCODING, add_names, header_names, line_fields, preferred_first
 
 # Executors run this module's functions; ship them by value so workers need
 # not have the package installed.
@@ -56,6 +59,28 @@ def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each file. A task reads the parts of files in order, each from its start."""
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            part = batch.column("part")
+            before = pa.concat_arrays([pa.array([last], part.type), part.slice(0, len(part) - 1)])
+            opens = pc.fill_null(pc.not_equal(part, before), True)
+            last = part[-1].as_py()
+            yield batch.filter(pc.invert(pc.and_(opens, pc.equal(batch.column("start"), 0)))).select(["path", "line"])
+
+
+def data_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """path and text of each line of ``files`` but the first ones and empty ones."""
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = spark.read.option("lineSep", "\n").text(files).select(
+        path.alias("path"), start.alias("start"), F.concat_ws(":", start, path).alias("part"), F.col("value").cast("binary").alias("line")
+    )
+    lines = lines.mapInArrow(_without_headers, "path string, line binary")
+    return lines.select("path", F.regexp_replace(F.decode("line", ENCODING), "\r$", "").alias("line")).where("line <> ''")
+
+
 def file_heads(paths: DataFrame) -> DataFrame:
     """path and the header line of each file, reading no further."""
     heads = paths.select(F.col("path")).mapInArrow(_first_lines, "path string, head binary")
@@ -68,7 +93,7 @@ def read_by_layout(
     """All data rows of the files in ``paths``, one STRING column per header name, plus ``path``.
 
     Only the distinct header lines and the file paths reach the driver; the
-    data is read by one CSV scan per layout.
+    data is read by one scan per layout.
     """
     heads = file_heads(paths).collect()
     if not heads:
@@ -91,22 +116,15 @@ def read_by_layout(
     parts = []
     for header, files in by_header.items():
         names = parsed[header]
-        schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-        scan = (
-            spark.read.options(**CSV_OPTIONS)
-            .option("header", "true")
-            .option("encoding", ENCODING)
-            .schema(schema)
-            .csv(files)
-        )
+        scan = data_lines(spark, files).select("path", line_fields(F.col("line"), max(len(names), 1)).alias("fields"))
         first_position = {name.lower(): i for i, name in reversed(list(enumerate(names)))}
         parts.append(
             scan.select(
                 *[
-                    (F.col(f"c{first_position[c.lower()]}") if c.lower() in first_position else F.lit(None).cast("string")).alias(c)
+                    (F.col("fields")[first_position[c.lower()]] if c.lower() in first_position else F.lit(None).cast("string")).alias(c)
                     for c in columns
                 ],
-                F.col("_metadata.file_path").alias("path"),
+                "path",
             )
         )
     out = parts[0]

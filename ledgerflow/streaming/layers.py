@@ -77,6 +77,11 @@ class Layers:
             return False
         return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
+    def has_update(self, name: str, update_id: int) -> bool:
+        """Whether the table holds what the update wrote, as a whole."""
+        done, fs = self.filesystem(self.path(f"{name}/update_id={int(update_id)}/_SUCCESS"))
+        return fs.exists(done)
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         if not self._exists(name):
             return None
@@ -128,21 +133,23 @@ class Layers:
             .parquet(self.path("keys"))
         )
 
-    def admitted_keys(self, before_update: int, periods: list | None) -> DataFrame | None:
-        """Keys admitted by earlier updates, reading only the given periods' partitions."""
+    def admitted_keys(self, before_update: int, periods: DataFrame) -> DataFrame | None:
+        """Keys admitted by earlier updates, for ``periods`` (period_date, candidates).
+
+        The key index is partitioned by period, and an update normally touches a
+        few quarters. The join makes Spark read only their partitions, so the work
+        of an update follows the quarters it touches, not the length of history.
+        """
         if not self._exists("keys"):
             return None
         keys = self.spark.read.schema(
             "entity_id string, account_code string, period_date date, update_id bigint"
         ).parquet(self.path("keys"))
         keys = keys.where(F.col("update_id") < before_update)
-        if periods is not None:
-            dated = [p for p in periods if p is not None]
-            wanted = F.col("period_date").isin(dated) if dated else F.lit(False)
-            if len(dated) < len(periods):
-                wanted = wanted | F.col("period_date").isNull()
-            keys = keys.where(wanted)
-        return keys.select("entity_id", "period_date", "account_code")
+        # Spark prunes partitions at run time only by a side that has a filter of its own.
+        dated = keys.join(periods.where("candidates > 0"), "period_date", "left_semi")
+        undated = keys.where("period_date is null")
+        return dated.unionByName(undated).select("entity_id", "period_date", "account_code")
 
     def write_events(self, events: DataFrame, table: str, update_id: int) -> None:
         """Metrics events of one update of ``table``; a replay replaces them."""

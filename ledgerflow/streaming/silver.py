@@ -33,24 +33,6 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
 
-# Above this many distinct periods in one update, the whole key index is read.
-MAX_PRUNED_PERIODS = 5000
-
-
-def admitted_before(layers: Layers, update_id: int, candidates: DataFrame) -> DataFrame | None:
-    """Keys admitted by earlier updates, for the periods the candidates touch.
-
-    The key index is partitioned by period, and an update normally touches a
-    few quarters, so the distinct periods (a short list of dates) are
-    collected and the index is read for those partitions only: the work per
-    update follows the quarters it touches, not the length of history.
-    """
-    periods = [r[0] for r in candidates.select("period_date").distinct().limit(MAX_PRUNED_PERIODS + 1).collect()]
-    if len(periods) > MAX_PRUNED_PERIODS:
-        periods = None
-    return layers.admitted_keys(update_id, periods)
-
-
 def refine_batch(
     layers: Layers,
     bronze_batch: DataFrame,
@@ -83,7 +65,8 @@ def refine_batch(
         first = flagged_survivors(batch.drop("run_id"), as_of).withColumn("run_id", run_id("_ingested_at"))
         first.write.mode("overwrite").parquet(staging + "/first")
         staged = spark.read.parquet(staging + "/first")
-        seen = admitted_before(layers, batch_id, staged)
+        staged.groupBy("period_date").agg(F.count("*").alias("candidates")).write.parquet(staging + "/periods")
+        seen = layers.admitted_keys(batch_id, spark.read.parquet(staging + "/periods"))
         if seen is not None:
             fresh = staged.join(seen, _null_safe_keys(staged, seen, ledger.BUSINESS_KEY), "left_anti")
             fresh.write.mode("overwrite").parquet(staging + "/new")

@@ -110,3 +110,25 @@ def test_column_list_survives_a_stop_while_it_grows(spark, tmp_path):
     (tmp_path / "_state/bronze_columns/.00000002.tmp").write_text('["C')
     assert layers.bronze_columns() == ["B", "A"]
     assert layers.add_bronze_columns(["a", "C"]) == layers.bronze_columns() == ["B", "A", "C"]
+
+
+def test_files_in_rows_and_in_storage_give_the_same_rows(spark, tmp_path):
+    # Made up for the test: lone carriage returns, lines of blanks, a repeated header line, no last line feed, only a header.
+    texts = {
+        "a.csv": 'REG_ANS;DATA\r\n1;x\ry\r\n   \r\n\r\n"2;3";"a""b"\r\nREG_ANS;DATA\r\n4;5',
+        "b.csv": "REG_ANS;DATA\n\n6;\n",
+        "c.csv": "REG_ANS;DATA\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    files = spark.createDataFrame([(f"file:{tmp_path}/{k}", bytearray(v.encode())) for k, v in texts.items()], "path string, content binary")
+    from_rows = sorted((r.REG_ANS or "", r.DATA or "") for r in parse_files(files, keep=["path"]).collect())
+    # Small parts, so that files are read by several tasks.
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    try:
+        from_storage = sorted((r.REG_ANS or "", r.DATA or "") for r in read_by_layout(spark, files.select("path")).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    assert from_storage == from_rows
+    assert from_rows == sorted([("1", "x\ry"), ("   ", ""), ("2;3", 'a"b'), ("REG_ANS", "DATA"), ("4", "5"), ("6", "")])
