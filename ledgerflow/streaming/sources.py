@@ -35,15 +35,14 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def landing_zone_stream(
-    spark: SparkSession, landing_dir: str, pattern: str = "*.[cC][sS][vV]", with_content: bool = True
+    spark: SparkSession, landing_dir: str, pattern: str = "*.[cC][sS][vV]", with_content: bool = False
 ) -> DataFrame:
     """New files under a landing folder (all depths) as (path, modification_time, length, content).
 
     The file source remembers the paths it has taken, so a path rewritten
-    later is not read again. By default the suffix counts in any letter case. Without ``with_content`` only the file metadata is
-    streamed (file bytes are not read), and intake reads the files with
-    Spark's splittable CSV reader, grouped by header layout: the choice for
-    large files.
+    later is not read again. By default the suffix counts in any letter case.
+    Only file metadata is streamed, and intake reads the files in parts, so they
+    may be large. ``with_content`` adds the column content, which suits many small files.
     """
     schema = T.StructType(
         [
