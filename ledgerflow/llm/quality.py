@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.language import windows_of
+from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import IS_SOLID, Words, blocks
 
 PASSAGE_BYTES = 512
@@ -126,16 +127,23 @@ class PassageAttention:
         return self
 
 
-def train_quality_model(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> PassageAttention:
-    """A model fitted to at most about ``documents`` texts of each label in ``labelled`` (text, quality)."""
-    labelled = labelled.filter("quality in (0, 1) and length(text) > 0").select("text", "quality")
-    labelled = labelled.filter(F.octet_length("text") <= SAMPLE_BYTES)
-    counts = {row.quality: row["count"] for row in labelled.groupBy("quality").count().collect()}
+def train_quality_model(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DOCUMENTS) -> PassageAttention:
+    """A model fitted to about ``per_label`` texts of each label.
+
+    ``documents`` has doc_id and text, ``labels`` doc_id and quality. The sample is
+    chosen by ids, so that only its own texts leave their place.
+    """
+    fitting = documents.filter(F.octet_length("text").between(1, SAMPLE_BYTES)).select("doc_id", "text")
+    drawn = (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6).alias("drawn")
+    known = fitting.select("doc_id", drawn).join(labels.filter("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    known = stored(known, "quality-labelled")
+    counts = {row.quality: row["count"] for row in known.groupBy("quality").count().collect()}
     if not counts:
         raise ValueError("the quality model needs labelled texts to learn from")
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    share = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, min(1.0, documents / n))))
-    sample = labelled.filter(drawn < share[F.col("quality")]).limit(2 * documents * len(counts)).toPandas()
+    share = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, min(1.0, per_label / n))))
+    most = 2 * per_label * len(counts)
+    chosen = known.filter(F.col("drawn") < share[F.col("quality")]).select("doc_id", "quality").distinct().limit(most)
+    sample = fitting.join(stored(chosen, "quality-sample"), "doc_id").select("text", "quality").limit(most).toPandas()
     sample = sample.sort_values(["quality", "text"])
     text, features = passage_features(pa.array(sample["text"], pa.string()))
     return PassageAttention().train(text, features, sample["quality"].to_numpy())

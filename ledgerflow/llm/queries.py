@@ -101,7 +101,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How good each document is, learned from three quarters of the labelled ones."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
-    model = quality.train_quality_model(documents.join(labels.filter(~held_out("doc_id", 4)), "doc_id"))
+    model = quality.train_quality_model(documents, labels.filter(~held_out("doc_id", 4)))
     return quality.score_quality(documents, model, "score").select(
         "doc_id",
         held_out("doc_id", 4).alias("held_out"),

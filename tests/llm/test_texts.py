@@ -145,7 +145,7 @@ def test_languages_of_held_out_texts(spark, documents):
 def test_quality_of_held_out_texts(spark, documents, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
     known = documents.select("doc_id", "text").join(labels, "doc_id")
-    model = quality.train_quality_model(known.filter(~queries.held_out("doc_id", 4)))
+    model = quality.train_quality_model(known, known.filter(~queries.held_out("doc_id", 4)))
     found = quality.score_quality(known.filter(queries.held_out("doc_id", 4)), model).collect()
     assert sum((r.quality_score >= 0.7) == bool(r.quality) for r in found) > 0.9 * len(found)
 
