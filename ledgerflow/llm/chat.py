@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.packing import load_tokenizer
+from ledgerflow.llm.packing import Tokenizer
 
 WINDOW_TOKENS, HISTORY_TOKENS = 2048, 512
 
@@ -53,7 +53,7 @@ class _Turn:
         self.role = role
         self.head, self.body = f"{TURN}{escape(role)}{TEXT}", escape(text)
         self.text = f"{self.head}{self.body}{END}"
-        self.tokens = len(tokenizer.encode_ordinary(self.text))
+        self.tokens = len(tokenizer.encode(self.text))
 
 
 class _Conversation:
@@ -138,7 +138,7 @@ def format_conversations(
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, current = load_tokenizer(folder), None
+        tokenizer, current = Tokenizer(folder), None
         for batch in batches:
             done: list[dict] = []
             for conv_id, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text"))):

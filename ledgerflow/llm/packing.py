@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -42,15 +44,37 @@ RANKED_TOGETHER = 100_000
 
 #: How this vocabulary cuts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
+#: White space of this length is left to the slower library: the other one's stack overflows on some longer runs.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 
 
-def load_tokenizer(folder: str):
-    """The byte-level vocabulary of 50k tokens, through the faster of its two libraries."""
-    import tiktoken
+class Tokenizer:
+    """The byte-level vocabulary of 50k tokens, through the faster of its two libraries wherever that one can."""
 
-    lines = Path(folder, "byte_bpe_50k.tiktoken").read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, folder: str):
+        import tiktoken
+
+        lines = Path(folder, "byte_bpe_50k.tiktoken").read_bytes().splitlines()
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self._folder = folder
+
+    @cached_property
+    def _steady(self):
+        import tokenizers
+
+        return tokenizers.Tokenizer.from_file(str(Path(self._folder, "byte_bpe_50k.json")))
+
+    def encode(self, text: str) -> list[int]:
+        """The token ids; a special token's name in the text is that token."""
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return self._steady.encode(text, add_special_tokens=False).ids
+        return self._fast.encode(text, allowed_special="all")
+
+    def decode(self, ids: list[int]) -> str:
+        return self._fast.decode(ids)
 
 
 def _widened(ids: pa.Array) -> pa.Array:
@@ -182,11 +206,11 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int) -> Dat
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_dir)
+        tokenizer = Tokenizer(tokenizer_dir)
         for block in blocks(batches, "text"):
             rows: list[tuple] = []
             for doc_id, text in zip(block["doc_id"].to_pylist(), block["text"].to_pylist()):
-                ids = np.array([*tokenizer.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u2")
+                ids = np.array([*tokenizer.encode(text or ""), END_OF_DOCUMENT], "<u2")
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes()))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -7,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -77,7 +79,7 @@ def test_plan_places_every_piece_once(seed):
 def test_packed_tokens_spell_the_documents(spark):
     texts = [None, "", "hello  world", "ab " * 3000, "hello  world", "<|endoftext|> é一"]
     packed = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    tokenizer, found = packing.load_tokenizer(__import__("os").environ["TOKENIZER_DIR"]), {}
+    tokenizer, found = packing.Tokenizer(__import__("os").environ["TOKENIZER_DIR"]), {}
     for row in packed.orderBy("doc_id", "piece").collect():
         assert row.start == len(found.get(row.doc_id, [])) and len(row.ids) == 4 * row.length <= 4 * 2048
         found.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
@@ -85,6 +87,16 @@ def test_packed_tokens_spell_the_documents(spark):
     assert {k: tokenizer.decode(v) for k, v in found.items()} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_tokens_equal_those_of_the_vocabulary_file():
+    """Made-up texts: special tokens by name, and white space of any length."""
+    folder = os.environ["TOKENIZER_DIR"]
+    exact = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    tokenizer = packing.Tokenizer(folder)
+    texts = ["", "x <|endoftext|> y", "<|endoftext|><|endoftext|>", "<|endoftext", "a" + " " * 1_000_000 + "b", "\n" * 100_001]
+    for text in texts:
+        assert tokenizer.encode(text) == exact.encode(text, add_special_tokens=False).ids
+
+
 @given(st.text(alphabet="a.@+-_1 ", max_size=30))
 def test_emails_equal_the_pattern(text):
     pattern = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
