@@ -7,6 +7,11 @@ weight as rate; a register keeps the first arrival. Two documents agree on a
 register with the probability Jaccard similarity of their weighted shingles. A
 process ends as soon as its next arrival is later than every register's.
 
+Links are judged by plain similarity, which is far higher than the weighted one
+where two documents repeat the same lines unequally often. A document with
+repeated shingles therefore has a second signature, in which each weighs 1. For
+documents without any, both signatures are the same.
+
 Documents that agree on all registers of a band are candidates. A bucket of a
 band doesn't form all its pairs: its members are first compared with one leader,
 the document that shares the most buckets. Where some are not in its class by
@@ -77,18 +82,27 @@ def prob_min_hash(
 def band_keys(
     documents: DataFrame, bands: int = BANDS, rows: int = BAND_REGISTERS, size: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """(doc_id, bucket) for each band of each document with words."""
+    """(doc_id, bucket) for each band of each document with words, by weighted and by plain shingles."""
+
+    def buckets(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, docs: int) -> np.ndarray:
+        signature = prob_min_hash(doc, shingle, weight, docs, bands * rows)
+        bucket = np.repeat(np.arange(bands, dtype=np.uint64)[None, :], docs, axis=0)
+        for k in range(rows):
+            bucket = mix(bucket + signature[:, k::rows])
+        return bucket
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             doc, shingle, count = shingle_counts(block["text"], size)
             present, at = np.unique(doc, return_inverse=True)
-            signature = prob_min_hash(at, shingle, 1 + np.log(count), len(present), bands * rows)
-            bucket = np.repeat(np.arange(bands, dtype=np.uint64)[None, :], len(present), axis=0)
-            for k in range(rows):
-                bucket = mix(bucket + signature[:, k::rows])
-            ids = block["doc_id"].take(pa.array(np.repeat(present, bands)))
-            yield pa.record_batch([ids, pa.array(bucket.ravel().view(np.int64))], ["doc_id", "bucket"])
+            weighted = buckets(at, shingle, 1 + np.log(count), len(present))
+            repeats = np.bincount(at, count > 1, len(present)) > 0
+            mine = repeats[at]
+            plain = buckets((np.cumsum(repeats) - 1)[at[mine]], shingle[mine], np.ones(mine.sum()), repeats.sum())
+            other = plain != weighted[repeats]
+            row = np.concatenate([np.repeat(present, bands), np.repeat(present[repeats], bands)[other.ravel()]])
+            bucket = np.concatenate([weighted.ravel(), plain[other]]).view(np.int64)
+            yield pa.record_batch([block["doc_id"].take(pa.array(row)), pa.array(bucket)], ["doc_id", "bucket"])
 
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, bucket long")
 

@@ -86,5 +86,15 @@ def test_near_classes_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in drop_near_copies(rows).collect()) == sorted(set(label))
 
 
+def test_near_copies_that_repeat_a_block_unequally_often(spark):
+    """Made-up pairs: one text repeats half of the other's shingles a thousand times."""
+    rows = []
+    for pair in range(20):
+        block, rest = ([f"{name}{pair}x{i}" for i in range(60)] for name in "ab")
+        rows += [(2 * pair, " ".join(block + rest)), (2 * pair + 1, " ".join(block * 1000 + rest))]
+    found = near_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(40)}
+
+
 def test_near_classes_of_nothing(spark):
     assert near_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
