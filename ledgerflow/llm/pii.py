@@ -42,6 +42,19 @@ def mod97(span: str) -> bool:
     return 15 <= len(span) <= 34 and int("".join(str(int(c, 36)) for c in span[4:] + span[:4])) % 97 == 1
 
 
+#: Characters of an international account number, by country.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
 class Kind(NamedTuple):
     name: str
     pattern: re.Pattern
@@ -113,19 +126,40 @@ def find_emails(text: str) -> Iterator[tuple[int, int]]:
         at = following
 
 
+def find_accounts(text: str, kind: Kind) -> Iterator[tuple[int, int]]:
+    """International account numbers, also where the pattern takes the words after one for its last groups.
+
+    Of the places where a number could end, the one that its country's length
+    gives comes first, then the later ones.
+    """
+    match = kind.pattern.search(text)
+    while match:
+        start, span = match.start(), match[0]
+        ends = [i for i, c in enumerate(span) if c == " "] + [len(span)]
+        length = ACCOUNT_LENGTHS.get(span[:2])
+        ends.sort(key=lambda end: (end - span.count(" ", 0, end) != length, -end))
+        end = next((end for end in ends if kind.valid(span[:end])), 0)
+        if end:
+            yield start, start + end
+        match = kind.pattern.search(text, start + max(end, 1))
+
+
 def find_personal_data(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of each span, by kind and then start."""
     found = [("email", start, end, 0.9) for start, end in find_emails(text)] if "@" in text else []
     if not _HAS_DIGIT.search(text):
         return found
     for kind in KINDS:
-        for match in kind.pattern.finditer(text):
-            if kind.valid(match[0]):
-                score, start = kind.score, match.start()
-                if kind.context.intersection(_WORD.findall(text[max(0, start - CONTEXT) : start].lower())):
-                    score += CONTEXT_SCORE
-                if score >= min_score:
-                    found.append((kind.name, start, match.end(), round(score, 2)))
+        if kind.name == "iban":
+            spans = find_accounts(text, kind)
+        else:
+            spans = (match.span() for match in kind.pattern.finditer(text) if kind.valid(match[0]))
+        for start, end in spans:
+            score = kind.score
+            if kind.context.intersection(_WORD.findall(text[max(0, start - CONTEXT) : start].lower())):
+                score += CONTEXT_SCORE
+            if score >= min_score:
+                found.append((kind.name, start, end, round(score, 2)))
     return found
 
 

@@ -117,6 +117,16 @@ def test_personal_data_needs_checksums_or_context():
     assert pii.find_personal_data("1" * 200_000 + "a" * 200_000) == []
 
 
+@pytest.mark.parametrize("after", ["", " BIC CAIXESBB", " EUR 500", " IBAN AT61 1904 3002 3457 3201 EUR", " BANK CODE 1234", "."])
+@pytest.mark.parametrize("before", ["", "NR12 KONTO "])
+def test_account_numbers_end_before_the_next_word(before, after):
+    """The account numbers are the published examples of their countries; the words around them are made up."""
+    first, second = "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201"
+    text = before + first + after
+    found = [text[a:b] for kind, a, b, _ in pii.find_personal_data(text) if kind == "iban"]
+    assert found == [first] + [second] * (second in after)
+
+
 @given(st.text(alphabet="<[\\/s>INST]|end", max_size=30))
 def test_escaped_texts_come_back(text):
     assert chat.unescape(chat.escape(text)) == text
