@@ -1,86 +1,74 @@
 """Language-model scores by context-tree weighting over bytes.
 
 A byte is eight binary decisions, each made in the context of the bytes before
-it. Every context, from none to the last DEPTH bytes, has a
-Krichevsky-Trofimov estimate for each decision, and the tree mixes them: a
-context's weight is how well it alone explains what followed it in the corpus,
-against how well its longer contexts do.
-
-Spark counts the byte that follows each context over the whole corpus. The tree
-has a node of its own for every context that makes up at least one in SHARE of
-the corpus, so each depth has at most SHARE of them, whatever the corpus's size;
-the rarer continuations of a context share one node. This bounds what is
-broadcast, while every count covers all texts.
+it. Every context, from none to the last DEPTH bytes, has an estimate for each
+decision, and the tree mixes them: a context's weight is how well it alone
+explains what followed it in the corpus, against how well its longer contexts
+do. Where the corpus never made a decision after a longer context, the longest
+context after which it did has the last word.
+
+The tree has every context that occurs, so it grows with the corpus and is never
+in one place. Texts are taken in blocks. Each block says which bytes follow which
+contexts in it and how often in texts to learn from, once for each distinct
+context and byte. These are dealt to parts by the last bytes of the context: all longer
+contexts of a context of TOP + 1 bytes are in one part. A part weighs its
+contexts; their sums make the top of the tree, whose size only the number of
+contexts of TOP bytes bounds. With the top, each part answers its blocks.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.words import blocks
+from ledgerflow.llm.words import blocks, mix
 
-DEPTH = 5
-SHARE = 2**15
+DEPTH, TOP = 5, 2
+#: Bytes of text whose distinct contexts one task weighs.
+PART_BYTES = 2**23
 #: Never a byte of UTF-8: stands before a text and ends it.
 EDGE = 255
 
 
-def _streams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(bytes, places, text): the texts with ``depth`` edges between them, and the places to predict."""
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(gram, text) for each byte and end: a number of the DEPTH bytes before it, the latest first, and itself."""
     texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     size = np.diff(offsets)
-    text = np.repeat(np.arange(len(texts)), size + 1)
-    data = np.full(len(text) + depth * len(texts), EDGE, np.uint8)
-    ends = np.cumsum(size + 1) - 1
-    inner = np.ones(len(text), bool)
-    inner[ends] = False
-    places = np.arange(len(text)) + depth * (text + 1)
-    data[places[inner]] = raw
-    return data, places, text
-
-
-def count_contexts(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(context, byte, n): how often each byte follows each context of up to ``depth`` bytes.
-
-    A context is a number: a leading 1, then its bytes, the latest first.
+    # All texts in a row, each after DEPTH edges and before one more.
+    end = np.cumsum(size + DEPTH + 1) - 1
+    data = np.full(size.sum() + (DEPTH + 1) * len(texts), EDGE, np.uint8)
+    asked = np.ones(len(data), bool)
+    asked[((end - size - DEPTH)[:, None] + np.arange(DEPTH)).ravel()] = False
+    inner = asked.copy()
+    inner[end] = False
+    data[inner] = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    gram = np.zeros(len(data), np.int64)
+    for k in range(1, DEPTH + 1):
+        gram <<= 8
+        gram[k:] |= data[:-k]
+    gram <<= 8
+    gram |= data
+    return gram[asked], np.repeat(np.arange(len(texts), dtype=np.int32), size + 1)
+
+
+def _part_of(gram: np.ndarray, parts: int) -> np.ndarray:
+    return (mix((gram >> 8 * (DEPTH - TOP)).astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+def _decision(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k``-th decision of each gram, and whether it is a one.
+
+    A decision is a number: a leading 1, the bits decided before, and the context.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for block in blocks(batches, "text"):
-            data, places, _ = _streams(block["text"], depth)
-            key = np.full(len(places), 1, np.int64)
-            for k in range(1, depth + 1):
-                key = key << 8 | data[places - k]
-            new, n = np.unique(key << 8 | data[places], return_counts=True)
-            keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
-            counts = np.bincount(at, weights=np.concatenate([counts, n]), minlength=len(keys)).astype(np.int64)
-            if len(keys) > 2**22:
-                yield from _shorter(keys, counts, depth)
-                keys, counts = keys[:0], counts[:0]
-        yield from _shorter(keys, counts, depth)
-
-    found = texts.select("text").mapInArrow(count, "context long, byte int, n long")
-    return found.groupBy("context", "byte").agg(F.sum("n").alias("n"))
-
-
-def _shorter(keys: np.ndarray, counts: np.ndarray, depth: int) -> Iterator[pa.RecordBatch]:
-    """The counts for contexts of every length, from those of the longest."""
-    for _ in range(depth + 1):
-        for i in range(0, len(keys), 2**17):
-            part = keys[i : i + 2**17]
-            arrays = [part >> 8, (part & 255).astype(np.int32), counts[i : i + 2**17]]
-            yield pa.record_batch([pa.array(a) for a in arrays], ["context", "byte", "n"])
-        keys, at = np.unique(keys >> 16 << 8 | keys & 255, return_inverse=True)
-        counts = np.bincount(at, weights=counts, minlength=len(keys)).astype(np.int64)
+    return (1 << k | (gram & 255) >> (8 - k)) << 8 * DEPTH | gram >> 8, gram >> (7 - k) & 1
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -90,117 +78,189 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-class ContextTree:
-    """Mixed probabilities for each byte after each context.
+class Contexts:
+    """Decisions after contexts of ``shortest`` to ``longest`` bytes; each list has one entry for each length.
 
-    ``step[node, byte]`` is the node of the context with one earlier byte more;
-    nodes without longer contexts lead to themselves. ``log10[node, byte]`` is the
-    probability of the next byte.
+    ``below`` has the weights of what follows the longest ones, if the tree goes on there.
     """
 
-    def __init__(self, contexts: np.ndarray, counts: np.ndarray, depth: int = DEPTH):
-        """``contexts``: sorted numbers as in ``count_contexts``, each with its shorter ones; ``counts[i, byte]``."""
-        n = len(contexts)
-        self.depth = depth
-        parent = np.searchsorted(contexts, contexts >> 8)
-        level = np.array([(int(c).bit_length() - 1) // 8 for c in contexts])
-        inner = np.zeros(n, bool)
-        inner[parent[level > 0]] = True
-        # Each inner node has one more child, for what no child of its own covers.
-        rest_of = np.flatnonzero(inner)
-        rest = counts.copy()
-        np.subtract.at(rest, parent[level > 0], counts[level > 0])
-        counts = np.concatenate([counts, rest[rest_of]])
-        del rest
-        parent = np.concatenate([parent, rest_of])
-        level = np.concatenate([level, level[rest_of] + 1])
-        total = len(parent)
-
-        # Binary decisions: entry 1 is the first, 2k and 2k+1 follow decision k.
-        heap = np.zeros((total, 512), np.float32)
-        heap[:, 256:] = counts
-        del counts
-        for k in range(255, 0, -1):
-            heap[:, k] = heap[:, 2 * k] + heap[:, 2 * k + 1]
-        levels = [np.flatnonzero(level == d) for d in range(level.max() + 1)]
-        has_children = np.zeros(total, bool)
-        has_children[rest_of] = True
-        sure = np.empty((total, 256))
-        for k in range(1, 256, 15):  # decisions don't depend on each other; few at a time need little memory
-            zeros, ones = (heap[:, 2 * k + bit : 2 * k + 30 : 2].astype(np.float64) for bit in (0, 1))
-            sure[:, k : k + 15] = self._mixed(zeros, ones, levels, parent, has_children)
-
-        log = np.zeros((total, 512), np.float32)
-        for k in range(1, 256):
-            log[:, 2 * k] = log[:, k] + np.log10(1 - sure[:, k])
-            log[:, 2 * k + 1] = log[:, k] + np.log10(sure[:, k])
-        self.log10 = np.ascontiguousarray(log[:, 256:])
-        self.step = np.repeat(np.arange(total, dtype=np.int32)[:, None], 256, axis=1)
-        self.step[rest_of] = np.arange(n, total, dtype=np.int32)[:, None]
-        own = np.flatnonzero(level[:n] > 0)
-        self.step[parent[own], contexts[own] & 255] = own
-        self.root = int(np.flatnonzero(level == 0)[0])
-
-    @staticmethod
-    def _mixed(zeros, ones, levels, parent, has_children) -> np.ndarray:
-        """The probability of a one at each node, mixed over its context and all shorter ones."""
-        alone = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-        one = (ones + 0.5) / (zeros + ones + 1)
-        weighted, below = alone.copy(), np.zeros_like(alone)
-        for here in reversed(levels):
-            mixed = here[has_children[here]]
-            weighted[mixed] = np.logaddexp(alone[mixed], below[mixed]) - np.log(2)
-            if here is not levels[0]:
-                np.add.at(below, parent[here], weighted[here])
-        # Going down, each context claims its share of what the shorter ones left.
-        sure, left = np.zeros_like(alone), np.ones_like(alone)
-        for here in levels:
-            if here is not levels[0]:
-                sure[here], left[here] = sure[parent[here]], left[parent[here]]
-            share = np.where(has_children[here, None], np.exp(alone[here] - weighted[here] - np.log(2)), 1.0)
-            sure[here] += left[here] * share * one[here]
-            left[here] *= 1 - share
-        return sure + left * one  # nodes with children are never asked, but need a valid entry
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """log10 of the probability of each text and its end."""
-        data, places, text = _streams(texts, self.depth)
-        found = np.zeros(len(texts))
-        for i in range(0, len(places), 2**18):
-            place = places[i : i + 2**18]
-            node = np.full(len(place), self.root, np.int32)
-            for k in range(1, self.depth + 1):
-                node = self.step[node, data[place - k]]
-            found += np.bincount(text[i : i + 2**18], self.log10[node, data[place]], len(texts))
-        return found
-
-
-def train_context_tree(texts: DataFrame, depth: int = DEPTH, share: int = SHARE) -> ContextTree:
-    """The tree for the column text; without any text, every byte is equally likely."""
-    counts = stored(count_contexts(texts, depth), "context-counts")
-    total = counts.filter("context = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = counts.groupBy("context").agg(F.sum("n").alias("seen")).filter(F.col("seen") * share >= total)
-    rows = counts.join(frequent.select("context"), "context").toPandas()
-    contexts, at = np.unique(np.append(rows["context"].to_numpy(np.int64), 1), return_inverse=True)
-    table = np.zeros((len(contexts), 256))
-    table[at[:-1], rows["byte"]] = rows["n"]
-    return ContextTree(contexts, table, depth)
-
-
-def score_texts(documents: DataFrame, tree: ContextTree, into: str = "log10_probability") -> DataFrame:
-    """``documents`` with a column ``into``: log10 of the probability of the column text.
-
-    A null text counts as empty: only its end is scored. The code length per byte
-    is ``-into * log2(10) / octet_length(text)``. A column of the documents that is
-    already called ``into`` is replaced.
+    def __init__(self, keys, zeros, ones, longest: int, shortest: int, below: np.ndarray | None = None):
+        """``keys``: sorted decisions after the longest contexts, repeated or not."""
+        self.shortest, self.keys, self.zeros, self.ones, self.first, self.parent = shortest, [], [], [], [], []
+        for _ in range(longest - shortest + 1):
+            new = np.ones(len(keys), bool)
+            new[1:] = keys[1:] != keys[:-1]
+            first = np.flatnonzero(new)
+            if len(first):
+                zeros, ones = np.add.reduceat(zeros, first), np.add.reduceat(ones, first)
+            for to, x in zip(
+                (self.keys, self.zeros, self.ones, self.first, self.parent),
+                (keys[first], zeros, ones, first, np.cumsum(new) - 1),
+            ):
+                to.insert(0, x)
+            keys = keys[first] >> 8
+        self.one, self.alone, self.share = [], [], []
+        for i, (zeros, ones) in enumerate(zip(self.zeros, self.ones)):
+            # Rare contexts start from what their shorter one says.
+            start = self.one[i - 1][self.parent[i - 1]] if i > 1 else np.full(len(ones), 0.5)
+            self.one.append((ones + start) / (zeros + ones + 1))
+            alone = _log_gamma(ones + start) + _log_gamma(zeros + 1 - start) - _log_gamma(zeros + ones + 1)
+            self.alone.append(alone - np.log(np.pi / np.sin(np.pi * start)))
+        for i in reversed(range(len(self.keys))):
+            if below is None:
+                weighted, share = self.alone[i], np.ones(len(self.alone[i]))
+            else:
+                weighted = np.logaddexp(self.alone[i], below) - np.log(2)
+                share = np.exp(self.alone[i] - weighted - np.log(2))
+            self.share.insert(0, share)
+            if i:
+                below = np.add.reduceat(weighted, self.first[i - 1]) if len(weighted) else weighted
+            if i == 1:
+                self.below = below  # of the shortest contexts
+
+    def mix(self, sure: np.ndarray, left: np.ndarray, skip: int = 0) -> None:
+        """Going down, each context claims its share of what the shorter ones left.
+
+        ``sure`` and ``left`` are those before the first length that isn't skipped.
+        """
+        self.skip, self.final = skip, []
+        for i in range(skip, len(self.keys)):
+            if i > skip:
+                sure, left = sure[self.parent[i - 1]], left[self.parent[i - 1]]
+            sure = sure + left * self.share[i] * self.one[i]
+            left = left * (1 - self.share[i])
+            self.final.append(sure + left * self.one[i])
+        self.sure, self.left = sure, left
+
+    def look_up(self, keys: np.ndarray, found: np.ndarray) -> None:
+        """Put the probability of a one into ``found`` (NaN so far) for decisions after DEPTH bytes."""
+        for i in reversed(range(self.skip, len(self.keys))):
+            open_ = np.flatnonzero(np.isnan(found))
+            if len(open_) and len(self.keys[i]):
+                asked = keys[open_] >> 8 * (DEPTH - self.shortest - i)
+                at = np.minimum(np.searchsorted(self.keys[i], asked), len(self.keys[i]) - 1)
+                found[open_] = np.where(self.keys[i][at] == asked, self.final[i - self.skip][at], np.nan)
+
+
+def _part(grams: np.ndarray, seen: np.ndarray, k: int) -> Contexts:
+    """The contexts of one part for the ``k``-th decisions."""
+    keys, one = _decision(grams, k)
+    order = np.argsort(keys, kind="stable")
+    one, seen = one[order], seen[order].astype(float)
+    return Contexts(keys[order], seen * (1 - one), seen * one, DEPTH, TOP)
+
+
+def top_rows(grams: np.ndarray, seen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(decision, zeros, ones, below) after contexts of TOP bytes, from distinct grams of one part."""
+    for k in range(8):
+        part = _part(grams, seen, k)
+        yield part.keys[0], part.zeros[0], part.ones[0], part.below
+
+
+def top_of(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> Contexts:
+    """The top of the tree from the sums of all parts."""
+    order = np.argsort(keys)
+    top = Contexts(keys[order], zeros[order], ones[order], TOP, 0, below[order])
+    top.mix(np.zeros(len(top.keys[0])), np.ones(len(top.keys[0])))
+    return top
+
+
+def log10_probabilities(asked: np.ndarray, grams: np.ndarray, seen: np.ndarray, top: Contexts) -> np.ndarray:
+    """log10 of the probability of each of the ``asked`` grams' last bytes; ``grams`` are the distinct ones of its part."""
+    total = np.zeros(len(asked))
+    for k in range(8):
+        part = _part(grams, seen, k)
+        above = np.searchsorted(top.keys[TOP], part.keys[1] >> 8)
+        part.mix(top.sure[above], top.left[above], skip=1)
+        keys, one = _decision(asked, k)
+        sure = np.full(len(asked), np.nan)
+        part.look_up(keys, sure)
+        top.look_up(keys, sure)
+        sure[np.isnan(sure)] = 0.5
+        total += np.log10(np.where(one, sure, 1 - sure))
+    return total
+
+
+def score_texts(documents: DataFrame, into: str = "log10_probability") -> DataFrame:
+    """``documents`` with a column ``into``: log10 of the probability of the column text and its end.
+
+    The texts of the rows whose column learn is true are learned from; without
+    any, every byte is equally likely. A null text counts as empty: only its end is
+    scored. The code length per byte is ``-into * log2(10) / octet_length(text)``.
+    A column of the documents that is already called ``into`` is replaced.
     """
     documents = documents.drop(into)
     columns = documents.columns
-    shared = documents.sparkSession.sparkContext.broadcast(tree)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = max(8, -(-size // PART_BYTES))
+    none = {"__block": "string", "__part": "int", "__grams": "array<long>", "__seen": "array<int>"}
+    empty = documents.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in none.items())).schema
+    schema = StructType([StructField(f.name, f.dataType) for f in empty])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts (part -1), and what their block asks each part: grams as differences, and how often to learn them."""
+        names = [*columns, *none]
         for block in blocks(batches, "text"):
-            arrays = [*(block[c] for c in columns), pa.array(shared.value.scores(block["text"]))]
-            yield pa.RecordBatch.from_arrays(arrays, [*columns, into])
-
-    return documents.mapInArrow(score, documents.withColumn(into, F.lit(None).cast("double")).schema)
+            name, n = uuid.uuid4().hex, block.num_rows
+            lists = pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.int32()))
+            marks = pa.array([name] * n, pa.string()), pa.array([-1] * n, pa.int32())
+            yield pa.RecordBatch.from_arrays([*(block[c] for c in columns), *marks, *lists], names)
+            gram, text = _grams(block["text"])
+            learn = block["learn"].fill_null(False).to_numpy(zero_copy_only=False)
+            learned, times = np.unique(gram[learn[text]], return_counts=True)
+            distinct = np.unique(gram)
+            del gram, text
+            seen = np.zeros(len(distinct), np.int32)
+            seen[np.searchsorted(distinct, learned)] = times
+            part = _part_of(distinct, parts)
+            order = np.argsort(part, kind="stable")
+            present, first = np.unique(part[order], return_index=True)
+            grams = distinct[order]
+            grams[1:] -= distinct[order][:-1]
+            grams[first] = distinct[order][first]
+            ends = pa.array(np.append(first, len(grams)).astype(np.int32))
+            rows = len(present)
+            asked = [pa.array([name] * rows, pa.string()), pa.array(present.astype(np.int32))]
+            asked += [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (grams, seen[order])]
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(rows, block[c].type) for c in columns), *asked], names)
+
+    def gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(ends, asked, at, grams, seen): the blocks' grams, their places among the learned ones, and those."""
+        lists = table["__grams"].combine_chunks()
+        ends = np.concatenate(([0], np.cumsum(np.diff(lists.offsets.to_numpy()))))
+        asked = np.cumsum(lists.flatten().to_numpy())
+        before = np.concatenate(([0], asked[ends[1:-1] - 1]))
+        asked -= np.repeat(before, np.diff(ends))
+        distinct, at = np.unique(asked, return_inverse=True)
+        seen = np.bincount(at, table["__seen"].combine_chunks().flatten().to_numpy(), len(distinct))
+        return ends, distinct, at, distinct[seen > 0], seen[seen > 0]
+
+    def weigh(table: pa.Table) -> pa.Table:
+        *_, grams, seen = gathered(table)
+        rows = [np.concatenate(x) for x in zip(*top_rows(grams, seen))]
+        return pa.table(dict(zip(("decision", "zeros", "ones", "below"), rows)))
+
+    def answer(table: pa.Table) -> pa.Table:
+        ends, distinct, at, grams, seen = gathered(table)
+        found = log10_probabilities(distinct, grams, seen, shared.value).astype(np.float32)
+        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found[at]))
+        return pa.table({"__block": table["__block"], "__part": table["__part"], "__log10": lists})
+
+    def look_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        gram, text = _grams(texts["text"].combine_chunks())
+        distinct, at = np.unique(gram, return_inverse=True)
+        found = np.empty(len(distinct))
+        order = np.argsort(_part_of(distinct, parts), kind="stable")
+        found[order] = answers.sort_by("__part")["__log10"].combine_chunks().flatten().to_numpy()
+        return texts.select(columns).append_column(into, pa.array(np.bincount(text, found[at], texts.num_rows)))
+
+    asked = stored(documents.mapInArrow(split, schema), "context-blocks")
+    questions = asked.filter("__part >= 0").select(*none)
+    weighed = questions.groupBy("__part").applyInArrow(weigh, "decision long, zeros double, ones double, below double")
+    sums = weighed.groupBy("decision").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas()
+    top = top_of(*(sums[c].to_numpy() for c in ("decision", "zeros", "ones", "below")))
+    shared = documents.sparkSession.sparkContext.broadcast(top)
+    answers = questions.groupBy("__part").applyInArrow(answer, "__block string, __part int, __log10 array<float>")
+    texts = asked.filter("__part = -1").select(*columns, "__block").groupBy("__block")
+    scored = texts.cogroup(answers.groupBy("__block"))
+    return stored(scored.applyInArrow(look_up, documents.withColumn(into, F.lit(None).cast("double")).schema), "context-scores")

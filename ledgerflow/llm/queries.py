@@ -113,9 +113,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of each document by a byte context tree and by word frequencies."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    learned = ~held_out("doc_id", 7)
-    tree = context_tree.train_context_tree(documents.filter(learned))
-    scored = context_tree.score_texts(documents, tree, "carried").withColumn("learn", learned)
+    scored = context_tree.score_texts(documents.withColumn("learn", ~held_out("doc_id", 7)), "carried")
     return unigram.word_frequency_scores(scored).select(
         "doc_id",
         held_out("doc_id", 7).alias("held_out"),

@@ -13,8 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import chat, decontamination, language, packing, pii, quality, queries, unigram
-from ledgerflow.llm.context_tree import score_texts, train_context_tree
+from ledgerflow.llm import chat, context_tree, decontamination, language, packing, pii, quality, queries, unigram
 from ledgerflow.llm.words import Words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -172,15 +171,39 @@ def test_quality_of_held_out_texts(spark, documents, data_dir):
     assert sum((r.quality_score >= 0.7) == bool(r.quality) for r in found) > 0.9 * len(found)
 
 
+def tree_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, context_tree.Contexts]:
+    """The tree of all ``texts`` as one part."""
+    grams, seen = np.unique(context_tree._grams(pa.array(texts, pa.string()))[0], return_counts=True)
+    return grams, seen, context_tree.top_of(*map(np.concatenate, zip(*context_tree.top_rows(grams, seen))))
+
+
 def test_context_tree_is_a_distribution_and_learns(spark):
     """Made-up training text: a repeated sentence."""
-    train = spark.createDataFrame([("the cat sat on the mat",)] * 50 + [(None,), ("",)], "text string")
-    tree = train_context_tree(train)
-    np.testing.assert_allclose((10.0 ** tree.log10.astype(float)).sum(axis=1), 1, rtol=1e-3)
-    texts = spark.createDataFrame([(1, "the cat sat"), (2, "tac eht tas"), (3, None)], "doc_id long, text string")
-    found = {r.doc_id: r.log10_probability for r in score_texts(texts, tree).collect()}
+    train = ["the cat sat on the mat"] * 50 + [None, ""]
+    for tree in (tree_of(train), tree_of([])):
+        after = np.append(np.unique(context_tree._grams(pa.array([*train, "unseen cat"]))[0] >> 8), 0)
+        every = (after[:, None] << 8 | np.arange(256)).ravel()
+        log10 = context_tree.log10_probabilities(every, *tree).reshape(-1, 256)
+        np.testing.assert_allclose((10.0**log10).sum(axis=1), 1, rtol=1e-3)
+    np.testing.assert_allclose(log10, -np.log10(256))  # nothing learned
+    rows = [(None, t, True) for t in train] + [(1, "the cat sat", False), (2, "tac eht tas", False), (3, None, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    scored = context_tree.score_texts(texts)
+    assert scored.columns == ["doc_id", "text", "learn", "log10_probability"] and scored.count() == len(rows)
+    found = {r.doc_id: r.log10_probability for r in scored.collect()}
     assert found[1] > found[2] + 5 and found[3] < 0
-    assert train_context_tree(train.limit(0)).log10.shape[1] == 256
+    alone = context_tree.score_texts(texts.filter("doc_id = 1")).first()
+    assert abs(alone.log10_probability + 12 * np.log10(256)) < 1e-4
+    assert context_tree.score_texts(texts.limit(0)).count() == 0
+
+
+def test_context_tree_learns_rare_contexts_of_a_large_corpus():
+    """Made-up texts: a word that is one in 100,000 still teaches what follows it."""
+    draw = random.Random(3)
+    common = [" ".join(draw.choices(["alpha", "beta", "gamma"], k=50_000)) for _ in range(4)]
+    tree = tree_of([*common, *["xyzzy!"] * 8])
+    grams = context_tree._grams(pa.array(["xyzzy!"]))[0]
+    assert 10 ** context_tree.log10_probabilities(grams, *tree)[-2] > 0.5  # "!" after "xyzzy"
 
 
 def test_word_frequencies(spark):
