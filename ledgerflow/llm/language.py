@@ -116,22 +116,31 @@ def windows_of(texts: pa.Array, length: int = WINDOW_BYTES) -> tuple[np.ndarray,
     return text, used, windows.astype(np.uint8)
 
 
+def drawn(text_hash: Column) -> Column:
+    """A number from 0 to 1 for each 64-bit hash of a text."""
+    return text_hash / 2.0**64 + 0.5
+
+
 def train_language_network(
     labelled: DataFrame, texts: int = SAMPLE_TEXTS, windows: int = SAMPLE_WINDOWS, length: int = WINDOW_BYTES
 ) -> ByteNetwork:
-    """A network fitted to windows from at most about ``texts`` texts of each language in ``labelled`` (text, lang)."""
-    labelled = labelled.filter("lang is not null and length(text) > 0").select("text", "lang")
-    counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    """A network fitted to windows from about ``texts`` texts of each language in ``labelled`` (text, lang).
+
+    Copies of a text count as one, so a language's sample is bounded however often its texts are repeated.
+    """
+    labelled = labelled.filter("lang is not null and length(text) > 0")
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash"))
+    counts = {row.lang: row["count"] for row in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         raise ValueError("language identification needs labelled texts to learn from")
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))))
     place = F.pmod(F.xxhash64("text", "k"), F.greatest(F.lit(1), F.length("text") - length // 2)).cast("int")
     sample = (
-        labelled.filter(drawn < share[F.col("lang")])
-        .select("lang", "text", F.explode(F.array(*(F.lit(k) for k in range(windows)))).alias("k"))
-        .select("lang", F.substring("text", place + 1, F.lit(length)).alias("text"))
-        .limit(2 * texts * windows * len(counts))
+        labelled.filter(drawn(F.col("hash")) <= share[F.col("lang")])
+        .select("lang", "hash", "text", F.explode(F.array(*(F.lit(k) for k in range(windows)))).alias("k"))
+        .select("lang", "hash", "k", F.substring("text", place + 1, F.lit(length)).alias("text"))
+        .groupBy("lang", "hash", "k")
+        .agg(F.min("text").alias("text"))
         .toPandas()
         .sort_values(["lang", "text"])
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.language import windows_of
+from ledgerflow.llm.language import drawn, windows_of
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import IS_SOLID, Words, blocks
 
@@ -131,19 +131,20 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, per_label: int
     """A model fitted to about ``per_label`` texts of each label.
 
     ``documents`` has doc_id and text, ``labels`` doc_id and quality. The sample is
-    chosen by ids, so that only its own texts leave their place.
+    chosen by ids, so that only its own texts leave their place. Copies of a text
+    count as one.
     """
-    fitting = documents.filter(F.octet_length("text").between(1, SAMPLE_BYTES)).select("doc_id", "text")
-    drawn = (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6).alias("drawn")
-    known = fitting.select("doc_id", drawn).join(labels.filter("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-    known = stored(known, "quality-labelled")
+    fitting = documents.filter(F.octet_length("text").between(1, SAMPLE_BYTES))
+    fitting = fitting.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    graded = labels.filter("quality in (0, 1)").select("doc_id", "quality")
+    known = fitting.select("doc_id", "hash").join(graded, "doc_id").groupBy("quality", "hash")
+    known = stored(known.agg(F.min("doc_id").alias("doc_id")), "quality-labelled")
     counts = {row.quality: row["count"] for row in known.groupBy("quality").count().collect()}
     if not counts:
         raise ValueError("the quality model needs labelled texts to learn from")
     share = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, min(1.0, per_label / n))))
-    most = 2 * per_label * len(counts)
-    chosen = known.filter(F.col("drawn") < share[F.col("quality")]).select("doc_id", "quality").distinct().limit(most)
-    sample = fitting.join(stored(chosen, "quality-sample"), "doc_id").select("text", "quality").limit(most).toPandas()
+    chosen = stored(known.filter(drawn(F.col("hash")) <= share[F.col("quality")]), "quality-sample")
+    sample = fitting.join(chosen, ["doc_id", "hash"]).dropDuplicates(["quality", "hash"]).select("text", "quality").toPandas()
     sample = sample.sort_values(["quality", "text"])
     text, features = passage_features(pa.array(sample["text"], pa.string()))
     return PassageAttention().train(text, features, sample["quality"].to_numpy())

@@ -171,6 +171,21 @@ def test_quality_of_held_out_texts(spark, documents, data_dir):
     assert sum((r.quality_score >= 0.7) == bool(r.quality) for r in found) > 0.9 * len(found)
 
 
+def test_samples_hold_each_label_however_often_a_text_is_repeated(spark, monkeypatch):
+    """Made-up texts: two labels with twelve texts each, one of them copied 3,000 times."""
+    texts = [(label, f"{'ab'[label]} text {i}") for label in (0, 1) for i in range(12)]
+    texts += [(0, "a text 0")] * 3000
+    rows = [(i, text, "ab"[label], label) for i, (label, text) in enumerate(texts)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    seen = []
+    monkeypatch.setattr(language.ByteNetwork, "train", lambda self, windows, target: seen.append(windows))
+    monkeypatch.setattr(quality.PassageAttention, "train", lambda self, text, features, target: seen.append(target))
+    language.train_language_network(rows, texts=12, windows=1)
+    assert len(np.unique(seen[0], axis=0)) == len(seen[0]) == 24
+    quality.train_quality_model(rows.select("doc_id", "text"), rows.select("doc_id", "quality"), per_label=12)
+    assert sorted(seen[1]) == [0] * 12 + [1] * 12
+
+
 def tree_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, context_tree.Contexts]:
     """The tree of all ``texts`` as one part."""
     grams, seen = np.unique(context_tree._grams(pa.array(texts, pa.string()))[0], return_counts=True)
