@@ -127,12 +127,13 @@ def train_language_network(
     """A network fitted to windows from about ``texts`` texts of each language in ``labelled`` (text, lang).
 
     Copies of a text count as one, so a language's sample is bounded however often its texts are repeated.
+    Where no text has a language, the network knows only ``und``.
     """
     labelled = labelled.filter("lang is not null and length(text) > 0")
     labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash"))
     counts = {row.lang: row["count"] for row in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("language identification needs labelled texts to learn from")
+        return ByteNetwork([UNDETERMINED])
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))))
     place = F.pmod(F.xxhash64("text", "k"), F.greatest(F.lit(1), F.length("text") - length // 2)).cast("int")
     sample = (
@@ -157,8 +158,9 @@ def train_language_network(
 def identify_languages(documents: DataFrame, network: ByteNetwork, into: str = "language") -> DataFrame:
     """``documents`` with a column ``into``: struct of the language (label) and its probability (score).
 
-    Null texts and texts without a letter are ``und`` with score 0. A column of
-    the documents that is already called ``into`` is replaced.
+    Null texts and texts without a letter are ``und`` with score 0, and so is every
+    text if the network was taught no language. A column of the documents that is
+    already called ``into`` is replaced.
     """
     documents = documents.drop(into)
     columns = documents.columns
@@ -167,12 +169,13 @@ def identify_languages(documents: DataFrame, network: ByteNetwork, into: str = "
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = np.array(model.value.labels, dtype=object)
+        taught = model.value.labels != [UNDETERMINED]
         for block in blocks(batches, "text"):
             text, used, windows = windows_of(block["text"])
             total = np.zeros((block.num_rows, len(labels)))
             np.add.at(total, text, model.value.probabilities(windows) * used[:, None])
             total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
-            known = block[lettered].fill_null(False).to_numpy(zero_copy_only=False)
+            known = block[lettered].fill_null(False).to_numpy(zero_copy_only=False) & taught
             label = np.where(known, labels[total.argmax(axis=1)], UNDETERMINED)
             score = np.where(known, np.minimum(total.max(axis=1), 1.0), 0.0)
             found = pa.StructArray.from_arrays([pa.array(label, pa.string()), pa.array(score)], ["label", "score"])

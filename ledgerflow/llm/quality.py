@@ -132,7 +132,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, per_label: int
 
     ``documents`` has doc_id and text, ``labels`` doc_id and quality. The sample is
     chosen by ids, so that only its own texts leave their place. Copies of a text
-    count as one.
+    count as one. Without any labelled text, the model scores every text 0.5.
     """
     fitting = documents.filter(F.octet_length("text").between(1, SAMPLE_BYTES))
     fitting = fitting.select("doc_id", "text", F.xxhash64("text").alias("hash"))
@@ -141,7 +141,9 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, per_label: int
     known = stored(known.agg(F.min("doc_id").alias("doc_id")), "quality-labelled")
     counts = {row.quality: row["count"] for row in known.groupBy("quality").count().collect()}
     if not counts:
-        raise ValueError("the quality model needs labelled texts to learn from")
+        neutral = PassageAttention()
+        neutral.w["classify"][:] = 0
+        return neutral
     share = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, min(1.0, per_label / n))))
     chosen = stored(known.filter(drawn(F.col("hash")) <= share[F.col("quality")]), "quality-sample")
     sample = fitting.join(chosen, ["doc_id", "hash"]).dropDuplicates(["quality", "hash"]).select("text", "quality").toPandas()

@@ -186,6 +186,17 @@ def test_samples_hold_each_label_however_often_a_text_is_repeated(spark, monkeyp
     assert sorted(seen[1]) == [0] * 12 + [1] * 12
 
 
+def test_without_labels_nothing_is_known(spark):
+    """Made-up texts without a label."""
+    rows = spark.createDataFrame([(1, "some text", None, None), (2, None, None, None)], "doc_id long, text string, lang string, quality int")
+    for known in (rows, rows.limit(0)):
+        network = language.train_language_network(known)
+        assert {tuple(r.language) for r in language.identify_languages(rows, network).collect()} == {("und", 0.0)}
+        assert language.keep_identified(known, network).count() == 0
+        model = quality.train_quality_model(known.select("doc_id", "text"), known.select("doc_id", "quality"))
+        assert [r.quality_score for r in quality.score_quality(rows, model).collect()] == [0.5, 0.5]
+
+
 def tree_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, context_tree.Contexts]:
     """The tree of all ``texts`` as one part."""
     grams, seen = np.unique(context_tree._grams(pa.array(texts, pa.string()))[0], return_counts=True)
