@@ -7,8 +7,10 @@ one repeats the system turn and the last turns before it, as far as the budget f
 history allows. Only assistant texts that a window shows for the first time are
 under its loss mask.
 
-The turns of a conversation arrive sorted and are written as they come, so a
-conversation of any length needs the memory of one window.
+Turns are escaped and their tokens counted wherever they are. Only then do those of
+a conversation come together, sorted, and are written as they come. So a
+conversation of any length needs the memory of one window, and the costly work on
+it is shared.
 """
 
 from __future__ import annotations
@@ -49,11 +51,11 @@ def read_turns(window: str) -> Iterator[tuple[str, str]]:
 
 
 class _Turn:
-    def __init__(self, role: str, text: str, tokenizer):
-        self.role = role
-        self.head, self.body = f"{TURN}{escape(role)}{TEXT}", escape(text)
+    """``body`` is the escaped text, ``tokens`` the number of tokens with the markers."""
+
+    def __init__(self, role: str, body: str, tokens: int = 0):
+        self.role, self.head, self.body, self.tokens = role, f"{TURN}{escape(role)}{TEXT}", body, tokens
         self.text = f"{self.head}{self.body}{END}"
-        self.tokens = len(tokenizer.encode(self.text))
 
 
 class _Conversation:
@@ -137,16 +139,29 @@ def format_conversations(
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The turns with their numbers of tokens, and the escaped text where it differs."""
+        tokenizer = Tokenizer(folder)
+        for batch in batches:
+            escaped, tokens = [], []
+            for role, text in zip(batch["role"].to_pylist(), batch["text"].to_pylist()):
+                turn = _Turn(role, escape(text))
+                escaped.append(None if turn.body == text else turn.body)
+                tokens.append(len(tokenizer.encode(turn.text)))
+            arrays = [*batch.columns, pa.array(escaped, pa.string()), pa.array(tokens, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, [*batch.schema.names, "escaped", "tokens"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, current = Tokenizer(folder), None
+        current = None
         for batch in batches:
             done: list[dict] = []
-            for conv_id, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text"))):
+            names = ("conv_id", "role", "text", "escaped", "tokens")
+            for conv_id, role, text, escaped, tokens in zip(*(batch[c].to_pylist() for c in names)):
                 if current is None or current.conv_id != conv_id:
                     if current:
                         done.append(current.window())
                     current = _Conversation(conv_id, budget, history)
-                done += current.add(_Turn(role, text, tokenizer))
+                done += current.add(_Turn(role, text if escaped is None else escaped, tokens))
             yield pa.RecordBatch.from_pylist(done, _WINDOW)
         if current:
             yield pa.RecordBatch.from_pylist([current.window()], _WINDOW)
@@ -154,6 +169,8 @@ def format_conversations(
     turns = conversations.select(
         "conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))
     )
+    prepared = turns.withColumns({"escaped": F.lit(None).cast("string"), "tokens": F.lit(None).cast("long")}).schema
+    turns = turns.mapInArrow(prepare, prepared)
     turns = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     schema = "conv_id long, window long, text string, loss array<struct<start:long,end:long>>, repeated long, tokens long"
     return turns.mapInArrow(write, schema)

@@ -148,6 +148,13 @@ def test_windows_hold_each_turn_once_and_keep_the_budget(spark):
     assert found == {1: [(r, t) for _, _, r, t in rows[:40]], 2: [("user", "")], None: [("", "x")]}
 
 
+def test_tokens_are_counted_before_a_conversation_comes_together(spark):
+    """Made-up turns of one conversation in four partitions."""
+    turns = spark.range(0, 40, 1, 4).selectExpr("1L conv_id", "id turn", "'user' role", "concat('turn ', id) text")
+    plan = chat.format_conversations(turns)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow prepare" in plan[plan.index("RepartitionByExpression") :]
+
+
 @pytest.fixture(scope="module")
 def documents(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
