@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
+    centroids,
     chat,
     context_tree,
     decontamination,
+    edit_fingerprints,
     exact_dedup,
     language,
     near_dedup,
     packing,
     pii,
     quality,
+    ranked_search,
     unigram,
     warc,
 )
@@ -138,3 +141,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_records(index, folder).select(
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def edited_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how close it is to those of an edited text and of the next document."""
+    return edit_fingerprints.edited_fingerprints(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for each embedding, after three rounds."""
+    vectors = centroids.integer_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return centroids.with_inertia(*centroids.cluster_vectors(vectors, centroids.first_centroids(vectors)))
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share the most telling words with each benchmark item, best first."""
+    documents, items = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return ranked_search.rank_documents(documents, items)
