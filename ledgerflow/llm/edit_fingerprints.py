@@ -12,8 +12,10 @@ as the text goes; so texts of different lengths still share most steps. The shar
 equal digits, corrected for chance, estimates how much of the longer text the two have in
 common at the same place.
 
-Walks start anew after every SEGMENT characters, which bounds their number of steps:
-the walks of many texts advance together, and only those that a sample looks at.
+Now and then, a walk stays a character behind for long. The samples are therefore
+dealt to several walks with random tables of their own. Walks start anew after every SEGMENT
+characters, which bounds their number of steps: the walks of many texts advance
+together, and only those that a sample looks at.
 
 Similar texts are found by bands of sampled digits and verified by all digits.
 """
@@ -34,6 +36,8 @@ from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import blocks, mix
 
 SAMPLES = 128
+#: Walks over each text; sample k looks at walk k modulo this.
+WALKS = 8
 SEGMENT = 2**13
 #: A walk moves at every second step on average.
 STEPS = 2 * SEGMENT
@@ -54,8 +58,8 @@ _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 @cache
 def _moves() -> np.ndarray:
-    """Whether a walk moves on, for each step and class of characters."""
-    return np.random.default_rng(11).integers(0, 2, (STEPS, 256), np.uint8)
+    """Whether a walk moves on, for each step, walk and class of characters."""
+    return np.random.default_rng(11).integers(0, 2, (STEPS, WALKS * 256), np.uint8)
 
 
 @cache
@@ -76,29 +80,33 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     at[steps == 0] = 0
     text = np.repeat(np.arange(len(texts)), SAMPLES)
     segment, step = at.ravel() // STEPS, at.ravel() % STEPS
-    _, first, walk = np.unique(text * 2**40 + segment, return_index=True, return_inverse=True)
+    _, opens, part = np.unique(text * 2**40 + segment, return_index=True, return_inverse=True)
+    _, first, walk = np.unique(part * WALKS + np.tile(np.arange(SAMPLES) % WALKS, len(texts)), return_index=True, return_inverse=True)
     length = np.zeros(len(first), np.int64)
     np.maximum.at(length, walk, step)
     longest = np.argsort(-length, kind="stable")
     walk, length, first = np.argsort(longest)[walk], length[longest], first[longest]
 
-    # The characters that each walk can reach, zeros where the text has ended.
-    start = np.cumsum(length + GRAM) - length - GRAM
-    data = np.zeros(int((length + GRAM).sum()), np.uint32)
-    for begin, size, t, s in zip(start.tolist(), length.tolist(), text[first].tolist(), segment[first].tolist()):
-        part = texts[t][s * SEGMENT : s * SEGMENT + size + GRAM].encode("utf-32-le", "surrogatepass")
-        data[begin : begin + len(part) // 4] = np.frombuffer(part, "<u4")
-    kind = ((data * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+    # The characters of each segment that its walks can reach, zeros where the text has ended.
+    room = np.zeros(len(opens), np.int64)
+    np.maximum.at(room, part, step + GRAM)
+    start = np.cumsum(room) - room
+    data = np.zeros(int(room.sum()), np.uint32)
+    for begin, size, t, s in zip(start.tolist(), room.tolist(), text[opens].tolist(), segment[opens].tolist()):
+        some = texts[t][s * SEGMENT : s * SEGMENT + size].encode("utf-32-le", "surrogatepass")
+        data[begin : begin + len(some) // 4] = np.frombuffer(some, "<u4")
+    kind = (data * np.uint32(0x9E3779B1)) >> np.uint32(24)
+    kind, table = kind.astype(np.uint16), (first % SAMPLES % WALKS * 256).astype(np.uint16)
 
     order = np.argsort(step, kind="stable")
     due = np.searchsorted(step[order], np.arange(length[0] + 2 if len(length) else 1)).tolist()
     walking = np.searchsorted(-length, -np.arange(len(due)), side="left").tolist()  # walks longer than each step
-    walker, seen, place, moves = walk[order], np.empty(len(order), np.int64), start.copy(), _moves()
+    walker, seen, place, moves = walk[order], np.empty(len(order), np.int64), start[part[first]], _moves()
     for k in range(len(due) - 1):
         if due[k] < due[k + 1]:
             seen[due[k] : due[k + 1]] = place[walker[due[k] : due[k + 1]]]
         on = place[: walking[k]]
-        on += moves[k].take(kind.take(on))
+        on += moves[k].take(kind.take(on) + table[: walking[k]])
     found = np.zeros(len(order), np.uint64)
     for k in range(GRAM):
         found = mix(found + data[seen + k] + np.uint64(1))
