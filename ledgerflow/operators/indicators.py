@@ -20,8 +20,9 @@ def class_sums(
     classes: dict[str, str] | None = None,
     code: str = "account_code",
     amount: str = "closing_balance",
+    count_as: str | None = None,
 ) -> DataFrame:
-    """One row per key with a row in any of the classes; one sum per class.
+    """One row per key with a row in any of the classes; one sum per class, and their number as ``count_as``.
 
     A class with no rows sums to 0, not NULL. Parent and child accounts are
     both added. The filter uses ``startswith``, which Parquet can push down.
@@ -37,6 +38,8 @@ def class_sums(
         .alias(name)
         for name, prefix in classes.items()
     ]
+    if count_as:
+        sums.append(F.count(F.lit(1)).alias(count_as))
     return silver.where(in_classes).groupBy(*keys).agg(*sums)
 
 

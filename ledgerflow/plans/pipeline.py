@@ -19,9 +19,9 @@ from ledgerflow.operators.events import with_quality
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.bronze import run_intake
 from ledgerflow.streaming.layers import SILVER_TABLE, Layers
-from ledgerflow.streaming.refresh import rebuild, refresh, run_refinement
-from ledgerflow.streaming.silver import refine_batch
+from ledgerflow.streaming.refresh import gold_changes, rebuild, refresh, refresh_gold, run_refinement
 from ledgerflow.streaming.sources import file_writes_stream
+from ledgerflow.streaming.updates import run_weekly_updates
 from ledgerflow.workspace import new_workspace
 
 
@@ -58,6 +58,18 @@ def landed_indicators(
     return refresh(layers, file_writes_stream(spark, _table_path(tables_dir, "landed_files")), as_of, run_at)
 
 
+def take_ledger(layers: Layers, bronze: DataFrame, as_of: dt.date | str | None = None) -> dt.datetime:
+    """Take new rows of an existing bronze ledger into the deployment and refine them.
+
+    Returns a time for the next intake run: now, or later than every row of the ledger.
+    """
+    if layers.take_rows(bronze):
+        run_refinement(layers, as_of)
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    last = bronze.agg(F.max(F.unix_micros("_ingested_at"))).first()[0]
+    return now if last is None else max(now, dt.datetime.fromtimestamp(last // 1_000_000 + 1, dt.timezone.utc))
+
+
 def triggered_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -67,24 +79,41 @@ def triggered_refresh(
 ) -> DataFrame:
     """One update over everything arrived, on top of the existing bronze ledger.
 
-    Existing bronze rows are refined first (as earlier updates did), then the
-    landed files are taken in as a new run later than every bronze row, the
-    new bronze rows are refined, and gold is recomputed.
+    Rows that the ledger gained since the last call are loaded and refined first (as
+    earlier updates did), then the landed files are taken in as a new run later than every
+    ledger row, the new bronze rows are refined, and gold is brought up to date.
     """
     layers = deploy(spark, "refresh", root)
-    bronze = read_table(spark, tables_dir, "ledger_rows")
-    # Before the first update of the stream, which has number 0; the ledger is read where it is.
-    if not layers.has_update("silver", -1):
-        refine_batch(layers, bronze, as_of, batch_id=-1)
-    if run_at is None:
-        last = bronze.agg(F.max(F.unix_micros("_ingested_at"))).first()[0]
-        now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        if last is not None:
-            after_last = dt.datetime.fromtimestamp(last // 1_000_000 + 1, dt.timezone.utc)
-            run_at = max(now, after_last)
-        else:
-            run_at = now
-    return refresh(layers, file_writes_stream(spark, _table_path(tables_dir, "landed_files")), as_of, run_at)
+    after_ledger = take_ledger(layers, read_table(spark, tables_dir, "ledger_rows"), as_of)
+    landed = file_writes_stream(spark, _table_path(tables_dir, "landed_files"))
+    return refresh(layers, landed, as_of, run_at or after_ledger)
+
+
+def incremental_gold(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    run_at: dt.datetime | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """What one update with the landed files changed in each quarter of gold.
+
+    Gold first stands as the existing ledger gives it. Then the update recomputes and rewrites only
+    the quarters for which it added revenue or expense rows to silver.
+    """
+    layers = deploy(spark, "incremental-gold", root)
+    after_ledger = take_ledger(layers, read_table(spark, tables_dir, "ledger_rows"), as_of)
+    refresh_gold(layers)
+    before = layers.gold_through()
+    refresh(layers, file_writes_stream(spark, _table_path(tables_dir, "landed_files")), as_of, run_at or after_ledger)
+    return gold_changes(layers, before)
+
+
+def weekly_updates(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
+    """One deployment brought through all its weekly updates: what each took in, added and left in gold."""
+    return run_weekly_updates(deploy(spark, "weekly", root), read_table(spark, tables_dir, "landed_files"), as_of)
 
 
 def stream_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:

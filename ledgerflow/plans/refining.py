@@ -16,6 +16,7 @@ from ledgerflow.operators.quality import keep_valid, metrics_payload, rule_total
 from ledgerflow.operators.refine import first_arrivals, flagged_survivors
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.layers import SILVER_TABLE, Layers
+from ledgerflow.streaming.refresh import refresh_gold
 from ledgerflow.streaming.silver import refine_batch
 from ledgerflow.workspace import new_workspace
 
@@ -157,8 +158,8 @@ def silver_refine(spark: SparkSession, tables_dir: str, as_of: dt.date | str | N
 def indicators_from(spark: SparkSession, bronze: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Write silver, then overwrite gold with the indicators; return gold."""
     layers = Layers(spark, new_workspace(spark, "gold"))
-    silver = refine_into(layers, bronze, as_of)
-    return layers.replace_gold(gold_indicators(silver))
+    refine_into(layers, bronze, as_of)
+    return refresh_gold(layers)
 
 
 def ledger_indicators(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

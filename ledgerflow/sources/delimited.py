@@ -124,11 +124,11 @@ def records(lined: DataFrame, layouts: Layouts, keep: list[str], line_no: str |
     other text is kept exactly, blanks included.
     """
     w = layouts.width
-    exploded = lined.select(
-        *keep,
-        F.transform(header_names(F.col("_header"), w), F.lower).alias("_names"),
-        F.posexplode("_records").alias("_pos", "_line"),
-    ).select(*keep, "_names", "_pos", line_fields(F.col("_line"), w).alias("_values"))
+    # Headers are parsed before the lines are spread out: once for each file, not for each line.
+    named = lined.select(*keep, F.transform(header_names(F.col("_header"), w), F.lower).alias("_names"), "_records")
+    exploded = named.select(*keep, "_names", F.posexplode("_records").alias("_pos", "_line")).select(
+        *keep, "_names", "_pos", line_fields(F.col("_line"), w).alias("_values")
+    )
     out = [F.col(c) for c in keep]
     if line_no:
         out.append((F.col("_pos") + 1).cast("bigint").alias(line_no))

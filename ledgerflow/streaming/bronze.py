@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerflow import ledger
@@ -23,20 +23,13 @@ from ledgerflow.streaming.layers import BRONZE_TABLE, Layers
 
 def _run_time(layers: Layers, batch_id: int, run_at: dt.datetime | None) -> dt.datetime:
     """The intake time of a micro-batch, fixed at its first attempt."""
-    p, fs = layers.filesystem(layers.path(f"_state/bronze_runs/{batch_id}"))
-    if fs.exists(p):
-        stream = fs.open(p)
-        try:
-            text = layers.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return dt.datetime.fromisoformat(text)
+    recorded = layers.read_state(f"bronze_runs/{batch_id}")
+    if recorded is not None:
+        return dt.datetime.fromisoformat(recorded)
     when = run_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     if when.tzinfo is None:
         when = when.replace(tzinfo=dt.timezone.utc)
-    out = fs.create(p, True)
-    out.write(bytearray(when.isoformat().encode("utf-8")))
-    out.close()
+    layers.write_state(f"bronze_runs/{batch_id}", when.isoformat())
     return when
 
 
@@ -51,7 +44,10 @@ def ingest_files(
     ``files`` has path and modification_time, and content when the bytes
     travel with the stream; without content the files are read from storage
     by Spark's CSV reader, one scan per header layout. Returns the run's rows.
+    A run that is already whole is not repeated.
     """
+    if layers.is_whole(f"bronze_taken/load_id={batch_id}"):
+        return layers.bronze().where(F.col("load_id") == batch_id).drop("load_id")
     when = _run_time(layers, batch_id, run_at)
     stamp = F.lit(when).cast("timestamp")
     in_rows = "content" in files.columns
@@ -73,19 +69,12 @@ def ingest_files(
         F.col("path").alias("_source_file"),
         stamp.alias("_ingested_at"),
     )
-    layers.write_load(rows, "bronze", batch_id)
+    written = Observation()
+    layers.write_load(rows.observe(written, F.count(F.lit(1)).alias("rows")), "bronze", batch_id)
+    details = {"status": "COMPLETED", "output_rows": written.get["rows"]}
+    layers.log_event(BRONZE_TABLE, when, int(when.timestamp()) * 1_000_000 + when.microsecond, details, batch_id)
+    # Last of all: from now on, the run counts as done.
     layers.write_load(first.select("path", "modification_time"), "bronze_taken", batch_id)
-    bronze = layers.read("bronze")
-    count = 0 if bronze is None else bronze.where(F.col("load_id") == batch_id).count()
-    layers.write_events(
-        layers.spark.range(1).select(
-            stamp.alias("timestamp"),
-            F.unix_micros(stamp).alias("batch_id"),
-            F.to_json(F.struct(F.lit("COMPLETED").alias("status"), F.lit(count).alias("output_rows"))).alias("details"),
-        ),
-        BRONZE_TABLE,
-        batch_id,
-    )
     return rows
 
 

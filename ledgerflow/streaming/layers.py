@@ -4,15 +4,17 @@
 
     <root>/bronze/load_id=<n>/          raw rows of load n: one intake run, or a backfill (append only)
     <root>/bronze_taken/load_id=<n>/    paths taken by intake run n (intake progress)
+    <root>/backfilled/load_id=<n>/      files whose rows came with backfill n, with counts and checksums
     <root>/survivors/update_id=<u>/     keys first admitted by silver update u, with rule flags
-    <root>/keys/period_date=<d>/update_id=<u>/   the same keys only, by period (the dedup state)
+    <root>/keys/updates=<u>~<v>/period_date=<d>/   the same keys only, by period (the dedup state)
     <root>/silver/update_id=<u>/        survivors of update u that pass the drop rules
     <root>/events/table_name=<t>/update_id=<u>/   metrics events of update u
-    <root>/gold/                        indicators, rewritten by every refresh
+    <root>/gold/period_date=<d>/        indicators of a quarter, rewritten when silver gains rows of it
     <root>/_state/                      stream checkpoints and the bronze column list
 
 Every update writes only its own partition and replaces it whole, so a
-replayed update replaces its output instead of doubling it. An intake run's
+replayed update replaces its output instead of doubling it. A load of bronze that
+is whole is never written again. An intake run's
 ``load_id`` is its intake time in microseconds since the epoch, rising with
 time. ``run_id``, the same number computed from each row's ``_ingested_at``,
 is a column of silver: an update of silver may cover several intake runs.
@@ -20,14 +22,18 @@ is a column of silver: an update of silver may cover several intake runs.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import ledger
 from ledgerflow.sources.delimited import add_names
+from ledgerflow.streaming.keys import admitted_keys, write_keys
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -77,11 +83,22 @@ class Layers:
             return False
         return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
-    def has_update(self, name: str, update_id: int) -> bool:
-        """Whether the table holds what the update wrote, as a whole."""
-        done, fs = self.filesystem(self.path(f"{name}/update_id={int(update_id)}/_SUCCESS"))
+    def is_whole(self, folder: str) -> bool:
+        """Whether what was written to this folder of the deployment is there as a whole."""
+        done, fs = self.filesystem(self.path(f"{folder}/_SUCCESS"))
         return fs.exists(done)
 
+    def folders(self, name: str, column: str) -> list[str]:
+        """The values of a table's partition ``column`` by folder name, whole or not."""
+        table, fs = self.filesystem(self.path(name))
+        found = [s.getPath().getName() for s in fs.listStatus(table)] if fs.exists(table) else []
+        return sorted(f.partition("=")[2] for f in found if f.startswith(f"{column}="))
+
+    def last_update(self) -> int | None:
+        """The number of silver's last update that is whole."""
+        updates = sorted(map(int, self.folders("silver", "update_id")), reverse=True)
+        return next((u for u in updates if self.is_whole(f"silver/update_id={u}")), None)
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         if not self._exists(name):
             return None
@@ -98,8 +115,10 @@ class Layers:
             return self.spark.createDataFrame([], silver_schema())
         return df.select(*ledger.SILVER_COLUMNS)
 
-    def gold(self) -> DataFrame | None:
-        return self.read("gold")
+    def gold(self) -> DataFrame:
+        if not self._exists("gold"):
+            return self.spark.createDataFrame([], gold_schema())
+        return self.read("gold", gold_schema()).select(gold_schema().names)
 
     def events(self) -> DataFrame:
         df = self.read("events")
@@ -117,39 +136,13 @@ class Layers:
         """Replace the partition of one update with ``df``."""
         df.write.mode("overwrite").parquet(self.path(f"{name}/update_id={int(update_id)}"))
 
-    def write_keys(self, keys: DataFrame, update_id: int) -> None:
-        """Admitted keys of one update, partitioned by period; a replay replaces them.
-
-        The rebalance hint groups rows by period before the partitioned write,
-        so each period gets a few files of a reasonable size instead of one
-        per task; adaptive execution still splits a period that is skewed.
-        """
-        (
-            keys.select("entity_id", "account_code", "period_date", F.lit(int(update_id)).alias("update_id"))
-            .hint("rebalance", "period_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period_date", "update_id")
-            .parquet(self.path("keys"))
-        )
+    def write_keys(self, survivors: DataFrame, update_id: int) -> None:
+        """Add the keys admitted by one update to the key index; a replay replaces them."""
+        write_keys(self, survivors, update_id)
 
     def admitted_keys(self, before_update: int, periods: DataFrame) -> DataFrame | None:
-        """Keys admitted by earlier updates, for ``periods`` (period_date, candidates).
-
-        The key index is partitioned by period, and an update normally touches a
-        few quarters. The join makes Spark read only their partitions, so the work
-        of an update follows the quarters it touches, not the length of history.
-        """
-        if not self._exists("keys"):
-            return None
-        keys = self.spark.read.schema(
-            "entity_id string, account_code string, period_date date, update_id bigint"
-        ).parquet(self.path("keys"))
-        keys = keys.where(F.col("update_id") < before_update)
-        # Spark prunes partitions at run time only by a side that has a filter of its own.
-        dated = keys.join(periods.where("candidates > 0"), "period_date", "left_semi")
-        undated = keys.where("period_date is null")
-        return dated.unionByName(undated).select("entity_id", "period_date", "account_code")
+        """Keys admitted by earlier updates, for ``periods`` (period_date, candidates)."""
+        return admitted_keys(self, before_update, periods)
 
     def write_events(self, events: DataFrame, table: str, update_id: int) -> None:
         """Metrics events of one update of ``table``; a replay replaces them."""
@@ -160,24 +153,38 @@ class Layers:
             .parquet(self.path(f"events/table_name={table}/update_id={int(update_id)}"))
         )
 
-    def replace_gold(self, gold: DataFrame) -> DataFrame:
-        """Rewrite gold in full and log one event with its row count."""
-        gold.write.mode("overwrite").parquet(self.path("gold"))
-        out = self.spark.read.parquet(self.path("gold"))
-        now = F.current_timestamp()
-        update = self.spark.range(1).select(F.unix_micros(now)).first()[0]
-        self.write_events(
-            self.spark.range(1).select(
-                now.alias("timestamp"),
-                F.lit(update).alias("batch_id"),
-                F.to_json(F.struct(F.lit("COMPLETED").alias("status"), F.lit(out.count()).alias("output_rows"))).alias(
-                    "details"
-                ),
-            ),
-            GOLD_TABLE,
-            update,
+    def replace_gold(self, gold: DataFrame, through_update: int | None = None, only_periods: bool = False) -> DataFrame:
+        """Write gold and log one event with the number of rows written; return the whole table.
+
+        With ``only_periods``, just the quarters that occur in ``gold`` are replaced, and the
+        stored data of all others stays as it is. ``through_update`` is the last update of silver
+        that gold now includes. Rows are gathered by quarter before the write, so that each has few files.
+        """
+        written = Observation()
+        (
+            gold.hint("rebalance", "period_date")
+            .observe(written, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic" if only_periods else "static")
+            .partitionBy("period_date")
+            .parquet(self.path("gold"))
         )
-        return out
+        now = dt.datetime.now(dt.timezone.utc)
+        details = {"status": "COMPLETED", "output_rows": written.get["rows"], "through_update": through_update}
+        self.log_event(GOLD_TABLE, now, int(now.timestamp() * 1_000_000), details)
+        return self.gold()
+
+    def gold_through(self) -> int | None:
+        """The last update of silver that gold includes, or None if gold was never written."""
+        events = self.events().where(F.col("table_name") == GOLD_TABLE)
+        through = F.get_json_object("details", "$.through_update").cast("bigint")
+        return events.agg(F.max(through)).first()[0]
+
+    def log_event(self, table: str, at: dt.datetime, batch_id: int, details: dict, update_id: int | None = None) -> None:
+        """Log one event of ``table`` under ``update_id``, or under ``batch_id``."""
+        values = (F.lit(at).cast("timestamp"), F.lit(int(batch_id)).cast("bigint"), F.lit(json.dumps(details)))
+        event = self.spark.range(0, 1, 1, 1).select(*(v.alias(n) for v, n in zip(values, ("timestamp", "batch_id", "details"))))
+        self.write_events(event, table, batch_id if update_id is None else update_id)
 
     def silver_changes(self, after_update: int) -> DataFrame:
         """Silver rows written by updates after ``after_update``.
@@ -207,23 +214,67 @@ class Layers:
                 f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}' "
                 f"COMMENT '{comment}' TBLPROPERTIES ('quality' = '{layer}')"
             )
-            if folder != "gold":
-                self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
             self.spark.catalog.refreshTable(f"{database}.{name}")
             names.append(f"{database}.{name}")
         return names
 
-    def stage_bronze(self, rows: DataFrame) -> None:
+    def stage_bronze(self, rows: DataFrame, load_id: int | None = None) -> None:
         """Load existing bronze rows (with their own ``_ingested_at``) as one backfill.
 
-        The load is numbered by its content, so loading the same rows again
-        replaces the load instead of doubling it, and other rows never replace it.
+        Unless numbered by the caller, the load is numbered by its content: loading the same
+        rows again changes nothing, and other rows never replace it.
         Intake runs have the small numbers of their micro-batches.
         """
         self.add_bronze_columns([c for c in rows.columns if c not in ledger.LINEAGE_COLUMNS])
-        content = F.xxhash64(F.bit_xor(F.xxhash64(*sorted(rows.columns))), F.count("*"), F.max("_ingested_at"))
-        load_id = rows.agg(content.bitwiseAND(2**62 - 1).bitwiseOR(2**61)).first()[0]
-        self.write_load(rows, "bronze", load_id)
+        if load_id is None:
+            load_id = _load_number(rows.agg(*content_of(rows.columns)).first())
+        if not self.is_whole(f"bronze/load_id={load_id}"):
+            self.write_load(rows, "bronze", load_id)
+
+    def take_rows(self, rows: DataFrame) -> bool:
+        """Take in those of ``rows`` that no earlier backfill brought, as one load; whether there were any.
+
+        ``rows`` is a bronze table that grows elsewhere. Its files, told apart by name and
+        intake time, are compared by count and checksum with those taken before. Only new files
+        are loaded, and of files that gained rows, only the additional ones.
+        """
+        unit = ["_source_file", "_ingested_at"]
+        staging = self.path(f"_state/staging/rows-{uuid.uuid4().hex[:8]}")
+        try:
+            rows.groupBy(*unit).agg(*content_of(rows.columns)).write.parquet(staging)
+            files = self.spark.read.parquet(staging)
+            taken = self.read("backfilled")
+            grown = None
+            if taken is not None:
+                whole = [files[c].eqNullSafe(taken[c]) for c in files.columns]
+                files = files.join(taken, whole, "left_anti")
+                grown = files.join(taken, [files[c].eqNullSafe(taken[c]) for c in unit], "left_semi").select(*unit)
+            number = files.agg(*content_of(files.columns)).first()
+            if not number["rows"]:
+                return False
+            load_id = _load_number(number)
+
+            def of(table: DataFrame, some: DataFrame) -> DataFrame:
+                return table.join(some, [table[c].eqNullSafe(some[c]) for c in unit], "left_semi")
+
+            new = rows if taken is None else of(rows, files)
+            if grown is not None and not grown.isEmpty():
+                known = self.bronze()
+                known = of(known.where(F.col("load_id").isin(*map(int, self.folders("backfilled", "load_id")))), grown)
+                absent = [F.lit(None).cast("string").alias(c) for c in rows.columns if c not in known.columns]
+                new = new.exceptAll(known.select("*", *absent).select(rows.columns))
+            self.stage_bronze(new, load_id)
+            self.write_load(files, "backfilled", load_id)
+            return True
+        finally:
+            self.remove_own(staging)
+
+    def remove_own(self, path: str) -> None:
+        """Delete a staging folder that the caller has just created itself."""
+        folder, fs = self.filesystem(path)
+        if fs.exists(folder):
+            fs.delete(folder, True)
 
     # ---- accumulated bronze columns -----------------------------------
 
@@ -242,12 +293,7 @@ class Layers:
         for name in sorted(s.getPath().getName() for s in fs.listStatus(folder)):
             if name.startswith("."):
                 continue
-            stream = fs.open(self.spark._jvm.org.apache.hadoop.fs.Path(folder, name))
-            try:
-                text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            columns = add_names(columns, json.loads(text))
+            columns = add_names(columns, json.loads(self.read_state(f"bronze_columns/{name}")))
         return columns
 
     def add_bronze_columns(self, columns: list[str]) -> list[str]:
@@ -260,14 +306,61 @@ class Layers:
         known = self.bronze_columns()
         merged = add_names(known, columns)
         if merged != known:
-            final, fs = self.filesystem(self.path(f"_state/bronze_columns/{len(known):08d}.json"))
-            tmp, _ = self.filesystem(self.path(f"_state/bronze_columns/.{len(known):08d}.tmp"))
-            out = fs.create(tmp, True)
-            out.write(bytearray(json.dumps(merged[len(known):]).encode("utf-8")))
-            out.close()
-            fs.rename(tmp, final)
+            self.write_state(f"bronze_columns/{len(known):08d}.json", json.dumps(merged[len(known):]))
         return merged
 
+    # ---- small state files ---------------------------------------------
+
+    def write_state(self, name: str, text: str) -> None:
+        """Write a small file of state under a hidden name and rename it: it is there whole or not at all."""
+        final, fs = self.filesystem(self.path(f"_state/{name}"))
+        hidden = self.spark._jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{final.getName()}.tmp")
+        out = fs.create(hidden, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        fs.rename(hidden, final)
+
+    def read_state(self, name: str) -> str | None:
+        """What ``write_state`` wrote under this name, or None."""
+        file, fs = self.filesystem(self.path(f"_state/{name}"))
+        if not fs.exists(file):
+            return None
+        stream = fs.open(file)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+
+def content_of(columns: list[str]) -> list[F.Column]:
+    """Aggregates ``rows`` and ``checksum``: equal for the same rows in any order, repeated ones counted as often as they occur.
+
+    Checksums are summed, so rows that occur an even number of times don't cancel out, and
+    tell a missing value from the same value in the next column.
+    """
+    columns = sorted(columns)
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return [F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(38,0)")).alias("checksum")]
+
+
+def _load_number(content) -> int:
+    """A number for a backfill with this content, far above those of intake runs."""
+    digest = hashlib.sha256(f"{content['rows']}:{content['checksum']}".encode()).digest()
+    return 2**61 | int.from_bytes(digest[:8], "big") % 2**61
+
+
+def gold_schema() -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("entity_id", T.StringType()),
+            T.StructField("period_date", T.DateType()),
+            T.StructField("revenue", T.DecimalType(28, 2)),
+            T.StructField("expense", T.DecimalType(28, 2)),
+            T.StructField("net_result", T.DecimalType(29, 2)),
+            T.StructField("margin_pct", T.DecimalType(35, 2)),
+        ]
+    )
+
 
 def silver_schema() -> T.StructType:
     return T.StructType(

@@ -103,12 +103,5 @@ def refine_batch(
         layers.write_keys(spark.read.parquet(layers.path(f"survivors/update_id={int(batch_id)}")), batch_id)
         layers.write_update(keep_valid(staged, rules).select(*ledger.SILVER_COLUMNS, "run_id"), "silver", batch_id)
     finally:
-        _remove_own(layers, staging)
+        layers.remove_own(staging)
     return spark.createDataFrame(per_unit)
-
-
-def _remove_own(layers: Layers, path: str) -> None:
-    """Delete the staging folder this update created, when the update ends."""
-    p, fs = layers.filesystem(path)
-    if fs.exists(p):
-        fs.delete(p, True)
