@@ -76,23 +76,14 @@ def exact_groups(
 def drop_exact_copies(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``documents`` with one row for each distinct text, all columns unchanged.
 
-    Of repeated rows with the same id and an equal text, one stays.
-    """
-    rows = stored(exact_groups(documents, text, doc_id).filter("group_size > 1"), "exact-copies")
-    gone = rows.filter("not kept").select("doc_id", "text_sha256").distinct().alias("gone")
-    repeated = rows.filter("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n")).filter("n > 1")
-
-    key = "__content_sha256"
-    keyed = documents.withColumn(key, F.sha2(normalized(F.col(text)), 256)).alias("docs")
+    The row with the smallest id stays; rows with a null id stay only if no equal text has
+    an id. Of repeated rows with the same id and an equal text, one stays.
 
-    def same(other: str) -> Column:
-        return F.col(f"docs.{doc_id}").eqNullSafe(F.col(f"{other}.doc_id")) & (
-            F.col(f"docs.{key}") == F.col(f"{other}.text_sha256")
-        )
-
-    left = keyed.join(gone, same("gone"), "left_anti").alias("docs")
-    if not repeated.isEmpty():
-        repeated = repeated.alias("repeated")
-        once = left.join(repeated, same("repeated"), "left_semi").dropDuplicates([doc_id, key])
-        left = left.join(repeated, same("repeated"), "left_anti").unionByName(once)
-    return left.drop(key)
+    One aggregation compares the texts and returns the rows that stay, so texts are shuffled once
+    and copies within a partition not at all.
+    """
+    same = normalized(F.col(text))
+    first = F.struct(F.col(doc_id).isNull(), F.col(doc_id))
+    # Texts are compared within groups of an equal hash, which is what sorting looks at first.
+    groups = documents.groupBy(F.md5(same).alias("__hash"), same.alias("__text"))
+    return groups.agg(F.min_by(F.struct("*"), first).alias("__row")).select("__row.*")

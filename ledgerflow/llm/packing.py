@@ -11,8 +11,9 @@ from a histogram with at most as many bins as a sequence has tokens:
 3. *Substitution.* The actual, slightly shorter pieces take the places.
 4. *Best fit.* The small pieces go where the least room stays, longest first.
 
-The plan says for each length which ranks go where. Spark ranks the pieces of
-each length in parallel and looks their places up.
+The plan says for each length which ranks go where. Each task numbers its pieces of
+each length while it tokenises; with the numbers of all tasks before it, that is their rank, so
+pieces find their places without being sorted or gathered.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,8 +41,6 @@ END_OF_DOCUMENT = 0
 SMALL = 1 / 8
 #: Numbers of groups to plan with; the plan with the fewest sequences is used.
 GROUPS = (256, 512, 1024)
-#: Pieces of one length are ranked in as many parts as keep a part below this number.
-RANKED_TOGETHER = 100_000
 
 #: How this vocabulary cuts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -199,26 +199,29 @@ def plan_packing(counts: dict[int, int], capacity: int, groups: int) -> Plan:
 
 
 def token_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int) -> DataFrame:
-    """(doc_id, piece, start, length, ids): the documents' tokens, cut only where longer than ``capacity``.
+    """(doc_id, piece, start, length, ids, part, place): the documents' tokens, cut only where longer than ``capacity``.
 
     ``ids`` holds the token ids as little-endian unsigned 16-bit numbers. Only
-    the first piece of a document may be shorter than ``capacity``.
+    the first piece of a document may be shorter than ``capacity``. ``place`` numbers the
+    pieces of each length from 0 within a ``part``, which is what one task wrote.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer(tokenizer_dir)
+        part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for block in blocks(batches, "text"):
             rows: list[tuple] = []
             for doc_id, text in zip(block["doc_id"].to_pylist(), block["text"].to_pylist()):
                 ids = np.array([*tokenizer.encode(text or ""), END_OF_DOCUMENT], "<u2")
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                    rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes()))
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                    rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes(), part, seen[b - a]))
+                    seen[b - a] += 1
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
             arrays = [pa.array(x, k) for x, k in zip(zip(*rows), kinds)]
-            yield pa.record_batch(arrays, ["doc_id", "piece", "start", "length", "ids"])
+            yield pa.record_batch(arrays, ["doc_id", "piece", "start", "length", "ids", "part", "place"])
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
+    schema = "doc_id long, piece int, start long, length long, ids binary, part int, place long"
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -232,19 +235,14 @@ def pack_documents(
     packed as often as they occur.
     """
     pieces = stored(token_pieces(documents, tokenizer_dir or os.environ["TOKENIZER_DIR"], capacity), "packing-pieces")
-    counts = {row.length: row["count"] for row in pieces.groupBy("length").count().collect()}
+    per_part = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "packing-counts")
+    counts = {row.length: row.n for row in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = min((plan_packing(counts, capacity, g) for g in GROUPS), key=lambda p: p.sequences)
 
-    parts = max(64, sum(counts.values()) // RANKED_TOGETHER)
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)).cast("int"))
+    # The rank of a part's first piece of each length. Spark sends this table to the pieces as long as it is small.
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    first = (
-        dealt.groupBy("length", "part")
-        .agg(F.count("*").alias("n"))
-        .select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    )
-    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
-    ranked = dealt.withColumn("rank", F.row_number().over(within) - 1).join(stored(first, "packing-ranks"), ["length", "part"])
+    first = per_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    ranked = pieces.join(stored(first, "packing-ranks"), ["length", "part"])
 
     runs = np.array(sorted(plan.runs), dtype=np.int64).reshape(-1, 4)
     of_length = np.searchsorted(runs[:, 0], np.arange(capacity + 2))
@@ -262,7 +260,7 @@ def pack_documents(
             names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
             yield pa.record_batch([*arrays, pa.array(sequence), pa.array(runs[run, 3])], names)
 
-    ranked = ranked.select("doc_id", "piece", "start", "length", "ids", (F.col("first") + F.col("rank")).alias("rank"))
+    ranked = ranked.select("doc_id", "piece", "start", "length", "ids", (F.col("first") + F.col("place")).alias("rank"))
     return ranked.mapInArrow(
         look_up, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
     )

@@ -20,14 +20,17 @@ from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import IS_SOLID, Words, blocks
 
 PASSAGE_BYTES = 512
-#: The training sample: documents of each label, none longer than SAMPLE_BYTES.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1500, 20_000
+#: The training sample: documents of each label, whatever their length, and passages of each document.
+SAMPLE_DOCUMENTS, SAMPLE_PASSAGES = 1500, 40
 GOOD = 0.7
-FEATURES = 257
+#: Pairs of neighbouring bytes are told apart by so many values of a hash.
+PAIRS = 256
+FEATURES = 257 + PAIRS
 
 
 def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text, features) of each passage: how frequent each byte is, and how often a word repeats the one before."""
+    """(text, features) of each passage: how frequent each byte is, how often a word repeats the one before, and how frequent
+    each pair of neighbouring bytes is."""
     text, used, windows = windows_of(texts, PASSAGE_BYTES)
     at = np.arange(len(text))[:, None] * 256 + windows
     counts = np.bincount(at.ravel(), minlength=len(text) * 256).reshape(-1, 256).astype(np.float32)
@@ -43,6 +46,12 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     passage = first[words.doc] + (words.start - words.offsets[words.doc]) // PASSAGE_BYTES
     repeats = np.bincount(passage, weights=again, minlength=len(text))
     features[:, 256] = repeats / np.maximum(np.bincount(passage, minlength=len(text)), 1)
+
+    pair = windows[:, 1:].astype(np.uint32) * np.uint32(251) + windows[:, :-1]
+    pair = (pair * np.uint32(0x9E3779B1) >> np.uint32(20)) % np.uint32(PAIRS)
+    at = (np.arange(len(text))[:, None] * PAIRS + pair)[np.arange(1, PASSAGE_BYTES) < used[:, None]]
+    pairs = np.bincount(at, minlength=len(text) * PAIRS).reshape(-1, PAIRS)
+    features[:, 257:] = np.sqrt(pairs / np.maximum(used, 1)[:, None])
     return text, features
 
 
@@ -127,16 +136,37 @@ class PassageAttention:
         return self
 
 
+def sampled_passages(texts: DataFrame, most: int = SAMPLE_PASSAGES) -> DataFrame:
+    """(quality, hash, passage, features) of up to ``most`` passages of each of the ``texts`` (text, quality, hash).
+
+    Of longer texts, the passages are spread evenly from the first to the last. Features are those in the whole text.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            text, features = passage_features(block["text"])
+            n = np.bincount(text, minlength=block.num_rows)
+            place = np.arange(len(text)) - (np.cumsum(n) - n)[text]
+            # Where the passage's share of the text begins a new one of ``most`` shares.
+            kept = np.flatnonzero((n[text] <= most) | (place * most // n[text] != (place - 1) * most // n[text]))
+            rows = pa.array(text[kept])
+            values = pa.FixedSizeListArray.from_arrays(pa.array(features[kept].ravel()), FEATURES).cast(pa.list_(pa.float32()))
+            columns = [block["quality"].take(rows), block["hash"].take(rows), pa.array(place[kept]), values]
+            yield pa.record_batch(columns, ["quality", "hash", "passage", "features"])
+
+    return texts.select("text", "quality", "hash").mapInArrow(encode, "quality int, hash long, passage long, features array<float>")
+
+
 def train_quality_model(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_DOCUMENTS) -> PassageAttention:
-    """A model fitted to about ``per_label`` texts of each label.
+    """A model fitted to about ``per_label`` texts of each label, of any length.
 
     ``documents`` has doc_id and text, ``labels`` doc_id and quality. The sample is
-    chosen by ids, so that only its own texts leave their place. Copies of a text
-    count as one. Without any labelled text, the model scores every text 0.5.
+    chosen by ids, so that only its own texts leave their place, and of those only the features of some
+    passages. Copies of a text count as one. Without any labelled text, the model scores every text 0.5.
     """
-    fitting = documents.filter(F.octet_length("text").between(1, SAMPLE_BYTES))
+    fitting = documents.filter(F.octet_length("text") > 0)
     fitting = fitting.select("doc_id", "text", F.xxhash64("text").alias("hash"))
-    graded = labels.filter("quality in (0, 1)").select("doc_id", "quality")
+    graded = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     known = fitting.select("doc_id", "hash").join(graded, "doc_id").groupBy("quality", "hash")
     known = stored(known.agg(F.min("doc_id").alias("doc_id")), "quality-labelled")
     counts = {row.quality: row["count"] for row in known.groupBy("quality").count().collect()}
@@ -146,10 +176,14 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, per_label: int
         return neutral
     share = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, min(1.0, per_label / n))))
     chosen = stored(known.filter(drawn(F.col("hash")) <= share[F.col("quality")]), "quality-sample")
-    sample = fitting.join(chosen, ["doc_id", "hash"]).dropDuplicates(["quality", "hash"]).select("text", "quality").toPandas()
-    sample = sample.sort_values(["quality", "text"])
-    text, features = passage_features(pa.array(sample["text"], pa.string()))
-    return PassageAttention().train(text, features, sample["quality"].to_numpy())
+    passages = sampled_passages(fitting.join(chosen, ["doc_id", "hash"]))
+    # Repeated rows of a document give each passage again.
+    sample = passages.dropDuplicates(["quality", "hash", "passage"]).toArrow().sort_by([(c, "ascending") for c in ("quality", "hash", "passage")])
+    quality, hashes = (sample[c].to_numpy() for c in ("quality", "hash"))
+    opens = np.ones(len(hashes), bool)
+    opens[1:] = (hashes[1:] != hashes[:-1]) | (quality[1:] != quality[:-1])
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    return PassageAttention().train(np.cumsum(opens) - 1, features, quality[opens])
 
 
 def score_quality(documents: DataFrame, model: PassageAttention, into: str = "quality_score") -> DataFrame:
