@@ -14,6 +14,10 @@ context and byte. These are dealt to parts by the last bytes of the context: all
 contexts of a context of TOP + 1 bytes are in one part. A part weighs its
 contexts; their sums make the top of the tree, whose size only the number of
 contexts of TOP bytes bounds. With the top, each part answers its blocks.
+
+Every block asks about the commonest contexts. Their parts are therefore shared out by
+blocks: counts are added up for some blocks at a time before they come together, and
+answered for some blocks at a time.
 """
 
 from __future__ import annotations
@@ -23,9 +27,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import blocks, mix
@@ -33,6 +37,10 @@ from ledgerflow.llm.words import blocks, mix
 DEPTH, TOP = 5, 2
 #: Bytes of text whose distinct contexts one task weighs.
 PART_BYTES = 2**23
+#: Bytes of text that ask about each of their contexts once. Counting them takes some 22 times the memory.
+BLOCK_BYTES = 2**24
+#: Blocks whose questions about one part a task takes at once.
+SHARED_BLOCKS = 256
 #: Never a byte of UTF-8: stands before a text and ends it.
 EDGE = 255
 
@@ -101,11 +109,9 @@ class Contexts:
             keys = keys[first] >> 8
         self.one, self.alone, self.share = [], [], []
         for i, (zeros, ones) in enumerate(zip(self.zeros, self.ones)):
-            # Rare contexts start from what their shorter one says.
-            start = self.one[i - 1][self.parent[i - 1]] if i > 1 else np.full(len(ones), 0.5)
-            self.one.append((ones + start) / (zeros + ones + 1))
-            alone = _log_gamma(ones + start) + _log_gamma(zeros + 1 - start) - _log_gamma(zeros + ones + 1)
-            self.alone.append(alone - np.log(np.pi / np.sin(np.pi * start)))
+            # Krichevsky-Trofimov: half a zero and half a one before anything was seen.
+            self.one.append((ones + 0.5) / (zeros + ones + 1))
+            self.alone.append(_log_gamma(ones + 0.5) + _log_gamma(zeros + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi))
         for i in reversed(range(len(self.keys))):
             if below is None:
                 weighted, share = self.alone[i], np.ones(len(self.alone[i]))
@@ -181,6 +187,21 @@ def log10_probabilities(asked: np.ndarray, grams: np.ndarray, seen: np.ndarray,
     return total
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(numbers).tobytes())
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(zstandard.decompress(value.as_buffer()), kind) for value in column]
+
+
+def _added_up(grams: list[np.ndarray], seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams that were seen in texts to learn from, and how often."""
+    distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
+    total = np.bincount(at, np.concatenate(seen), len(distinct)).astype(np.int64)
+    return distinct[total > 0], total[total > 0]
+
+
 def score_texts(documents: DataFrame, into: str = "log10_probability") -> DataFrame:
     """``documents`` with a column ``into``: log10 of the probability of the column text and its end.
 
@@ -190,21 +211,20 @@ def score_texts(documents: DataFrame, into: str = "log10_probability") -> DataFr
     A column of the documents that is already called ``into`` is replaced.
     """
     documents = documents.drop(into)
-    columns = documents.columns
     size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = max(8, -(-size // PART_BYTES))
-    none = {"__block": "string", "__part": "int", "__grams": "array<long>", "__seen": "array<int>"}
-    empty = documents.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in none.items())).schema
-    schema = StructType([StructField(f.name, f.dataType) for f in empty])
+    shares = -(-size // (BLOCK_BYTES * SHARED_BLOCKS)) or 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The texts (part -1), and what their block asks each part: grams as differences, and how often to learn them."""
-        names = [*columns, *none]
-        for block in blocks(batches, "text"):
-            name, n = uuid.uuid4().hex, block.num_rows
-            lists = pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.int32()))
-            marks = pa.array([name] * n, pa.string()), pa.array([-1] * n, pa.int32())
-            yield pa.RecordBatch.from_arrays([*(block[c] for c in columns), *marks, *lists], names)
+        """The texts of each block (part -1), and what it asks each part: grams as differences, and how often to learn them."""
+        names = ["block", "share", "part", "texts", "grams", "seen"]
+        for block in blocks(batches, "text", BLOCK_BYTES):
+            name = uuid.uuid4()
+            share = name.int % shares
+            texts = pa.BufferOutputStream()
+            with pa.ipc.new_stream(texts, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(block)
+            rows = [(name.hex, share, -1, texts.getvalue().to_pybytes(), None, None)]
             gram, text = _grams(block["text"])
             learn = block["learn"].fill_null(False).to_numpy(zero_copy_only=False)
             learned, times = np.unique(gram[learn[text]], return_counts=True)
@@ -215,52 +235,63 @@ def score_texts(documents: DataFrame, into: str = "log10_probability") -> DataFr
             part = _part_of(distinct, parts)
             order = np.argsort(part, kind="stable")
             present, first = np.unique(part[order], return_index=True)
-            grams = distinct[order]
-            grams[1:] -= distinct[order][:-1]
-            grams[first] = distinct[order][first]
-            ends = pa.array(np.append(first, len(grams)).astype(np.int32))
-            rows = len(present)
-            asked = [pa.array([name] * rows, pa.string()), pa.array(present.astype(np.int32))]
-            asked += [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (grams, seen[order])]
-            yield pa.RecordBatch.from_arrays([*(pa.nulls(rows, block[c].type) for c in columns), *asked], names)
-
-    def gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(ends, asked, at, grams, seen): the blocks' grams, their places among the learned ones, and those."""
-        lists = table["__grams"].combine_chunks()
-        ends = np.concatenate(([0], np.cumsum(np.diff(lists.offsets.to_numpy()))))
-        asked = np.cumsum(lists.flatten().to_numpy())
-        before = np.concatenate(([0], asked[ends[1:-1] - 1]))
-        asked -= np.repeat(before, np.diff(ends))
-        distinct, at = np.unique(asked, return_inverse=True)
-        seen = np.bincount(at, table["__seen"].combine_chunks().flatten().to_numpy(), len(distinct))
-        return ends, distinct, at, distinct[seen > 0], seen[seen > 0]
-
-    def weigh(table: pa.Table) -> pa.Table:
-        *_, grams, seen = gathered(table)
-        rows = [np.concatenate(x) for x in zip(*top_rows(grams, seen))]
-        return pa.table(dict(zip(("decision", "zeros", "ones", "below"), rows)))
-
-    def answer(table: pa.Table) -> pa.Table:
-        ends, distinct, at, grams, seen = gathered(table)
-        found = log10_probabilities(distinct, grams, seen, shared.value).astype(np.float32)
-        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found[at]))
-        return pa.table({"__block": table["__block"], "__part": table["__part"], "__log10": lists})
-
-    def look_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+            grams, seen, bounds = distinct[order], seen[order], [*first.tolist(), len(order)]
+            for p, a, b in zip(present.tolist(), bounds, bounds[1:]):
+                rows.append((name.hex, share, p, None, _packed(np.diff(grams[a:b], prepend=0)), _packed(seen[a:b])))
+            kinds = (pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.record_batch([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """What some blocks have to learn for one part."""
+        grams = [np.cumsum(g) for g in _unpacked(table["grams"], np.int64)]
+        grams, seen = _added_up(grams, _unpacked(table["seen"], np.int32))
+        return pa.table({"part": table["part"][:1], "grams": [_packed(np.diff(grams, prepend=0))], "seen": [_packed(seen)]})
+
+    def bring_together(table: pa.Table) -> pa.Table:
+        grams = [np.cumsum(g) for g in _unpacked(table["grams"], np.int64)]
+        grams, seen = _added_up(grams, _unpacked(table["seen"], np.int64))
+        return pa.table({"part": table["part"][:1], "grams": [_packed(np.diff(grams, prepend=0))], "seen": [_packed(seen)]})
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for grams, seen in zip(_unpacked(batch["grams"], np.int64), _unpacked(batch["seen"], np.int64)):
+                for rows in top_rows(np.cumsum(grams), seen):
+                    yield pa.record_batch([pa.array(x) for x in rows], ["decision", "zeros", "ones", "below"])
+
+    def answer(questions: pa.Table, learned: pa.Table) -> pa.Table:
+        """log10 of the probability of each gram that some blocks ask one part about."""
+        asked = [np.cumsum(g) for g in _unpacked(questions["grams"], np.int64)]
+        if not asked:
+            return pa.table({"block": pa.array([], pa.string()), "part": pa.array([], pa.int32()), "log10": pa.array([], pa.binary())})
+        grams, seen = np.cumsum(_unpacked(learned["grams"], np.int64)[0]), _unpacked(learned["seen"], np.int64)[0]
+        distinct, at = np.unique(np.concatenate(asked), return_inverse=True)
+        found = log10_probabilities(distinct, grams, seen, shared.value).astype(np.float32)[at]
+        found = np.split(found, np.cumsum([len(a) for a in asked])[:-1])
+        return pa.table({"block": questions["block"], "part": questions["part"], "log10": pa.array([_packed(f) for f in found])})
+
+    def look_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = pa.ipc.open_stream(block["texts"][0].as_buffer()).read_all()
         gram, text = _grams(texts["text"].combine_chunks())
         distinct, at = np.unique(gram, return_inverse=True)
+        del gram
         found = np.empty(len(distinct))
         order = np.argsort(_part_of(distinct, parts), kind="stable")
-        found[order] = answers.sort_by("__part")["__log10"].combine_chunks().flatten().to_numpy()
-        return texts.select(columns).append_column(into, pa.array(np.bincount(text, found[at], texts.num_rows)))
+        found[order] = np.concatenate(_unpacked(answers.sort_by("part")["log10"], np.float32))
+        return texts.append_column(into, pa.array(np.bincount(text, found[at], texts.num_rows)))
 
+    schema = "block string, share int, part int, texts binary, grams binary, seen binary"
     asked = stored(documents.mapInArrow(split, schema), "context-blocks")
-    questions = asked.filter("__part >= 0").select(*none)
-    weighed = questions.groupBy("__part").applyInArrow(weigh, "decision long, zeros double, ones double, below double")
+    questions, counted = asked.filter("part >= 0"), "part int, grams binary, seen binary"
+    learned = questions.select("share", "part", "grams", "seen").groupBy("part", "share").applyInArrow(add_up, counted)
+    if shares > 1:
+        learned = learned.groupBy("part").applyInArrow(bring_together, counted)
+    learned = stored(learned, "contexts")
+    weighed = learned.mapInArrow(weigh, "decision long, zeros double, ones double, below double")
     sums = weighed.groupBy("decision").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas()
     top = top_of(*(sums[c].to_numpy() for c in ("decision", "zeros", "ones", "below")))
     shared = documents.sparkSession.sparkContext.broadcast(top)
-    answers = questions.groupBy("__part").applyInArrow(answer, "__block string, __part int, __log10 array<float>")
-    texts = asked.filter("__part = -1").select(*columns, "__block").groupBy("__block")
-    scored = texts.cogroup(answers.groupBy("__block"))
+    each = learned.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    some = questions.select("block", "share", "part", "grams").groupBy("part", "share").cogroup(each.groupBy("part", "share"))
+    answers = some.applyInArrow(answer, "block string, part int, log10 binary")
+    scored = asked.filter("part = -1").select("block", "texts").groupBy("block").cogroup(answers.groupBy("block"))
     return stored(scored.applyInArrow(look_up, documents.withColumn(into, F.lit(None).cast("double")).schema), "context-scores")

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ PART_BYTES = 2**27
 
 #: A block's texts (part -1) or the part of its words that one task counts.
 _BLOCK = (
-    "block string, part int, doc_id array<long>, carried array<double>, n_words array<long>, codes array<int>, "
+    "block string, part int, doc_id array<long>, carried array<double>, n_words array<long>, codes binary, "
     "words array<long>, seen array<long>"
 )
 _COUNTED = "block string, part int, counts array<long>, vocabulary long, total long"
@@ -60,7 +61,8 @@ def word_frequency_scores(documents: DataFrame) -> DataFrame:
             name = uuid.uuid4().hex
             own = [
                 pa.array([name]), pa.array([-1], pa.int32()), pa.array([block["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                pa.array([block["carried"].to_pylist()], pa.list_(pa.float64())), _list(words.count), _list(codes.astype(np.int32)),
+                pa.array([block["carried"].to_pylist()], pa.list_(pa.float64())), _list(words.count),
+                pa.array([zstandard.compress(codes.astype(np.uint32).tobytes())]),
                 pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.list_(pa.int64())),
             ]
             yield pa.record_batch(own, names)
@@ -98,9 +100,10 @@ def word_frequency_scores(documents: DataFrame) -> DataFrame:
     def look_up(texts: pa.Table, counted: pa.Table) -> pa.Table:
         """The texts of one block with the counts of its words."""
         counts = counted.sort_by("part")["counts"].combine_chunks().flatten().to_numpy()
-        row = {c: texts[c].combine_chunks().flatten() for c in ("doc_id", "carried", "n_words", "codes")}
+        row = {c: texts[c].combine_chunks().flatten() for c in ("doc_id", "carried", "n_words")}
         n_words = row["n_words"].to_numpy()
-        mine = counts[row["codes"].to_numpy()] if len(counts) else np.empty(0, np.int64)
+        codes = np.frombuffer(zstandard.decompress(texts["codes"][0].as_buffer()), np.uint32)
+        mine = counts[codes] if len(counts) else np.empty(0, np.int64)
         doc = np.repeat(np.arange(len(n_words)), n_words)
         return pa.table(
             {

@@ -51,14 +51,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _powers_to(base, n.bit_length())[:n]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with a bounded number of rows and, but for single long texts, of bytes."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            end = int(np.searchsorted(ends, before + BLOCK_BYTES, side="right"))
+            end = int(np.searchsorted(ends, before + size, side="right"))
             end = min(max(end, start + 1), start + BLOCK_ROWS)
             yield batch.slice(start, end - start)
             start = end
