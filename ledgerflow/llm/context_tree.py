@@ -38,7 +38,7 @@ DEPTH, TOP = 5, 2
 #: Bytes of text whose distinct contexts one task weighs.
 PART_BYTES = 2**23
 #: Bytes of text that ask about each of their contexts once. Counting them takes some 22 times the memory.
-BLOCK_BYTES = 2**24
+BLOCK_BYTES = 2**23
 #: Blocks whose questions about one part a task takes at once.
 SHARED_BLOCKS = 256
 #: Never a byte of UTF-8: stands before a text and ends it.
