@@ -22,23 +22,29 @@ answered for some blocks at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.words import blocks, mix
+from ledgerflow.llm.text_blocks import (
+    BLOCK_BYTES,
+    distinct_values,
+    packed,
+    packed_sorted,
+    rows_of_block,
+    text_blocks,
+    unpacked,
+    unpacked_sorted,
+)
+from ledgerflow.llm.words import mix
 
 DEPTH, TOP = 5, 2
 #: Bytes of text whose distinct contexts one task weighs.
 PART_BYTES = 2**23
-#: Bytes of text that ask about each of their contexts once. Counting them takes some 22 times the memory.
-BLOCK_BYTES = 2**23
 #: Blocks whose questions about one part a task takes at once.
 SHARED_BLOCKS = 256
 #: Never a byte of UTF-8: stands before a text and ends it.
@@ -187,19 +193,11 @@ def log10_probabilities(asked: np.ndarray, grams: np.ndarray, seen: np.ndarray,
     return total
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(numbers).tobytes())
-
-
-def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(zstandard.decompress(value.as_buffer()), kind) for value in column]
-
-
-def _added_up(grams: list[np.ndarray], seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _added_up(grams: list[np.ndarray], seen: list[np.ndarray]) -> pa.Table:
     """The distinct grams that were seen in texts to learn from, and how often."""
-    distinct, at = np.unique(np.concatenate(grams), return_inverse=True)
+    distinct, at = distinct_values(np.concatenate(grams))
     total = np.bincount(at, np.concatenate(seen), len(distinct)).astype(np.int64)
-    return distinct[total > 0], total[total > 0]
+    return pa.table({"grams": [packed_sorted(distinct[total > 0])], "seen": [packed(total[total > 0])]})
 
 
 def score_texts(documents: DataFrame, into: str = "log10_probability") -> DataFrame:
@@ -211,87 +209,86 @@ def score_texts(documents: DataFrame, into: str = "log10_probability") -> DataFr
     A column of the documents that is already called ``into`` is replaced.
     """
     documents = documents.drop(into)
-    size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+
+    def rows(block: pa.Table, scores: pa.Table) -> pa.Table:
+        return rows_of_block(block["texts"][0]).append_column(into, pa.array(unpacked(scores["scores"], np.float64)[0]))
+
+    whole = text_blocks(documents)
+    scored = whole.select("block", "texts").groupBy("block").cogroup(score_blocks(whole).groupBy("block"))
+    return stored(scored.applyInArrow(rows, documents.withColumn(into, F.lit(None).cast("double")).schema), "context-scores")
+
+
+def score_blocks(whole: DataFrame) -> DataFrame:
+    """(block, scores): log10 of the probability of each text, in the order of the ``text_blocks`` with the columns text and learn."""
+    size = whole.count() * BLOCK_BYTES
     parts = max(8, -(-size // PART_BYTES))
     shares = -(-size // (BLOCK_BYTES * SHARED_BLOCKS)) or 1
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The texts of each block (part -1), and what it asks each part: grams as differences, and how often to learn them."""
-        names = ["block", "share", "part", "texts", "grams", "seen"]
-        for block in blocks(batches, "text", BLOCK_BYTES):
-            name = uuid.uuid4()
-            share = name.int % shares
-            texts = pa.BufferOutputStream()
-            with pa.ipc.new_stream(texts, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_batch(block)
-            rows = [(name.hex, share, -1, texts.getvalue().to_pybytes(), None, None)]
-            gram, text = _grams(block["text"])
-            learn = block["learn"].fill_null(False).to_numpy(zero_copy_only=False)
-            learned, times = np.unique(gram[learn[text]], return_counts=True)
-            distinct = np.unique(gram)
-            del gram, text
-            seen = np.zeros(len(distinct), np.int32)
-            seen[np.searchsorted(distinct, learned)] = times
-            part = _part_of(distinct, parts)
-            order = np.argsort(part, kind="stable")
-            present, first = np.unique(part[order], return_index=True)
-            grams, seen, bounds = distinct[order], seen[order], [*first.tolist(), len(order)]
-            for p, a, b in zip(present.tolist(), bounds, bounds[1:]):
-                rows.append((name.hex, share, p, None, _packed(np.diff(grams[a:b], prepend=0)), _packed(seen[a:b])))
-            kinds = (pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.record_batch([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each block asks each part: its distinct grams, and how often to learn them."""
+        for batch in batches:
+            for name, number, texts in zip(batch["block"].to_pylist(), batch["number"].to_pylist(), batch["texts"]):
+                block = rows_of_block(texts)
+                gram, text = _grams(block["text"].combine_chunks())
+                distinct, at = distinct_values(gram)
+                learn = block["learn"].fill_null(False).to_numpy()
+                seen = np.bincount(at, learn[text], len(distinct)).astype(np.int64)
+                del gram, text, at
+                part = _part_of(distinct, parts)
+                order = np.argsort(part, kind="stable")
+                present, first = np.unique(part[order], return_index=True)
+                grams, seen, bounds = distinct[order], seen[order], [*first.tolist(), len(order)]
+                rows = [
+                    (name, number % shares, p, packed_sorted(grams[a:b]), packed(seen[a:b]))
+                    for p, a, b in zip(present.tolist(), bounds, bounds[1:])
+                ]
+                kinds = (pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+                yield pa.record_batch([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], ["block", "share", "part", "grams", "seen"])
 
     def add_up(table: pa.Table) -> pa.Table:
         """What some blocks have to learn for one part."""
-        grams = [np.cumsum(g) for g in _unpacked(table["grams"], np.int64)]
-        grams, seen = _added_up(grams, _unpacked(table["seen"], np.int32))
-        return pa.table({"part": table["part"][:1], "grams": [_packed(np.diff(grams, prepend=0))], "seen": [_packed(seen)]})
-
-    def bring_together(table: pa.Table) -> pa.Table:
-        grams = [np.cumsum(g) for g in _unpacked(table["grams"], np.int64)]
-        grams, seen = _added_up(grams, _unpacked(table["seen"], np.int64))
-        return pa.table({"part": table["part"][:1], "grams": [_packed(np.diff(grams, prepend=0))], "seen": [_packed(seen)]})
+        both = _added_up(unpacked_sorted(table["grams"], np.int64), unpacked(table["seen"], np.int64))
+        return both.add_column(0, "part", table["part"][:1])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for grams, seen in zip(_unpacked(batch["grams"], np.int64), _unpacked(batch["seen"], np.int64)):
-                for rows in top_rows(np.cumsum(grams), seen):
+            for grams, seen in zip(unpacked_sorted(batch["grams"], np.int64), unpacked(batch["seen"], np.int64)):
+                for rows in top_rows(grams, seen):
                     yield pa.record_batch([pa.array(x) for x in rows], ["decision", "zeros", "ones", "below"])
 
     def answer(questions: pa.Table, learned: pa.Table) -> pa.Table:
         """log10 of the probability of each gram that some blocks ask one part about."""
-        asked = [np.cumsum(g) for g in _unpacked(questions["grams"], np.int64)]
-        if not asked:
-            return pa.table({"block": pa.array([], pa.string()), "part": pa.array([], pa.int32()), "log10": pa.array([], pa.binary())})
-        grams, seen = np.cumsum(_unpacked(learned["grams"], np.int64)[0]), _unpacked(learned["seen"], np.int64)[0]
-        distinct, at = np.unique(np.concatenate(asked), return_inverse=True)
-        found = log10_probabilities(distinct, grams, seen, shared.value).astype(np.float32)[at]
-        found = np.split(found, np.cumsum([len(a) for a in asked])[:-1])
-        return pa.table({"block": questions["block"], "part": questions["part"], "log10": pa.array([_packed(f) for f in found])})
+        asked = unpacked_sorted(questions["grams"], np.int64)
+        found = []
+        if asked:
+            distinct, at = distinct_values(np.concatenate(asked))
+            known = unpacked_sorted(learned["grams"], np.int64)[0], unpacked(learned["seen"], np.int64)[0]
+            every = log10_probabilities(distinct, *known, shared.value).astype(np.float32)[at]
+            found = [packed(f) for f in np.split(every, np.cumsum([len(a) for a in asked])[:-1])]
+        return pa.table({"block": questions["block"], "part": questions["part"], "log10": pa.array(found, pa.binary())})
 
     def look_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = pa.ipc.open_stream(block["texts"][0].as_buffer()).read_all()
+        texts = rows_of_block(block["texts"][0])
         gram, text = _grams(texts["text"].combine_chunks())
-        distinct, at = np.unique(gram, return_inverse=True)
+        distinct, at = distinct_values(gram)
         del gram
         found = np.empty(len(distinct))
         order = np.argsort(_part_of(distinct, parts), kind="stable")
-        found[order] = np.concatenate(_unpacked(answers.sort_by("part")["log10"], np.float32))
-        return texts.append_column(into, pa.array(np.bincount(text, found[at], texts.num_rows)))
+        found[order] = np.concatenate(unpacked(answers.sort_by("part")["log10"], np.float32))
+        return pa.table({"block": block["block"], "scores": [packed(np.bincount(text, found[at], texts.num_rows))]})
 
-    schema = "block string, share int, part int, texts binary, grams binary, seen binary"
-    asked = stored(documents.mapInArrow(split, schema), "context-blocks")
-    questions, counted = asked.filter("part >= 0"), "part int, grams binary, seen binary"
-    learned = questions.select("share", "part", "grams", "seen").groupBy("part", "share").applyInArrow(add_up, counted)
+    questions = stored(whole.mapInArrow(ask, "block string, share int, part int, grams binary, seen binary"), "context-questions")
+    counted = "part int, grams binary, seen binary"
+    learned = questions.select("share", *(c.split()[0] for c in counted.split(", "))).groupBy("part", "share").applyInArrow(add_up, counted)
     if shares > 1:
-        learned = learned.groupBy("part").applyInArrow(bring_together, counted)
+        learned = learned.groupBy("part").applyInArrow(add_up, counted)
     learned = stored(learned, "contexts")
     weighed = learned.mapInArrow(weigh, "decision long, zeros double, ones double, below double")
     sums = weighed.groupBy("decision").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas()
     top = top_of(*(sums[c].to_numpy() for c in ("decision", "zeros", "ones", "below")))
-    shared = documents.sparkSession.sparkContext.broadcast(top)
+    shared = whole.sparkSession.sparkContext.broadcast(top)
     each = learned.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     some = questions.select("block", "share", "part", "grams").groupBy("part", "share").cogroup(each.groupBy("part", "share"))
     answers = some.applyInArrow(answer, "block string, part int, log10 binary")
-    scored = asked.filter("part = -1").select("block", "texts").groupBy("block").cogroup(answers.groupBy("block"))
-    return stored(scored.applyInArrow(look_up, documents.withColumn(into, F.lit(None).cast("double")).schema), "context-scores")
+    scored = whole.select("block", "texts").groupBy("block").cogroup(answers.groupBy("block"))
+    return stored(scored.applyInArrow(look_up, "block string, scores binary"), "context-scores")

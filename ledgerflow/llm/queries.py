@@ -18,6 +18,7 @@ from ledgerflow.llm import (
     pii,
     quality,
     ranked_search,
+    text_blocks,
     unigram,
     warc,
 )
@@ -116,8 +117,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of each document by a byte context tree and by word frequencies."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    scored = context_tree.score_texts(documents.withColumn("learn", ~held_out("doc_id", 7)), "carried")
-    return unigram.word_frequency_scores(scored).select(
+    whole = text_blocks.text_blocks(documents.withColumn("learn", ~held_out("doc_id", 7)))
+    return unigram.score_blocks(whole, context_tree.score_blocks(whole)).select(
         "doc_id",
         held_out("doc_id", 7).alias("held_out"),
         "n_tokens",

@@ -11,32 +11,36 @@ asked for once per block, however often it occurs.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
+from ledgerflow.llm.text_blocks import (
+    BLOCK_BYTES,
+    distinct_values,
+    packed,
+    packed_sorted,
+    rows_of_block,
+    text_blocks,
+    unpacked,
+    unpacked_sorted,
+)
 from ledgerflow.llm.words import IS_SOLID, Words, blocks
 
 #: Bytes of text whose distinct words one counting task holds.
 PART_BYTES = 2**27
 
-#: A block's texts (part -1) or the part of its words that one task counts.
-_BLOCK = (
-    "block string, part int, doc_id array<long>, carried array<double>, n_words array<long>, codes binary, "
-    "words array<long>, seen array<long>"
-)
-_COUNTED = "block string, part int, counts array<long>, vocabulary long, total long"
 _SCORED = "doc_id long, carried double, n_tokens long, n_known long, log10_counts double"
 
 
-def _list(values: np.ndarray) -> pa.Array:
-    return pa.array([values])
+def _words(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of a block, and how many words each text has."""
+    found = [Words(some["text"], IS_SOLID) for some in blocks(iter(texts.to_batches()), "text")]
+    return np.concatenate([w.hashes() for w in found]), np.concatenate([w.count for w in found])
 
 
 def word_frequency_scores(documents: DataFrame) -> DataFrame:
@@ -48,81 +52,78 @@ def word_frequency_scores(documents: DataFrame) -> DataFrame:
     space separates, with ASCII letters in lower case; they are told apart by
     64-bit hashes. A null text has no words, only its end.
     """
-    size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    bits = max(3, int(size // PART_BYTES).bit_length())
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in _BLOCK.split(", ")]
-        for block in blocks(batches, "text"):
-            words = Words(block["text"], IS_SOLID)
-            distinct, codes = np.unique(words.hashes(), return_inverse=True)
-            learn = block["learn"].fill_null(False).to_numpy(zero_copy_only=False)
-            seen = np.bincount(codes, weights=learn[words.doc], minlength=len(distinct)).astype(np.int64)
-            name = uuid.uuid4().hex
-            own = [
-                pa.array([name]), pa.array([-1], pa.int32()), pa.array([block["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                pa.array([block["carried"].to_pylist()], pa.list_(pa.float64())), _list(words.count),
-                pa.array([zstandard.compress(codes.astype(np.uint32).tobytes())]),
-                pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.list_(pa.int64())),
-            ]
-            yield pa.record_batch(own, names)
-            part = (distinct >> np.uint64(64 - bits)).astype(np.int64)
-            bounds = np.searchsorted(part, np.arange(2**bits + 1))
-            rows = [
-                {"block": name, "part": p, "words": distinct[a:b].view(np.int64), "seen": seen[a:b]}
-                for p, (a, b) in enumerate(zip(bounds, bounds[1:]))
-                if a < b
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([own_field(n, a) for n, a in zip(names, own)]))
-
-    def own_field(name: str, array: pa.Array) -> pa.Field:
-        return pa.field(name, array.type)
+    return score_blocks(text_blocks(documents.select("doc_id", "text", "learn", "carried")))
+
+
+def score_blocks(whole: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """The same for the rows of ``text_blocks``; ``carried`` (block, scores) may hold that column, in their order."""
+    bits = max(3, (whole.count() * BLOCK_BYTES // PART_BYTES).bit_length())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, texts in zip(batch["block"].to_pylist(), batch["texts"]):
+                block = rows_of_block(texts)
+                words, count = _words(block)
+                distinct, codes = distinct_values(words)
+                learn = block["learn"].fill_null(False).to_numpy()
+                seen = np.bincount(codes, np.repeat(learn, count), len(distinct)).astype(np.int64)
+                part = (distinct >> np.uint64(64 - bits)).astype(np.int64)
+                bounds = np.searchsorted(part, np.arange(2**bits + 1))
+                # The first part also hears of the block's ends of texts.
+                rows = [
+                    (name, p, packed_sorted(distinct[a:b]), packed(seen[a:b]), int(learn.sum()) if p == 0 else 0)
+                    for p, (a, b) in enumerate(zip(bounds, bounds[1:]))
+                    if a < b or p == 0
+                ]
+                kinds = (pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.int64())
+                yield pa.record_batch([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], ["block", "part", "words", "seen", "ends"])
 
     def count(table: pa.Table) -> pa.Table:
         """The counts of one part of the words, over all blocks."""
-        words, seen = table["words"].combine_chunks(), table["seen"].combine_chunks()
-        sizes = np.diff(words.offsets.to_numpy())
-        distinct, at = np.unique(words.flatten().to_numpy(), return_inverse=True)
-        totals = np.bincount(at, weights=seen.flatten().to_numpy(), minlength=len(distinct)).astype(np.int64)
-        ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        first = np.arange(len(sizes)) == 0
+        words, seen = unpacked_sorted(table["words"], np.uint64), unpacked(table["seen"], np.int64)
+        distinct, at = distinct_values(np.concatenate(words))
+        totals = np.bincount(at, np.concatenate(seen), len(distinct)).astype(np.int64)
+        counts = np.split(totals[at], np.cumsum([len(w) for w in words])[:-1])
+        first = np.arange(len(words)) == 0
         return pa.table(
             {
                 "block": table["block"],
                 "part": table["part"],
-                "counts": pa.ListArray.from_arrays(pa.array(ends), pa.array(totals[at])),
+                "counts": pa.array([packed(c) for c in counts], pa.binary()),
                 "vocabulary": pa.array(np.where(first, np.count_nonzero(totals), 0)),
                 "total": pa.array(np.where(first, totals.sum(), 0)),
+                "ends": table["ends"],
             }
         )
 
     def look_up(texts: pa.Table, counted: pa.Table) -> pa.Table:
         """The texts of one block with the counts of its words."""
-        counts = counted.sort_by("part")["counts"].combine_chunks().flatten().to_numpy()
-        row = {c: texts[c].combine_chunks().flatten() for c in ("doc_id", "carried", "n_words")}
-        n_words = row["n_words"].to_numpy()
-        codes = np.frombuffer(zstandard.decompress(texts["codes"][0].as_buffer()), np.uint32)
-        mine = counts[codes] if len(counts) else np.empty(0, np.int64)
+        block = rows_of_block(texts["texts"][0])
+        words, n_words = _words(block)
+        _, codes = distinct_values(words)
+        mine = np.concatenate(unpacked(counted.sort_by("part")["counts"], np.int64))[codes]
         doc = np.repeat(np.arange(len(n_words)), n_words)
+        given = block["carried"] if carried is None else pa.array(unpacked(texts["scores"], np.float64)[0])
         return pa.table(
             {
-                "doc_id": row["doc_id"],
-                "carried": row["carried"],
+                "doc_id": block["doc_id"],
+                "carried": given,
                 "n_tokens": pa.array(n_words),
                 "n_known": pa.array(np.bincount(doc, mine > 0, len(n_words)).astype(np.int64)),
                 "log10_counts": pa.array(np.bincount(doc, np.log10(mine + 1.0), len(n_words)).astype(float)),
             }
         )
 
-    asked = stored(documents.select("doc_id", "text", "learn", "carried").mapInArrow(split, _BLOCK), "word-blocks")
-    parts = asked.filter("part >= 0").select("block", "part", "words", "seen")
-    counted = stored(parts.groupBy("part").applyInArrow(count, _COUNTED), "word-counts")
-    known = counted.agg(F.coalesce(F.sum("vocabulary"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
-    ends = documents.filter("learn").count()
+    asked = whole.mapInArrow(ask, "block string, part int, words binary, seen binary, ends long")
+    schema = "block string, part int, counts binary, vocabulary long, total long, ends long"
+    counted = stored(asked.groupBy("part").applyInArrow(count, schema), "word-counts")
+    known = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("vocabulary", "total", "ends"))).first()
+    ends = known[2]
     vocabulary, total = known[0] + (ends > 0), known[1] + ends
 
-    texts = asked.filter("part = -1").select("block", "doc_id", "carried", "n_words", "codes")
+    texts = whole.select("block", "texts")
+    if carried is not None:
+        texts = texts.join(carried, "block")
     scored = texts.groupBy("block").cogroup(counted.select("block", "part", "counts").groupBy("block"))
     per_token = float(np.log10(total + vocabulary + 1))
     return scored.applyInArrow(look_up, _SCORED).select(

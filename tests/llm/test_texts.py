@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -230,6 +231,55 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     assert context_tree.score_texts(texts.limit(0)).count() == 0
 
 
+def plain_tree(seen: list[tuple[bytes, int]], asked: tuple[bytes, int], depth: int) -> float:
+    """The probability of ``asked`` (context, byte) by context-tree weighting, straight from its definition."""
+
+    def counts(context: bytes, node: str) -> tuple[int, int]:
+        bits = [f"{byte:08b}" for before, byte in seen if before.endswith(context)]
+        return sum(b.startswith(node + "0") for b in bits), sum(b.startswith(node + "1") for b in bits)
+
+    def estimate(a: int, b: int) -> float:
+        return math.exp(math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1)) / math.pi
+
+    def weighted(context: bytes, node: str) -> float:
+        alone = estimate(*counts(context, node))
+        if len(context) == depth:
+            return alone
+        longer = {before[-len(context) - 1 :] for before, byte in seen if before.endswith(context) and f"{byte:08b}".startswith(node)}
+        return (alone + math.prod(weighted(c, node) for c in longer)) / 2
+
+    def one(context: bytes, node: str) -> float:
+        """The probability of a one: each context's own estimate, weighted by how well it explains what it saw."""
+        a, b = counts(context, node)
+        own = (b + 0.5) / (a + b + 1)
+        longer = asked[0][-len(context) - 1 :]
+        if len(context) == depth or not sum(counts(longer, node)):
+            return own
+        share = estimate(a, b) / 2 / weighted(context, node)
+        return share * own + (1 - share) * one(longer, node)
+
+    bits, found = f"{asked[1]:08b}", 1.0
+    for k, bit in enumerate(bits):
+        p = one(b"", bits[:k])
+        found *= p if bit == "1" else 1 - p
+    return found
+
+
+def test_context_tree_equals_its_definition():
+    """Made-up texts of few letters."""
+    texts = ["abracadabra", "abba", "", "cab"]
+    seen = []
+    for text in texts:
+        data = b"\xff" * context_tree.DEPTH + text.encode() + b"\xff"
+        seen += [(data[i - context_tree.DEPTH : i], data[i]) for i in range(context_tree.DEPTH, len(data))]
+    tree = tree_of(texts)
+    for before in (b"\xff\xffabr", b"dabra", b"cabba", b"zzzzz", b"zzzab", b"\xff" * 5):
+        for byte in b"abz\xff":
+            gram = np.array([int.from_bytes(before[::-1], "big") << 8 | byte])
+            expected = math.log10(plain_tree(seen, (before, byte), context_tree.DEPTH))
+            np.testing.assert_allclose(context_tree.log10_probabilities(gram, *tree), expected, atol=1e-3)
+
+
 def test_context_tree_learns_rare_contexts_of_a_large_corpus():
     """Made-up texts: a word that is one in 100,000 still teaches what follows it."""
     draw = random.Random(3)
