@@ -103,7 +103,7 @@ def score_blocks(whole: DataFrame, carried: DataFrame | None = None) -> DataFram
         _, codes = distinct_values(words)
         mine = np.concatenate(unpacked(counted.sort_by("part")["counts"], np.int64))[codes]
         doc = np.repeat(np.arange(len(n_words)), n_words)
-        given = block["carried"] if carried is None else pa.array(unpacked(texts["scores"], np.float64)[0])
+        given = pa.array(unpacked(texts["scores"], np.float64)[0]) if "scores" in texts.column_names else block["carried"]
         return pa.table(
             {
                 "doc_id": block["doc_id"],

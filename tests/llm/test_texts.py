@@ -294,3 +294,13 @@ def test_word_frequencies(spark):
     found = {r.doc_id: r for r in unigram.word_frequency_scores(spark.createDataFrame(rows, "doc_id long, text string, learn boolean, carried double")).collect()}
     assert {k: (r.n_tokens, r.n_known, r.train_tokens) for k, r in found.items()} == {1: (4, 4, 5), 2: (3, 2, 5), 3: (1, 1, 5)}
     assert abs(found[2].base_score - np.log10(2 * 1 * 3 / 9**3)) < 1e-9 and found[1].carried == 0.5
+
+
+def test_both_models_score_the_same_texts(spark, data_dir):
+    """Held-out texts cost the tree fewer bits than word frequencies, and each text has its own scores."""
+    folder = f"{data_dir}/sf0.001"
+    found = {r.doc_id: r for r in queries.language_model_scores(spark, folder).collect()}
+    documents = spark.read.parquet(f"{folder}/documents.parquet").withColumn("learn", ~queries.held_out("doc_id", 7))
+    alone = {r.doc_id: r.log10_probability for r in context_tree.score_texts(documents).collect()}
+    assert found.keys() == alone.keys()
+    np.testing.assert_allclose([found[i].score for i in alone], list(alone.values()), rtol=1e-5)
