@@ -110,19 +110,22 @@ def quality_rule_metrics(
     return totals_by_rule(totals, rules)
 
 
-def checked_silver(bronze: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def checked_silver(
+    bronze: DataFrame, as_of: dt.date | str | None = None, extra: dict[str, str] | None = None
+) -> DataFrame:
     """The rows that silver has for ``bronze``, for readers: nothing is written.
 
-    Raises ``QualityGateError`` when a survivor fails the fail rule, as the
+    ``extra`` adds further columns of ``bronze`` under new names; of rows that are tied as the first
+    arrival, the one with the least values there counts, NULLs last. Raises ``QualityGateError`` when a survivor fails the fail rule, as the
     refinement does.
     """
     rules = ledger.rules(as_of)
-    flagged = flagged_survivors(bronze, as_of)
+    flagged = flagged_survivors(bronze, as_of, extra)
     totals = rule_totals(flagged, rules).first()
     for rule in rules:
         if rule.action == "fail" and totals[f"failed_{rule.name}"]:
             raise QualityGateError(rule.name, totals[f"failed_{rule.name}"], totals["input_rows"])
-    return keep_valid(flagged, rules).select(*ledger.SILVER_COLUMNS)
+    return keep_valid(flagged, rules).select(*ledger.SILVER_COLUMNS, *(extra or {}))
 
 
 def silver_rows(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
