@@ -29,6 +29,8 @@ from ledgerflow.llm.storage import stored
 ARCHIVE_BYTES = 2**28
 #: Ranges this close are read together, up to so many bytes at once.
 GAP_BYTES, READ_BYTES = 2**16, 2**23
+#: Bytes of records that one task reads.
+TASK_BYTES = 2**24
 
 INDEX = "page_id long, url string, record_type string, digest string, file string, offset long, length long"
 RECORD = "page_id long, url string, record_type string, refers_to long, digest string, payload_bytes long, payload binary"
@@ -179,5 +181,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         if source:
             source.close()
 
-    wanted = index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # The index is small whatever it points to, so the number of tasks follows the bytes to read.
+    wanted = index.select("file", "offset", "length")
+    size = wanted.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    wanted = wanted.repartitionByRange(-(-size // TASK_BYTES) or 1, "file", "offset")
     return wanted.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
