@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from ledgerflow import ledger
 from ledgerflow.errors import QualityGateError
 from ledgerflow.operators.events import with_quality
+from ledgerflow.operators.indicators import class_sums
+from ledgerflow.operators.quality import keep_valid
+from ledgerflow.operators.refine import flagged_survivors
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.bronze import run_intake
+from ledgerflow.streaming.corrections import reload_corrected
 from ledgerflow.streaming.layers import SILVER_TABLE, Layers
+from ledgerflow.streaming.recovery import recover_dropped
 from ledgerflow.streaming.refresh import gold_changes, rebuild, refresh, refresh_gold, run_refinement
 from ledgerflow.streaming.sources import file_writes_stream
 from ledgerflow.streaming.updates import run_weekly_updates
@@ -116,6 +121,39 @@ def weekly_updates(
     return run_weekly_updates(deploy(spark, "weekly", root), read_table(spark, tables_dir, "landed_files"), as_of)
 
 
+def corrected_files_reload(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | str | None = None,
+    run_at: dt.datetime | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Indicators after landed files were reloaded in their latest version, beside those of the versions first taken in.
+
+    The previous sums are NULL where the first versions give an operator no indicators for the quarter.
+    """
+    layers = deploy(spark, "reload", root)
+    run_intake(layers, file_writes_stream(spark, _table_path(tables_dir, "landed_files")), run_at)
+    layers = reload_corrected(layers, read_table(spark, tables_dir, "landed_files"), as_of)
+    run_refinement(layers, as_of)
+    gold, first = refresh_gold(layers), layers.rows_as_taken()
+    if first is None:
+        previous = class_sums(layers.silver())
+    else:
+        previous = class_sums(keep_valid(flagged_survivors(first, as_of), ledger.rules(as_of)))
+    previous = previous.withColumnsRenamed({c: f"previous_{c}" for c in ledger.INDICATOR_CLASSES})
+    return gold.join(previous, ledger.GOLD_KEY, "left")
+
+
+def dropped_rows_recovery(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
+    """Every row that silver dropped from the ledger, with its repaired values and whether it joined silver."""
+    layers = deploy(spark, "recovery", root)
+    take_ledger(layers, read_table(spark, tables_dir, "ledger_rows"), as_of)
+    return recover_dropped(layers, as_of).select(*ledger.BUSINESS_KEY, "repaired_entity_id", "repaired_balance", "status")
+
+
 def stream_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming deduplication over all history: each key admitted once, at its first run.
 

@@ -21,7 +21,7 @@ from ledgerflow.sources.native import read_by_layout
 from ledgerflow.streaming.layers import BRONZE_TABLE, Layers
 
 
-def _run_time(layers: Layers, batch_id: int, run_at: dt.datetime | None) -> dt.datetime:
+def intake_time(layers: Layers, batch_id: int, run_at: dt.datetime | None = None) -> dt.datetime:
     """The intake time of a micro-batch, fixed at its first attempt."""
     recorded = layers.read_state(f"bronze_runs/{batch_id}")
     if recorded is not None:
@@ -33,6 +33,18 @@ def _run_time(layers: Layers, batch_id: int, run_at: dt.datetime | None) -> dt.d
     return when
 
 
+def read_files(layers: Layers, files: DataFrame) -> DataFrame:
+    """The lines of ``files`` with their path, aligned to all bronze columns; new header names are added to those."""
+    if "content" in files.columns:
+        found = header_layouts(files, preferred=ledger.BRONZE_COLUMNS)
+        columns = [c for c in layers.add_bronze_columns(found.columns) if c not in ledger.LINEAGE_COLUMNS]
+        return records(with_lines(files), Layouts(columns, found.width), keep=["path"])
+    known = [c for c in layers.bronze_columns() if c not in ledger.LINEAGE_COLUMNS]
+    parsed = read_by_layout(layers.spark, files.select("path"), preferred=ledger.BRONZE_COLUMNS, known=known)
+    columns = [c for c in layers.add_bronze_columns([c for c in parsed.columns if c != "path"]) if c not in ledger.LINEAGE_COLUMNS]
+    return parsed.select("path", *columns)
+
+
 def ingest_files(
     layers: Layers,
     files: DataFrame,
@@ -48,7 +60,7 @@ def ingest_files(
     """
     if layers.is_whole(f"bronze_taken/load_id={batch_id}"):
         return layers.bronze().where(F.col("load_id") == batch_id).drop("load_id")
-    when = _run_time(layers, batch_id, run_at)
+    when = intake_time(layers, batch_id, run_at)
     stamp = F.lit(when).cast("timestamp")
     in_rows = "content" in files.columns
     first = earliest_versions(files.select("path", "modification_time", *(["content"] if in_rows else [])))
@@ -56,16 +68,9 @@ def ingest_files(
     if taken is not None:
         earlier = taken.where(F.col("load_id") != batch_id).select("path")
         first = first.join(earlier, "path", "left_anti")
-    if in_rows:
-        found = header_layouts(first, preferred=ledger.BRONZE_COLUMNS)
-        columns = [c for c in layers.add_bronze_columns(found.columns) if c not in ledger.LINEAGE_COLUMNS]
-        parsed = records(with_lines(first), Layouts(columns, found.width), keep=["path"])
-    else:
-        known = [c for c in layers.bronze_columns() if c not in ledger.LINEAGE_COLUMNS]
-        parsed = read_by_layout(layers.spark, first.select("path"), preferred=ledger.BRONZE_COLUMNS, known=known)
-        columns = [c for c in layers.add_bronze_columns([c for c in parsed.columns if c != "path"]) if c not in ledger.LINEAGE_COLUMNS]
+    parsed = read_files(layers, first)
     rows = parsed.select(
-        *columns,
+        *[c for c in parsed.columns if c != "path"],
         F.col("path").alias("_source_file"),
         stamp.alias("_ingested_at"),
     )

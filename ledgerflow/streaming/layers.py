@@ -10,6 +10,10 @@
     <root>/silver/update_id=<u>/        survivors of update u that pass the drop rules
     <root>/events/table_name=<t>/update_id=<u>/   metrics events of update u
     <root>/gold/period_date=<d>/        indicators of a quarter, rewritten when silver gains rows of it
+    <root>/quarantine/update_id=<u>/    survivors up to update u that the drop rules removed, and what repairs gave
+    <root>/corrected_files/reload=<n>/  files whose rows reload n replaced, with the version it read
+    <root>/corrected_rows/reload=<n>/   their new bronze rows
+    <root>/reloads/<n>/                 the tables made from bronze, as rebuilt by reload n
     <root>/_state/                      stream checkpoints and the bronze column list
 
 Every update writes only its own partition and replaces it whole, so a
@@ -18,6 +22,9 @@ is whole is never written again. An intake run's
 ``load_id`` is its intake time in microseconds since the epoch, rising with
 time. ``run_id``, the same number computed from each row's ``_ingested_at``,
 is a column of silver: an update of silver may cover several intake runs.
+
+Rows that didn't come from an update of the stream have negative update numbers: -n for the
+rebuild of reload n, and u - 2^32 for rows repaired after update u.
 """
 
 from __future__ import annotations
@@ -56,17 +63,24 @@ TABLES = [
     ("events", "quality_events", "Refresh events with per-rule quality metrics.", "monitoring"),
 ]
 
+# Tables made from bronze. A reload writes them anew elsewhere and takes effect once they are whole.
+DERIVED = {"survivors", "keys", "silver", "gold", "quarantine"}
+
 
 def run_id(ts) -> F.Column:
     return F.unix_micros(ts)
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, reload: int | None = None):
+        """``reload`` picks the tables of one reload of corrected files; by default, those of the last that is whole."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.reload = max(self.reloads(), default=0) if reload is None else reload
 
     def path(self, name: str) -> str:
+        if self.reload and name.split("/")[0] in DERIVED:
+            return f"{self.root}/reloads/{self.reload}/{name}"
         return f"{self.root}/{name}"
 
     @property
@@ -106,9 +120,34 @@ class Layers:
         return reader.parquet(self.path(name))
 
     def bronze(self) -> DataFrame | None:
-        """Bronze with the union of all columns ever seen (files of older layouts lack some)."""
+        """Bronze with the union of all columns ever seen (files of older layouts lack some).
+
+        Rows of files that were reloaded are those of the version read last.
+        """
+        taken = self.rows_as_taken()
+        files = self.corrected_files()
+        if taken is None or files is None:
+            return taken
+        replaced = [taken["_source_file"] == files["path"], taken["load_id"] == files["load_id"]]
+        schema = bronze_schema(self.bronze_columns()).add("reload", T.IntegerType())
+        corrected = self.read("corrected_rows", schema)
+        current = [corrected["_source_file"] == files["path"], *(corrected[c] == files[c] for c in ("load_id", "reload"))]
+        return taken.join(files, replaced, "left_anti").unionByName(
+            corrected.join(files, current, "left_semi").select(taken.columns)
+        )
+
+    def rows_as_taken(self) -> DataFrame | None:
+        """Bronze as intake first took it in, without later corrections."""
         return self.read("bronze", bronze_schema(self.bronze_columns()))
 
+    def corrected_files(self) -> DataFrame | None:
+        """path, load_id, modification_time and reload of each file's last correction, or None if there is none."""
+        if not self.reload:
+            return None
+        files = self.read("corrected_files").where(F.col("reload") <= self.reload)
+        last = F.max_by(F.struct("modification_time", "reload"), "reload").alias("last")
+        return files.groupBy("path", "load_id").agg(last).select("path", "load_id", "last.*")
+
     def silver(self) -> DataFrame:
         df = self.read("silver")
         if df is None:
@@ -142,7 +181,11 @@ class Layers:
 
     def admitted_keys(self, before_update: int, periods: DataFrame) -> DataFrame | None:
         """Keys admitted by earlier updates, for ``periods`` (period_date, candidates)."""
-        return admitted_keys(self, before_update, periods)
+        keys, quarantine = admitted_keys(self, before_update, periods), self.read("quarantine")
+        if keys is None or quarantine is None:
+            return keys
+        repaired = quarantine.where("status = 'recovered'").withColumn("entity_id", F.col("repaired_entity_id"))
+        return keys.unionByName(repaired.select(keys.columns))
 
     def write_events(self, events: DataFrame, table: str, update_id: int) -> None:
         """Metrics events of one update of ``table``; a replay replaces them."""
@@ -200,8 +243,9 @@ class Layers:
     def register(self, database: str) -> list[str]:
         """Register the layer tables in the session catalog with comments and layer tags.
 
-        Existing registrations are kept; partitions written since are
-        recovered, so call it after each refresh.
+        Existing registrations are kept, unless a reload has moved the table; partitions
+        written since are recovered, so call it after each refresh. The bronze table shows rows as
+        they were taken in; ``bronze`` gives them with corrections.
         """
         names = []
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -210,6 +254,9 @@ class Layers:
                 continue
             qualified = f"`{database}`.`{name}`"
             location = self.path(folder).replace("'", "\\'")
+            if self.reload and folder in DERIVED and self.spark.catalog.tableExists(qualified):
+                # The tables are external: this drops the catalog's entry, not the data.
+                self.spark.sql(f"DROP TABLE {qualified}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}' "
                 f"COMMENT '{comment}' TBLPROPERTIES ('quality' = '{layer}')"
@@ -309,6 +356,18 @@ class Layers:
             self.write_state(f"bronze_columns/{len(known):08d}.json", json.dumps(merged[len(known):]))
         return merged
 
+    # ---- reloads of corrected files -------------------------------------
+
+    def reloads(self) -> list[int]:
+        """Numbers of the reloads that are whole."""
+        folder, fs = self.filesystem(f"{self.root}/_state/reloads")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(int(name) for name in names if not name.startswith("."))
+
+    def reloaded_loads(self) -> list[int]:
+        """Loads of bronze that the last reload refined, so that no later update does."""
+        return json.loads(self.read_state(f"reloads/{self.reload}")) if self.reload else []
+
     # ---- small state files ---------------------------------------------
 
     def write_state(self, name: str, text: str) -> None:

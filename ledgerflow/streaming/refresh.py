@@ -45,9 +45,12 @@ def run_refinement(
         schema = spark.read.option("mergeSchema", "true").parquet(bronze_path).schema
         source = parquet_stream(spark, bronze_path, schema)
     errors: list[BaseException] = []
+    reloaded = layers.reloaded_loads() if bronze_path is None else []
 
     def each(batch: DataFrame, batch_id: int) -> None:
         try:
+            if reloaded:
+                batch = batch.where(~F.col("load_id").isin(reloaded))
             refine_batch(
                 layers,
                 batch,
@@ -83,19 +86,20 @@ def indicator_rows(layers: Layers, after_update: int | None = None) -> DataFrame
     return silver.where(F.substring("account_code", 1, 1).isin(*ledger.INDICATOR_CLASSES.values()))
 
 
-def refresh_gold(layers: Layers) -> DataFrame:
+def refresh_gold(layers: Layers, also: list[dt.date] | None = None) -> DataFrame:
     """Bring gold up to date with silver and return it.
 
     Silver only appends, so gold can differ only in quarters in which silver gained
     revenue or expense rows since gold was last written. Those are recomputed and replaced;
-    the stored data of other quarters stays as it is.
+    the stored data of other quarters stays as it is. Quarters in ``also`` are recomputed in any case.
     """
     last, through = layers.last_update(), layers.gold_through()
     if through is None:
         return layers.replace_gold(gold_indicators(layers.silver()), last)
-    if last is None or last <= through:
+    if not also and (last is None or last <= through):
         return layers.gold()
-    touched = [row.period_date for row in indicator_rows(layers, through).select("period_date").distinct().collect()]
+    touched = {row.period_date for row in indicator_rows(layers, through).select("period_date").distinct().collect()}
+    touched = sorted(touched.union(also or []), key=str)
     return layers.replace_gold(gold_indicators(in_periods(layers.silver(), touched)), last, only_periods=True)
 
 
