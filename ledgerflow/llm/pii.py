@@ -2,8 +2,8 @@
 
 A kind either stands on its own (an e-mail address, a card number whose Luhn
 digit is right, an account number whose remainder modulo 97 is 1) or needs a
-word nearby that says what the digits are (a national phone number, a social
-security number). Spans count code points; kinds may overlap.
+word nearby that says what the characters are (a national phone number, a social
+security number, an access token). Spans count code points; kinds may overlap.
 """
 
 from __future__ import annotations
@@ -55,6 +55,16 @@ ACCOUNT_LENGTHS = {
 }
 
 
+_CHANGE = re.compile("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
+#: Characters of a token, password or key. Longer runs are encoded data.
+SECRET_LENGTHS = range(20, 513)
+
+
+def looks_random(span: str) -> bool:
+    """Whether letters and digits alternate as in a generated secret, not as in names, slugs or numbers."""
+    return len(span) in SECRET_LENGTHS and 8 * len(_CHANGE.findall(span)) >= len(span)
+
+
 class Kind(NamedTuple):
     name: str
     pattern: re.Pattern
@@ -102,6 +112,13 @@ KINDS = (
         0.3,
         frozenset({"ssn", "social", "security"}),
     ),
+    Kind(
+        "secret",
+        re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"),
+        looks_random,
+        0.3,
+        frozenset({"token", "secret", "password", "passwd", "credential", "credentials", "bearer", "key", "apikey"}),
+    ),
 )
 
 _EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

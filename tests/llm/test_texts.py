@@ -304,3 +304,46 @@ def test_both_models_score_the_same_texts(spark, data_dir):
     alone = {r.doc_id: r.log10_probability for r in context_tree.score_texts(documents).collect()}
     assert found.keys() == alone.keys()
     np.testing.assert_allclose([found[i].score for i in alone], list(alone.values()), rtol=1e-5)
+
+
+def test_secrets_need_random_characters_and_a_word_for_them():
+    """Made-up credentials, and long strings that are none."""
+    digest = "9c8b45435718dcc700c184a7e303cdc64c6a8f7f"
+    secrets = [f'token = "{digest}"', f"API_KEY={digest.upper()}", "password: x7Gq2Lp9Zt4Vb1Nc8Rd5Wk3=", f"Authorization: Bearer {digest}"]
+    for text in secrets:
+        (kind, start, end, _), = [s for s in pii.find_personal_data(text) if s[0] == "secret"]
+        assert text[start:end].strip("=") in text and len(text[start:end]) >= 20 and text[end:] in ("", '"')
+    harmless = [f"commit {digest}", "the key to /archive/2024/some-long-article-name", "token = aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "key " + "a1" * 50_000]
+    for text in harmless:
+        assert not [s for s in pii.find_personal_data(text) if s[0] == "secret"]
+
+
+def test_numbers_equal_plain_patterns():
+    """Made-up strings of the characters that such numbers consist of."""
+    draw = random.Random(12)
+
+    def check_digit(number: str) -> bool:
+        total = 0
+        for place, c in enumerate(reversed(number)):
+            d = int(c) * (1 + place % 2)
+            total += d - 9 if d > 9 else d
+        return total % 10 == 0
+
+    def digits(span: str) -> str:
+        return re.sub("[^0-9]", "", span)
+
+    plain = {
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 13 <= len(digits(s)) <= 19 and check_digit(digits(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
+    }
+    seen = dict.fromkeys(plain, 0)
+    for _ in range(20_000):
+        alphabet = draw.choice(["0123456789", "0129.", "0123456789 -", "+0123456789 ().-", "12.x"])
+        text = draw.choice(["", "+", "a"]) + "".join(draw.choices(alphabet, k=draw.randint(1, 40)))
+        found = pii.find_personal_data(text)
+        for kind, (pattern, valid) in plain.items():
+            expected = [m.span() for m in re.finditer(pattern, text) if valid(m[0])]
+            assert [(a, b) for k, a, b, _ in found if k == kind] == expected, text
+            seen[kind] += len(expected)
+    assert min(seen.values()) > 100
