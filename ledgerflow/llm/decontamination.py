@@ -61,10 +61,8 @@ class ItemAutomaton:
         self.windows: dict[int, dict[int, set[int]]] = {}
         for item, words in items:
             size = min(window, len(words))
-            for _, state, length in self.stream(words):
-                if length >= size:
-                    while self.length[self.link[state]] >= size:
-                        state = self.link[state]
+            for _, state, length in self.stream(words, size):
+                if length == size:
                     self.windows.setdefault(state, {}).setdefault(size, set()).add(item)
 
     def _new(self, length: int, link: int, following: dict[bytes, int]) -> int:
@@ -95,8 +93,12 @@ class ItemAutomaton:
             self.link[state] = self._split(last, word, self.next[last][word])
         return state
 
-    def stream(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
-        """(position, state, length of the longest item run that ends there) for each word."""
+    def stream(self, words: list[bytes], longest: int) -> Iterator[tuple[int, int, int]]:
+        """(position, state, length of the longest item run that ends there) for each word.
+
+        Runs count up to ``longest`` words. That suffices to find windows, and keeps the chain of shorter
+        runs short, even where an item repeats one word thousands of times.
+        """
         state = length = 0
         for at, word in enumerate(words):
             while state and word not in self.next[state]:
@@ -104,11 +106,15 @@ class ItemAutomaton:
                 length = self.length[state]
             if word in self.next[state]:
                 state, length = self.next[state][word], length + 1
+            if length > longest:
+                length = longest
+                while self.length[self.link[state]] >= longest:
+                    state = self.link[state]
             yield at, state, length
 
     def hits(self, words: list[bytes]) -> Iterator[tuple[int, int, set[int]]]:
         """(first word, word after the last, items) of each window that occurs in ``words``."""
-        for at, state, length in self.stream(words):
+        for at, state, length in self.stream(words, self.window):
             while length >= self.shortest and state:
                 for size, items in self.windows.get(state, {}).items():
                     if size <= length:

@@ -91,10 +91,17 @@ class Words:
         self.count = np.bincount(self.doc, minlength=self.rows)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[self.data] * _powers(_BASE, len(self.data)), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _powers(_BASE_INVERSE, len(self.data))[self.start])
+        """A 64-bit hash of each word. Long texts are hashed in pieces that end between words, to bound memory."""
+        found, first = np.empty(len(self.start), np.uint64), 0
+        while first < len(found):
+            base = self.start[first]
+            last = max(first + 1, int(np.searchsorted(self.end, base + BLOCK_BYTES, side="right")))
+            start, end = self.start[first:last] - base, self.end[first:last] - base
+            sums = np.zeros(end[-1] + 1, np.uint64)
+            np.cumsum(_BYTE_VALUE[self.data[base : base + end[-1]]] * _powers(_BASE, int(end[-1])), out=sums[1:])
+            found[first:last] = (sums[end] - sums[start]) * _powers(_BASE_INVERSE, int(end[-1]))[start]
+            first = last
+        return mix(found)
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """(row, 64-bit hash) of every run of ``size`` words; a text of fewer words, but not none, is one shingle."""

@@ -14,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import chat, context_tree, decontamination, language, packing, pii, quality, queries, unigram
+from ledgerflow.llm import chat, context_tree, decontamination, language, packing, pii, quality, queries, unigram, words
 from ledgerflow.llm.words import Words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -347,3 +347,31 @@ def test_numbers_equal_plain_patterns():
             assert [(a, b) for k, a, b, _ in found if k == kind] == expected, text
             seen[kind] += len(expected)
     assert min(seen.values()) > 100
+
+
+def test_windows_of_repeated_words_equal_plain_search():
+    """Made-up runs of few distinct words, so that windows overlap and repeat in every way."""
+    draw = random.Random(6)
+    for _ in range(300):
+        items = [(i, draw.choices([b"a", b"b"], k=draw.randint(1, 12))) for i in range(draw.randint(1, 4))]
+        text = draw.choices([b"a", b"b", b"c"], [8, 3, 1], k=30)
+        automaton = decontamination.ItemAutomaton(items, window=5)
+        expected = set()
+        for item, words in items:
+            size = min(5, len(words))
+            windows = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+            expected |= {(i, i + size, item) for i in range(31 - size) if tuple(text[i : i + size]) in windows}
+        assert {(a, b, item) for a, b, found in automaton.hits(text) for item in found} == expected
+    # Time in proportion to the words: this would take hours if each word visited all shorter runs.
+    automaton = decontamination.ItemAutomaton([(0, [b"a"] * 100_000)])
+    assert sum(1 for _ in automaton.hits([b"a"] * 100_000)) == 100_000 - 12
+
+
+def test_word_hashes_do_not_depend_on_pieces(monkeypatch):
+    """Made-up texts with a word longer than a piece."""
+    texts = pa.array(["one two  three", None, "", "x" * 50 + " one", "ção two-ONE"])
+    whole = words.Words(texts).hashes()
+    assert whole[0] == whole[4] == whole[-1] and whole[1] == whole[-2] and len(set(whole.tolist())) == 5
+    for size in (1, 7, 20):
+        monkeypatch.setattr(words, "BLOCK_BYTES", size)
+        assert (words.Words(texts).hashes() == whole).all()
