@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
 from ledgerflow import ledger
 from ledgerflow.operators.indicators import gold_indicators
 from ledgerflow.operators.quality import rule_totals
 from ledgerflow.operators.refine import flagged_survivors
-from ledgerflow.plans import landing, refining
+from ledgerflow.plans import diagnostics, landing, refining
 
 
 def plan(df) -> str:
@@ -40,3 +44,19 @@ def test_dedup_combines_before_the_shuffle(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(refining.conform_types(spark, f"{data_dir}/sf0.001"))
     assert "VL_SALDO_INICIAL" not in text
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        refining.dedup_business_key,
+        diagnostics.dropped_rows_with_reasons,
+    ],
+)
+def test_no_task_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, query):
+    row = ("1", "2020-03-31", "31", "Receita", None, "1,00", "a.csv", dt.datetime(2020, 5, 1))
+    names = [f"{c} string" for c in [*ledger.BRONZE_COLUMNS, "_source_file"]]
+    spark.createDataFrame([row], ", ".join([*names, "_ingested_at timestamp"])).write.parquet(f"{tmp_path}/ledger_rows.parquet")
+    steps = plan(query(spark, str(tmp_path))).splitlines()
+    before_shuffle = steps[max(i for i, step in enumerate(steps) if "Exchange" in step) + 1 :]
+    assert before_shuffle and not any("Sort" in step or "Aggregate" in step for step in before_shuffle), steps
