@@ -23,7 +23,7 @@ def reference(text: str) -> Decimal | None:
         return None
     if not value.is_finite():
         return None
-    if abs(value) >= LIMIT:
+    if value.copy_abs() >= LIMIT:
         return None
     with localcontext() as ctx:
         ctx.prec = 200
