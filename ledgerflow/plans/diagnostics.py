@@ -17,6 +17,7 @@ from ledgerflow.functions import (
     utc_date,
 )
 from ledgerflow.operators.conform import conform
+from ledgerflow.operators.dedup import grouped_by_key
 from ledgerflow.operators.quality import failed_drop_rules, keep_valid, passes_drop_rules, with_flags
 from ledgerflow.operators.refine import first_arrivals, flagged_survivors
 from ledgerflow.plans.refining import bronze_rows
@@ -47,7 +48,7 @@ def conflicting_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file, rows that repeat an earlier row exactly (all columns, NULLs equal)."""
     bronze = bronze_rows(spark, tables_dir)
-    per_row = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_row = grouped_by_key(bronze, bronze.columns).agg(F.count(F.lit(1)).alias("n"))
     per_file = per_row.groupBy("_source_file").agg(
         F.sum("n").alias("rows"), (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows")
     )
