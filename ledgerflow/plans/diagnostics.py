@@ -36,7 +36,7 @@ def conflicting_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     nulls_last = [x for c in ledger.ARRIVAL_ORDER for x in (F.col(c).isNull(), F.col(c))]
     first = F.min(F.struct(*nulls_last, F.col("closing_balance").alias("bal")))
     latest = F.max(F.struct("_ingested_at", "_source_file", F.col("closing_balance").alias("bal")))
-    per_key = typed.groupBy(*KEY).agg(
+    per_key = grouped_by_key(typed, KEY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("closing_balance").alias("balances"),
         first.getField("bal").alias("kept_balance"),
@@ -92,7 +92,7 @@ def blocked_valid_restatements(spark: SparkSession, tables_dir: str) -> DataFram
     clean = passes_drop_rules(rules)
     nulls_last = [x for c in ledger.ARRIVAL_ORDER for x in (F.col(c).isNull(), F.col(c))]
     first = F.min(F.struct(*nulls_last, F.struct(*[F.col(r.name) for r in rules]).alias("flags")))
-    per_key = typed.groupBy(*KEY).agg(
+    per_key = grouped_by_key(typed, KEY).agg(
         first.getField("flags").alias("flags"),
         F.count_if(clean).alias("clean_rows"),
         F.min(F.when(clean, F.col("_ingested_at"))).alias("first_clean_at"),

@@ -52,6 +52,8 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
         refining.dedup_business_key,
         diagnostics.dropped_rows_with_reasons,
         diagnostics.exact_duplicate_lines,
+        diagnostics.blocked_valid_restatements,
+        diagnostics.conflicting_restatements,
     ],
 )
 def test_no_task_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, query):
