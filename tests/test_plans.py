@@ -10,7 +10,7 @@ from ledgerflow import ledger
 from ledgerflow.operators.indicators import gold_indicators
 from ledgerflow.operators.quality import rule_totals
 from ledgerflow.operators.refine import flagged_survivors
-from ledgerflow.plans import consistency, diagnostics, landing, refining
+from ledgerflow.plans import analysis, consistency, diagnostics, landing, refining
 
 
 def plan(df) -> str:
@@ -55,6 +55,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
         diagnostics.blocked_valid_restatements,
         diagnostics.conflicting_restatements,
         consistency.opening_balance_check,
+        analysis.account_class_totals,
     ],
 )
 def test_no_task_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, query):
