@@ -56,6 +56,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
         diagnostics.conflicting_restatements,
         consistency.opening_balance_check,
         analysis.account_class_totals,
+        diagnostics.bronze_silver_reconciliation,
     ],
 )
 def test_no_task_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, query):
