@@ -10,7 +10,7 @@ from ledgerflow import ledger
 from ledgerflow.operators.indicators import gold_indicators
 from ledgerflow.operators.quality import rule_totals
 from ledgerflow.operators.refine import flagged_survivors
-from ledgerflow.plans import analysis, analysis, analysis, consistency, diagnostics, landing, refining
+from ledgerflow.plans import analysis, consistency, analysis, analysis, consistency, diagnostics, landing, refining
 
 
 def plan(df) -> str:
@@ -59,6 +59,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
         diagnostics.bronze_silver_reconciliation,
         analysis.entity_period_gaps,
         analysis.indicator_revisions,
+        consistency.suspect_balances,
     ],
 )
 def test_no_task_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, query):
