@@ -62,6 +62,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
         consistency.suspect_balances,
         refining.gold_as_of,
         analysis.statement_account_counts,
+        analysis.operator_scorecard,
     ],
 )
 def test_no_task_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, query):
