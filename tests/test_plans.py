@@ -64,6 +64,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
         analysis.statement_account_counts,
         analysis.operator_scorecard,
         analysis.market_indicators_by_period,
+        analysis.nonpositive_revenue,
     ],
 )
 def test_no_task_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, query):
