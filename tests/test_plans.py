@@ -10,7 +10,8 @@ from ledgerflow import ledger
 from ledgerflow.operators.indicators import gold_indicators
 from ledgerflow.operators.quality import rule_totals
 from ledgerflow.operators.refine import flagged_survivors
-from ledgerflow.plans import analysis, consistency, diagnostics, landing, refining
+from ledgerflow.plans import analysis, consistency, diagnostics, landing, pipeline, refining
+from ledgerflow.streaming import silver
 
 
 def plan(df) -> str:
@@ -68,9 +69,34 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     ],
 )
 def test_no_task_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, query):
+    write_ledger_of_one_row(spark, tmp_path)
+    assert_rows_go_straight_to_the_first_shuffle(plan(query(spark, str(tmp_path))))
+
+
+@pytest.mark.parametrize("query", [pipeline.stream_quality_metrics])
+def test_no_task_of_an_update_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, monkeypatch, query):
+    plans = []
+
+    def noted(*args):
+        survivors = flagged_survivors(*args)
+        plans.append(plan(survivors))
+        return survivors
+
+    monkeypatch.setattr(silver, "flagged_survivors", noted)
+    write_ledger_of_one_row(spark, tmp_path)
+    query(spark, str(tmp_path))
+    assert plans
+    for text in plans:
+        assert_rows_go_straight_to_the_first_shuffle(text)
+
+
+def write_ledger_of_one_row(spark, folder):
     row = ("1", "2020-03-31", "31", "Receita", None, "1,00", "a.csv", dt.datetime(2020, 5, 1))
     names = [f"{c} string" for c in [*ledger.BRONZE_COLUMNS, "_source_file"]]
-    spark.createDataFrame([row], ", ".join([*names, "_ingested_at timestamp"])).write.parquet(f"{tmp_path}/ledger_rows.parquet")
-    steps = plan(query(spark, str(tmp_path))).splitlines()
+    spark.createDataFrame([row], ", ".join([*names, "_ingested_at timestamp"])).write.parquet(f"{folder}/ledger_rows.parquet")
+
+
+def assert_rows_go_straight_to_the_first_shuffle(text):
+    steps = text.splitlines()
     before_shuffle = steps[max(i for i, step in enumerate(steps) if "Exchange" in step) + 1 :]
     assert before_shuffle and not any("Sort" in step or "Aggregate" in step for step in before_shuffle), steps
