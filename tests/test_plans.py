@@ -73,7 +73,7 @@ def test_no_task_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, query):
     assert_rows_go_straight_to_the_first_shuffle(plan(query(spark, str(tmp_path))))
 
 
-@pytest.mark.parametrize("query", [pipeline.stream_quality_metrics])
+@pytest.mark.parametrize("query", [pipeline.stream_quality_metrics, refining.ledger_indicators])
 def test_no_task_of_an_update_sorts_or_hashes_its_part_of_the_input(spark, tmp_path, monkeypatch, query):
     plans = []
 
